@@ -12,7 +12,7 @@ def file_trade_date(file_name: Column, token: int = 7) -> Column:
     NULL when the part is not an eight-digit valid date.
     """
     part = F.element_at(F.split(file_name, "_"), token)
-    return F.when(part.rlike("^[0-9]{8}$"), F.try_to_date(part, F.lit("yyyyMMdd")))
+    return F.when(part.rlike("^[0-9]{8}$"), F.try_to_date(part, "yyyyMMdd"))
 
 
 def bounded_timestamp(ts: Column) -> Column:

@@ -78,17 +78,23 @@ CHAIN_PAYLOAD = T.StructType([
             T.StructField("PE", LEG),
         ]))),
     ])),
+    T.StructField("_corrupt_record", S),
 ])
 
 # Headline feeds.  Item fields are read as raw JSON text and typed afterwards.
 RESULTS_FEED = T.StructType([
     T.StructField("results", T.ArrayType(_struct(("title", S), ("pubDate", S)))),
+    T.StructField("_corrupt_record", S),
 ])
 COMPANY_FEED = T.ArrayType(_struct(("headline", S), ("datetime", S)))
 ARTICLES_FEED = T.StructType([
     T.StructField("articles", T.ArrayType(_struct(("title", S), ("publishedAt", S)))),
+    T.StructField("_corrupt_record", S),
 ])
 
+# from_json options that keep malformed text in ``_corrupt_record`` instead of raising.
+PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+
 PRICE_FEATURE_COLUMNS = (
     "ema20", "macd", "macd_signal", "macd_hist", "rsi", "boll_upper", "boll_lower", "atr",
     "pivot", "r1", "s1", "r2", "s2", "r3", "s3",
