@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick import config
 from candlewick.operators import bars as bar_ops
 from candlewick.operators import price_features as pf
 from candlewick.sources.quotes import ingest_quotes
+from candlewick.sources.store import replace_partitions
 from candlewick.sources.tables import read_table
 
 
@@ -131,3 +133,33 @@ def camarilla_levels(spark: SparkSession, root: str) -> DataFrame:
 
 def rsi_signals(spark: SparkSession, root: str) -> DataFrame:
     return pf.rsi_signals_table(_history(spark, root))
+
+
+def merged_bars(spark: SparkSession, root: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    """Stored bars plus the landed bars due for this run (latest landing per session)."""
+    history = _history(spark, root)
+    return bar_ops.upsert_bars(history, bar_ops.new_bars(history, _usable_quotes(spark, root), as_of))
+
+
+def update_prices(spark: SparkSession, root: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
+    """Daily price refresh: add due landed bars, then recompute every indicator over full history."""
+    return pf.price_features(merged_bars(spark, root, as_of))
+
+
+def run_price_refresh(spark: SparkSession, root: str, out_dir: str, as_of: dt.date = config.RUN_DATE
+                      ) -> DataFrame:
+    """Write the refreshed feature table and the quote quarantine; return bars added per symbol.
+
+    Only symbols that received bars are rewritten in the feature table
+    (partitioned by symbol); the recurrences need each such symbol's whole
+    history, so those symbols are recomputed in full.
+    """
+    history = _history(spark, root)
+    ingested = ingest_quotes(read_table(spark, root, "quotes"), read_table(spark, root, "universe"))
+    added = bar_ops.new_bars(history, ingested.bars, as_of)
+    report = added.groupBy("symbol").agg(F.count_distinct("trade_date").alias("bars_added"))
+    features = pf.price_features(bar_ops.upsert_bars(history, added))
+    touched = features.join(report.select("symbol"), "symbol", "left_semi")
+    ingested.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quote_quarantine")
+    replace_partitions(touched, f"{out_dir}/price_features", "symbol")
+    return report
