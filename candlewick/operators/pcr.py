@@ -15,13 +15,16 @@ from candlewick.functions import signals
 from candlewick.operators import rolling
 from candlewick.operators.windows import full
 
-ZERO = F.lit(0).cast("bigint")
 # Spread below which a standard deviation counts as zero.
 TINY_SPREAD = 1e-12
 
 
+def _zero() -> Column:
+    return F.lit(0).cast("bigint")
+
+
 def _side_sum(measure: Column, side: str) -> Column:
-    return F.coalesce(F.sum(F.when(F.col("option_type") == side, F.coalesce(measure, ZERO))), ZERO)
+    return F.coalesce(F.sum(F.when(F.col("option_type") == side, F.coalesce(measure, _zero()))), _zero())
 
 
 def pcr_by_strike(legs: DataFrame, measure: str, key: tuple[str, str] = ("symbol", "trade_date"),
