@@ -15,22 +15,37 @@ from candlewick.functions.dates import file_trade_date
 ROW_KEY = ("file_name", "line_no")
 
 
-def dated_rows(eod: DataFrame) -> DataFrame:
+def file_dates(eod: DataFrame) -> DataFrame:
+    """One row per landed file with the trade date its name carries (NULL when none).
+
+    Parsing once per file instead of once per row: the table has one row
+    per landed file, and files are one per trading day (a repeat landing
+    reuses the name), so its size is bounded by the calendar, not by the
+    rows, and it is broadcast back to the rows.
+    """
+    return (eod.select("file_name").distinct()
+            .withColumn("trade_date", file_trade_date(F.col("file_name"))))
+
+
+def dated_rows(eod: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows of validly named files, one per (file_name, line_no), with ``trade_date``.
 
-    A file landed twice repeats its rows exactly, so any copy may stay.  The
-    deduplication groups on the row key, which spreads evenly whatever the
-    symbol mix, and combines copies map-side before the shuffle.
+    A file landed twice repeats its rows exactly, so the copies are whole-row
+    duplicates of the selected columns and a hash ``distinct`` drops them,
+    combining copies map-side before the shuffle on all selected columns.
     """
-    return (eod.withColumn("trade_date", file_trade_date(F.col("file_name")))
-            .filter(F.col("trade_date").isNotNull())
-            .dropDuplicates(list(ROW_KEY)))
+    rows = eod if columns is None else eod.select(*dict.fromkeys([*ROW_KEY, *columns]))
+    dates = file_dates(eod)
+    # Keep validly dated files by exploding an empty array for the others; a
+    # plain not-null filter would be copied onto every row of the big side.
+    valid = dates.select("file_name", F.explode(F.when(F.col("trade_date").isNotNull(), F.array("trade_date"))
+                                                .otherwise(F.array().cast("array<date>"))).alias("trade_date"))
+    return rows.join(F.broadcast(valid), "file_name").distinct()
 
 
 def bad_files(eod: DataFrame) -> DataFrame:
     """Landed files skipped because their name carries no valid trade date."""
-    return (eod.select("file_name").distinct()
-            .filter(file_trade_date(F.col("file_name")).isNull())
+    return (file_dates(eod).filter(F.col("trade_date").isNull()).select("file_name")
             .withColumn("reason", F.lit("no trade date in file name")))
 
 
@@ -39,13 +54,20 @@ def tracked_symbols(universe: DataFrame) -> DataFrame:
     return universe.filter(F.col("in_options")).select("symbol").distinct()
 
 
-def tracked_rows(eod: DataFrame, universe: DataFrame, instruments: tuple[str, ...] | None = ("OPTSTK",)
-                 ) -> DataFrame:
-    """Dated, deduplicated rows of tracked symbols, optionally of some instruments only."""
-    rows = dated_rows(eod)
+LEG_COLUMNS = ["instrument", "symbol", "expiry", "strike", "option_type", "open_interest", "traded_volume"]
+
+
+def tracked_rows(eod: DataFrame, universe: DataFrame, instruments: tuple[str, ...] | None = ("OPTSTK",),
+                 columns: list[str] = LEG_COLUMNS) -> DataFrame:
+    """Dated, deduplicated rows of tracked symbols, optionally of some instruments only.
+
+    The instrument and symbol filters run before the deduplication, so only
+    rows that count are shuffled.
+    """
     if instruments is not None:
-        rows = rows.filter(F.col("instrument").isin(*instruments))
-    return rows.join(tracked_symbols(universe), "symbol", "left_semi")
+        eod = eod.filter(F.col("instrument").isin(*instruments))
+    eod = eod.join(tracked_symbols(universe), "symbol", "left_semi")
+    return dated_rows(eod, columns)
 
 
 def ingest_eod_archives(eod: DataFrame, universe: DataFrame) -> DataFrame:
