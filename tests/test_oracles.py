@@ -16,18 +16,19 @@ TABLES = ("universe", "bar_history", "quotes", "eod_options", "chain_snapshots",
           "sentiment_history")
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_plan_matches_sql(spark, sf001, duck, name):
-    expected = duck.execute(oracle_queries()[name]).df()
-    actual = PLANS[name](spark, sf001).toPandas()
+def test_plan_matches_sql(spark, data_dir, folder, name):
+    root = str(data_dir / folder)
+    expected = duck(root).execute(oracle_queries()[name]).df()
+    actual = PLANS[name](spark, root).toPandas()
     assert list(actual.columns) == list(expected.columns)
     assert_same_rows(actual, expected)
