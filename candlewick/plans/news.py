@@ -29,6 +29,11 @@ def feed_failures(spark: SparkSession, root: str) -> DataFrame:
     return news_feeds.feed_failures(_payloads(spark, root))
 
 
+def bad_headline_times(spark: SparkSession, root: str) -> DataFrame:
+    """Headline rows per run and feed whose publication time could not be read."""
+    return news_feeds.bad_timestamps(parse_news_feeds(spark, root))
+
+
 def cap_feed(spark: SparkSession, root: str, k: int = config.ARTICLES_PER_REQUEST) -> DataFrame:
     """Headlines with the articles feed capped at ``k`` items per request."""
     return news_ops.cap_feed(parse_news_feeds(spark, root), k)
