@@ -135,16 +135,23 @@ def name_table(universe: DataFrame) -> DataFrame:
             .distinct())
 
 
-def tag_entities(titles: DataFrame, universe: DataFrame, title_col: str = "title") -> DataFrame:
-    """(title, symbol) for every title naming a symbol as a whole word, case-insensitively.
+def tag_rows(rows: DataFrame, universe: DataFrame, title_col: str = "title") -> DataFrame:
+    """Each row once per tracked symbol its title names as a whole word, case-insensitively.
 
-    Candidate pairs come from an equi-join of each title's words with each
+    Candidate pairs come from an equi-join of the title's words with each
     name's first word (a whole-word match always contains it as a whole
     word), then the exact whole-word test runs on the candidates only.  The
-    name table is small, one row per symbol and spelling.
+    name table is small, one row per symbol and spelling.  Rows that name
+    nothing are dropped; a row naming a symbol through several spellings
+    appears once for it.
     """
-    words = titles.select(F.col(title_col).alias("title")).distinct() \
-        .select("title", F.explode(text.alnum_tokens(F.col("title"))).alias("token"))
-    pairs = words.join(name_table(universe), "token")
-    return (pairs.filter(text.mentions(F.col("title"), F.col("name")))
-            .select("title", "symbol").distinct())
+    words = rows.withColumn("_token", F.explode(text.alnum_tokens(F.col(title_col))))
+    pairs = words.join(name_table(universe).withColumnRenamed("token", "_token"), "_token")
+    return (pairs.filter(text.mentions(F.col(title_col), F.col("name")))
+            .drop("_token", "name").distinct())
+
+
+def tag_entities(titles: DataFrame, universe: DataFrame, title_col: str = "title") -> DataFrame:
+    """(title, symbol) for every distinct title naming a tracked symbol."""
+    distinct_titles = titles.select(F.col(title_col).alias("title")).distinct()
+    return tag_rows(distinct_titles, universe).select("title", "symbol")

@@ -158,35 +158,44 @@ def pcr_band_signals(pcr: DataFrame, block_rows: int = 1 << 17) -> DataFrame:
     return rolling.finish(out)
 
 
-def pcr_global_zscore(pcr: DataFrame, threshold: float = config.PCR_GLOBAL_SPIKE_Z) -> DataFrame:
+def pcr_global_zscore(pcr: DataFrame, threshold: float = config.PCR_GLOBAL_SPIKE_Z,
+                      calendar_bounded: bool = False) -> DataFrame:
     """z-score of each ratio against its company's whole-history mean and sample spread.
 
-    The per-company statistics are one aggregate row per company, joined back.
+    The per-company statistics are one aggregate row per company joined
+    back, so a company's rows never meet in one task.  For series bounded by
+    the calendar (``calendar_bounded``) a per-company window avoids reading
+    the input twice.
     """
-    stats = pcr.groupBy("company").agg(F.avg("pcr_ratio").alias("_m"), F.stddev_samp("pcr_ratio").alias("_s"))
+    if calendar_bounded:
+        w = Window.partitionBy("company")
+        stats = pcr.withColumn("_m", F.avg("pcr_ratio").over(w)).withColumn("_s", F.stddev_samp("pcr_ratio").over(w))
+    else:
+        agg = pcr.groupBy("company").agg(F.avg("pcr_ratio").alias("_m"), F.stddev_samp("pcr_ratio").alias("_s"))
+        stats = pcr.join(agg, "company", "left")
     z = F.when(F.col("_s") != 0, F.round((F.col("pcr_ratio") - F.col("_m")) / F.col("_s"), 4))
-    return (pcr.join(stats, "company", "left")
+    return (stats
             .withColumn("pcr_zscore", z)
             .withColumn("pcr_spike_dip_signal",
                         signals.spike_dip(F.col("pcr_zscore"), threshold, ("Spike", "Dip", "Normal")))
             .drop("_m", "_s"))
 
 
-def pcr_vs_average(expiry_rows: DataFrame, block_rows: int = 1 << 17) -> DataFrame:
-    """Expiry-level ratio against its five-row mean: signed and absolute gap, rounded to 4 places."""
+def pcr_vs_average(expiry_rows: DataFrame) -> DataFrame:
+    """Expiry-level ratio against its five-row mean: signed and absolute gap, rounded to 4 places.
+
+    A company's expiry-level series holds one row per listed expiry and day,
+    a handful per session, so it is bounded by the calendar and one
+    per-company window suffices.
+    """
     n = config.PCR_WINDOW
-    blocked = rolling.blocked_series(expiry_rows, "company", "trade_date", ["expiry_date"], halo=n - 1,
-                                     block_rows=block_rows)
-    w = rolling.block_window("company")
-    mean = F.when(F.count(F.lit(1)).over(w.rowsBetween(-(n - 1), 0)) == n,
-                  F.avg("pcr_ratio").over(w.rowsBetween(-(n - 1), 0)))
-    out = (blocked.withColumn("_mean", mean)
-           .withColumn("pcr_5day_avg", F.round("_mean", 4))
-           .withColumn("_gap", F.col("pcr_ratio") - F.col("_mean"))
-           .withColumn("pcr_vs_5day_avg", F.round("_gap", 4))
-           .withColumn("pcr_deviation", F.round(F.abs(F.col("pcr_vs_5day_avg")), 4))
-           .drop("_mean", "_gap"))
-    return rolling.finish(out)
+    frame = Window.partitionBy("company").orderBy("trade_date", "expiry_date").rowsBetween(-(n - 1), 0)
+    mean = F.when(F.count(F.lit(1)).over(frame) == n, F.avg("pcr_ratio").over(frame))
+    return (expiry_rows.withColumn("_mean", mean)
+            .withColumn("pcr_5day_avg", F.round("_mean", 4))
+            .withColumn("pcr_vs_5day_avg", F.round(F.col("pcr_ratio") - F.col("_mean"), 4))
+            .withColumn("pcr_deviation", F.round(F.abs(F.col("pcr_vs_5day_avg")), 4))
+            .drop("_mean"))
 
 
 def history_tail(pcr: DataFrame, k: int = config.PCR_CONTEXT_ROWS) -> DataFrame:

@@ -116,10 +116,9 @@ def tag_entities(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_sentiment_of(table: DataFrame, universe: DataFrame) -> DataFrame:
     """Mean sentiment and headline count per symbol and day of a stored headline table."""
-    tags = news_ops.tag_entities(table.select(F.col("combined_titles").alias("title")), universe)
+    tagged = news_ops.tag_rows(table.select(*schemas.NEWS_COLUMNS), universe, "combined_titles")
     day = F.to_date(F.substring("date_text", 1, 10), "dd-MM-yyyy")
-    return (table.join(tags.withColumnRenamed("title", "combined_titles"), "combined_titles")
-            .groupBy("symbol", day.alias("day"))
+    return (tagged.groupBy("symbol", day.alias("day"))
             .agg(F.avg("finbert_sentiment").alias("avg_sentiment"), F.count(F.lit(1)).alias("headlines")))
 
 

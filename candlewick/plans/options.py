@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick import config, schemas
@@ -12,6 +12,7 @@ from candlewick.functions import signals
 from candlewick.operators import pcr as pcr_ops
 from candlewick.operators import pcr_update
 from candlewick.sources import eod_files, option_chain
+from candlewick.session import materialize
 from candlewick.sources.tables import read_table
 
 
@@ -75,7 +76,7 @@ def backfill_pcr_expiry(spark: SparkSession, root: str) -> DataFrame:
 
 def expiry_signals(rows: DataFrame) -> DataFrame:
     """Whole-history z-score, band flag and trade label of expiry-level ratio rows."""
-    scored = pcr_ops.pcr_global_zscore(rows)
+    scored = pcr_ops.pcr_global_zscore(rows, calendar_bounded=True)
     flag = signals.band_flag(F.col("pcr_ratio"), F.col("pcr_5day_avg"))
     return (scored.withColumn("pcr_flag", flag)
             .withColumn("label", signals.trade_label(F.col("pcr_ratio"), F.col("pcr_flag")))
@@ -128,23 +129,28 @@ def chain_strike_ratios(snapshots: DataFrame, universe: DataFrame) -> DataFrame:
     """Open-interest ratio per company, snapshot date and strike from chain responses.
 
     Per symbol and date only the latest response that yields legs is used;
-    its first leg's expiry is reported on every strike.
+    its first leg's expiry is reported on every strike.  One aggregation per
+    (response, strike) carries both the sums and the response's first leg;
+    the choice of response is a window over those aggregated rows, whose
+    partitions hold one symbol-day's strikes.
     """
     legs = option_chain.flatten_option_chain(snapshots).join(
         eod_files.tracked_symbols(universe), "symbol", "left_semi")
-    fetches = option_chain.first_expiry(legs)
-    chosen = (fetches.groupBy("symbol", "snapshot_date")
-              .agg(F.max_by(F.struct("fetched_at", "expiry_date"), F.col("fetched_at")).alias("c"))
-              .select("symbol", "snapshot_date", F.col("c.fetched_at").alias("fetched_at"),
-                      F.col("c.expiry_date").alias("expiry_date")))
     zero = F.lit(0).cast("bigint")
-    per_strike = (legs.filter(F.col("strike").isNotNull())
-                  .groupBy("symbol", "snapshot_date", "fetched_at", "strike")
-                  .agg(F.coalesce(F.sum(F.when(F.col("option_type") == "PE", F.coalesce("contracts", zero))), zero)
-                       .alias("put_contracts"),
-                       F.coalesce(F.sum(F.when(F.col("option_type") == "CE", F.coalesce("contracts", zero))), zero)
-                       .alias("call_contracts")))
-    return (per_strike.join(chosen, ["symbol", "snapshot_date", "fetched_at"])
+    has_strike = F.col("strike").isNotNull()
+
+    def side(name):
+        return F.sum(F.when(has_strike & (F.col("option_type") == name), F.coalesce("contracts", zero)))
+
+    per_strike = (legs.groupBy("symbol", "snapshot_date", "fetched_at", "strike")
+                  .agg(F.coalesce(side("PE"), zero).alias("put_contracts"),
+                       F.coalesce(side("CE"), zero).alias("call_contracts"),
+                       F.min(F.struct("seq", "expiry")).alias("_first")))
+    fetch = Window.partitionBy("symbol", "snapshot_date", "fetched_at")
+    day = Window.partitionBy("symbol", "snapshot_date")
+    chosen = (per_strike.withColumn("expiry_date", F.min("_first").over(fetch)["expiry"])
+              .withColumn("_latest", F.max("fetched_at").over(day)))
+    return (chosen.filter((F.col("fetched_at") == F.col("_latest")) & F.col("strike").isNotNull())
             .select(F.col("symbol").alias("company"), F.col("snapshot_date").alias("trade_date"),
                     F.col("strike").alias("strike_pr"), "put_contracts", "call_contracts",
                     F.try_divide(F.col("put_contracts").cast("double"), F.col("call_contracts")).alias("pcr_ratio"),
@@ -232,5 +238,5 @@ def update_pcr(spark: SparkSession, root: str) -> DataFrame:
     """Daily options refresh over every chain snapshot date, in date order."""
     snaps = _chain(spark, root)
     run_dates = snaps.select(F.col("snapshot_date").alias("run_date")).distinct()
-    new = chain_strike_ratios(snaps, read_table(spark, root, "universe"))
+    new = materialize(chain_strike_ratios(snaps, read_table(spark, root, "universe")))
     return pcr_update.update_pcr(_pcr_history(spark, root), new, run_dates)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import price_features as pf
+from candlewick.operators import windows
 from candlewick.plans import news, options
 from candlewick.sources.tables import read_table
 
@@ -13,14 +14,15 @@ from candlewick.sources.tables import read_table
 def symbol_daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """One row per stored bar with its return, RSI signal, put/call ratio and news sentiment."""
     bars = read_table(spark, root, "bar_history")
-    returns = pf.returns_table(bars).select("symbol", "trade_date", "daily_return")
-    rsi = pf.rsi_signals_table(bars).select("symbol", "trade_date", "rsi", "label")
+    # one grouped pass gives the RSI; the return window reuses its partitioning by symbol
+    prices = (pf.recurrence_table(bars, ("rsi",))
+              .withColumn("daily_return", windows.daily_returns(F.col("close"), windows.series_window())["daily_return"])
+              .withColumns(pf.rsi_signal_columns()))
     pcr = options.daily_pcr_summary(spark, root).select("symbol", "trade_date", "oi_pcr")
     sentiment = news.daily_sentiment(spark, root).select(
         "symbol", F.col("day").alias("trade_date"), "avg_sentiment", "headlines")
     key = ["symbol", "trade_date"]
-    return (bars.select("symbol", "trade_date", "close")
-            .join(returns, key, "left").join(rsi, key, "left")
+    return (prices.select("symbol", "trade_date", "close", "daily_return", "rsi", "label")
             .join(pcr, key, "left").join(sentiment, key, "left")
             .select("symbol", "trade_date", "close", "daily_return", "rsi", "label", "oi_pcr", "avg_sentiment",
                     F.coalesce("headlines", F.lit(0).cast("bigint")).alias("headlines")))

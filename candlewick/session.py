@@ -53,3 +53,20 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def materialize(df):
+    """Compute ``df`` once for a plan that reads it several times.
+
+    With a checkpoint folder the rows are written there and the lineage is
+    cut, so a lost executor does not force recomputing the input; without
+    one the rows are cached in memory and on disk (recomputed if lost).
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached

@@ -22,26 +22,40 @@ from candlewick.functions.dates import epoch_seconds, parse_timestamp
 HEADLINE_COLUMNS = ("run_id", "request_seq", "pos", "feed", "fetched_at", "title", "published")
 
 
-def _with_items(payloads: DataFrame) -> DataFrame:
-    """Add ``items`` (array of title/published-text structs) and ``parsed`` (shape check)."""
-    feed = F.col("feed")
-    results = F.from_json("payload", schemas.RESULTS_FEED, schemas.PERMISSIVE)
-    articles = F.from_json("payload", schemas.ARTICLES_FEED, schemas.PERMISSIVE)
-    company = F.when(F.json_array_length("payload").isNotNull(), F.from_json("payload", schemas.COMPANY_FEED))
-
-    def as_items(arr: Column, title: str, published: str) -> Column:
-        return F.transform(arr, lambda x: F.struct(x[title].alias("title"), x[published].alias("published_text")))
-
-    items = (F.when(feed == "results",
-                    F.when(results["_corrupt_record"].isNull(), as_items(results["results"], "title", "pubDate")))
-             .when(feed == "company", as_items(company, "headline", "datetime"))
-             .when(feed == "articles",
-                   F.when(articles["_corrupt_record"].isNull(),
-                          as_items(articles["articles"], "title", "publishedAt"))))
-    return (payloads.withColumn("items", F.when(F.col("http_status") == 200, items))
+FEEDS = {
+    # feed: (payload schema, items field or None for a top-level array, title key, time key)
+    "results": (schemas.RESULTS_FEED, "results", "title", "pubDate"),
+    "company": (schemas.COMPANY_FEED, None, "headline", "datetime"),
+    "articles": (schemas.ARTICLES_FEED, "articles", "title", "publishedAt"),
+}
+
+
+def _feed_items(payloads: DataFrame, feed: str) -> DataFrame:
+    """One feed's responses with ``items`` (title / published-text structs) and ``parsed``.
+
+    Each payload is parsed once, with its own feed's schema.
+    """
+    schema, field, title, published = FEEDS[feed]
+    rows = payloads.filter(F.col("feed") == feed)
+    if field is None:
+        doc = F.from_json("payload", schema)
+        arr = F.when(F.json_array_length("payload").isNotNull(), doc)
+    else:
+        doc = F.from_json("payload", schema, schemas.PERMISSIVE)
+        arr = F.when(doc["_corrupt_record"].isNull(), doc[field])
+    items = F.transform(arr, lambda x: F.struct(x[title].alias("title"), x[published].alias("published_text")))
+    return (rows.withColumn("items", F.when(F.col("http_status") == 200, items))
             .withColumn("parsed", F.col("items").isNotNull()))
 
 
+def _with_items(payloads: DataFrame) -> DataFrame:
+    parts = [_feed_items(payloads, feed) for feed in FEEDS]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def published_time(feed: Column, text: Column) -> Column:
     """Publication time from a feed's own time format."""
     return (F.when(feed == "results", parse_timestamp(text, "yyyy-MM-dd HH:mm:ss"))

@@ -95,3 +95,59 @@ def test_puts_only_and_calls_only_strikes(spark):
                               " call_contracts bigint, pcr_ratio double, expiry_date date")
     ).orderBy("strike_pr").collect()
     assert [r["pcr_flag"] for r in flags] == ["NEUTRAL", "LOW_PCR"]
+
+
+def _legs_by_python(snap_rows, tracked):
+    """Brute-force flattening of chain responses: {(symbol, day, fetched_at): [(seq, side, strike, expiry, oi)]}."""
+    out = {}
+    for r in snap_rows:
+        if r["http_status"] != 200 or r["symbol"] not in tracked or r["payload"] is None:
+            continue
+        try:
+            doc = json.loads(r["payload"])
+            data = doc["records"]["data"]
+        except (ValueError, KeyError, TypeError):
+            continue
+        if not isinstance(data, list):
+            continue
+        legs = []
+        for p, entry in enumerate(data):
+            for k, side in enumerate(("CE", "PE")):
+                leg = (entry or {}).get(side)
+                if not isinstance(leg, dict) or not leg:
+                    continue
+                try:
+                    expiry = dt.datetime.strptime(leg.get("expiryDate") or "", "%d-%b-%Y").date()
+                except ValueError:
+                    expiry = None
+                oi = leg["openInterest"] if "openInterest" in leg else 0
+                strike = leg.get("strikePrice")
+                legs.append((2 * p + k, side, None if strike is None else float(strike), expiry, oi))
+        if legs:
+            out[(r["symbol"], r["snapshot_date"], r["fetched_at"])] = legs
+    return out
+
+
+def test_chain_strike_ratios_match_brute_force(spark, sf001):
+    from candlewick.plans.options import pcr_by_strike_chain
+    universe = read_table(spark, sf001, "universe").collect()
+    tracked = {u["symbol"] for u in universe if u["in_options"]}
+    fetches = _legs_by_python([r.asDict() for r in read_table(spark, sf001, "chain_snapshots").collect()], tracked)
+    latest = {}
+    for (sym, day, at) in fetches:
+        if (sym, day) not in latest or at > latest[(sym, day)]:
+            latest[(sym, day)] = at
+    want = {}
+    for (sym, day), at in latest.items():
+        legs = fetches[(sym, day, at)]
+        first_expiry = min(legs)[3]
+        for seq, side, strike, expiry, oi in legs:
+            if strike is None:
+                continue
+            put, call = want.get((sym, day, strike), (0, 0, None))[:2]
+            oi = oi or 0
+            want[(sym, day, strike)] = (put + (oi if side == "PE" else 0), call + (oi if side == "CE" else 0),
+                                        first_expiry)
+    got = {(r["company"], r["trade_date"], r["strike_pr"]): (r["put_contracts"], r["call_contracts"], r["expiry_date"])
+           for r in pcr_by_strike_chain(spark, sf001).collect()}
+    assert got == want
