@@ -26,7 +26,7 @@ def run_rows(payloads: DataFrame) -> DataFrame:
 
 
 def refresh_news_stream(spark: SparkSession, stored: DataFrame, landing: str, store_dir: str,
-                        checkpoint: str) -> DataFrame:
+                        checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Apply every landed run and return the final headline table."""
     stored = news_ops.stored_titles_once(stored)
     added_dir = f"{store_dir.rstrip('/')}/added"
@@ -38,6 +38,6 @@ def refresh_news_stream(spark: SparkSession, stored: DataFrame, landing: str, st
         new = news_ops.first_new_rows(run_rows(batch), current).select(*schemas.NEWS_COLUMNS, "run_id")
         store.write_delta(new, added_dir, epoch)
 
-    run_file_stream(spark, landing, schemas.NEWS_PAYLOADS, checkpoint, apply_batch)
+    run_file_stream(spark, landing, schemas.NEWS_PAYLOADS, checkpoint, apply_batch, files_per_batch)
     added = store.read_deltas(spark, added_dir).select(*schemas.NEWS_COLUMNS)
     return stored.unionByName(added)

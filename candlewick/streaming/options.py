@@ -27,8 +27,8 @@ def _current_table(stored: DataFrame, deltas: DataFrame) -> DataFrame:
 
 
 def refresh_pcr_stream(spark: SparkSession, stored: DataFrame, universe: DataFrame, landing: str,
-                       store_dir: str, checkpoint: str) -> DataFrame:
-    """Apply chain responses date by date (one landed date per batch) and return the final table.
+                       store_dir: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+    """Apply chain responses in date order (each landed file one whole date) and return the final table.
 
     Each batch writes the rows it appended or whose features it set.
     """
@@ -46,7 +46,7 @@ def refresh_pcr_stream(spark: SparkSession, stored: DataFrame, universe: DataFra
                    .select(*TABLE_COLUMNS))
         store.write_delta(changed, changed_dir, epoch)
 
-    run_file_stream(spark, landing, schemas.CHAIN_SNAPSHOTS, checkpoint, apply_batch)
+    run_file_stream(spark, landing, schemas.CHAIN_SNAPSHOTS, checkpoint, apply_batch, files_per_batch)
     return _current_table(stored, store.read_deltas(spark, changed_dir))
 
 
