@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlewick import config, schemas
 from candlewick.operators import news as news_ops
 from candlewick.sources import news_feeds
+from candlewick.sources.store import write_version
 from candlewick.sources.tables import read_table
 
 
@@ -132,3 +133,16 @@ def approx_distinct_headlines(spark: SparkSession, root: str, lg_k: int = 14) ->
     rows = parse_news_feeds(spark, root).filter(F.col("published").isNotNull())
     return (rows.groupBy(F.to_date("published").alias("day"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("title", lg_k)).alias("distinct_titles")))
+
+
+def run_news_refresh(spark: SparkSession, root: str, out_dir: str, version: str) -> DataFrame:
+    """Daily news refresh with its writes; returns rows added per run.
+
+    Writes the merged headline table as version ``version`` of
+    ``out_dir/sentiment_history`` and the counts of unusable responses and
+    unreadable headline times beside it.
+    """
+    write_version(update_news(spark, root), f"{out_dir}/sentiment_history", version)
+    feed_failures(spark, root).write.mode("overwrite").parquet(f"{out_dir}/feed_failures/version={version}")
+    bad_headline_times(spark, root).write.mode("overwrite").parquet(f"{out_dir}/bad_headline_times/version={version}")
+    return news_rows_added(spark, root)

@@ -13,6 +13,7 @@ from candlewick.operators import pcr as pcr_ops
 from candlewick.operators import pcr_update
 from candlewick.sources import eod_files, option_chain
 from candlewick.session import materialize
+from candlewick.sources.store import replace_partitions
 from candlewick.sources.tables import read_table
 
 
@@ -240,3 +241,29 @@ def update_pcr(spark: SparkSession, root: str) -> DataFrame:
     run_dates = snaps.select(F.col("snapshot_date").alias("run_date")).distinct()
     new = materialize(chain_strike_ratios(snaps, read_table(spark, root, "universe")))
     return pcr_update.update_pcr(_pcr_history(spark, root), new, run_dates)
+
+
+def stage_legs(legs: DataFrame, out_dir: str) -> None:
+    """Write flattened chain legs as a table partitioned by snapshot date (dates present are replaced)."""
+    replace_partitions(legs, f"{out_dir.rstrip('/')}/staged_legs", "snapshot_date")
+
+
+def run_pcr_refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Daily options refresh with its writes; returns rows appended per company.
+
+    Stages each snapshot date's legs, then rewrites only the companies that
+    received rows in the stored table (partitioned by company).  Responses
+    that do not parse are skipped and counted in ``chain_parse_failures``.
+    """
+    snaps = _chain(spark, root)
+    universe = read_table(spark, root, "universe")
+    stage_legs(option_chain.flatten_option_chain(snaps), out_dir)
+    option_chain.chain_parse_failures(snaps).write.mode("overwrite").parquet(f"{out_dir}/chain_parse_failures")
+    stored = _pcr_history(spark, root)
+    new = materialize(chain_strike_ratios(snaps, universe))
+    run_dates = snaps.select(F.col("snapshot_date").alias("run_date")).distinct()
+    table = pcr_update.update_pcr(stored, new, run_dates)
+    touched = new.select("company").distinct()
+    replace_partitions(table.join(touched, "company", "left_semi"), f"{out_dir}/pcr_history", "company")
+    appended = pcr_update.append_keep_stored(stored, new)
+    return appended.groupBy("company").agg(F.count(F.lit(1)).alias("rows_appended"))
