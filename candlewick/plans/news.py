@@ -129,10 +129,15 @@ def daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_headlines(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
-    """Approximate distinct headlines per publication day, from mergeable HLL sketches."""
+    """Approximate distinct headlines per publication day, from mergeable HLL sketches.
+
+    Titles are prefixed with one character before sketching because the
+    sketch ignores empty strings, and '' is a title like any other.
+    """
     rows = parse_news_feeds(spark, root).filter(F.col("published").isNotNull())
+    keyed = F.concat(F.lit("t"), F.col("title"))
     return (rows.groupBy(F.to_date("published").alias("day"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("title", lg_k)).alias("distinct_titles")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(keyed, lg_k)).alias("distinct_titles")))
 
 
 def run_news_refresh(spark: SparkSession, root: str, out_dir: str, version: str) -> DataFrame:
