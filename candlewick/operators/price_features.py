@@ -1,10 +1,8 @@
 """Technical indicators and signals of daily bars, all symbols in one plan.
 
-The recurrences come from one grouped pass per symbol
-(:mod:`candlewick.operators.recurrences`); every other feature is a native
-window or column expression evaluated after it.  The grouped pass leaves
-its output hash-partitioned by symbol, so the per-symbol windows that follow
-add a local sort but no further shuffle.
+The recurrences (and the rolling features built on them) come from one
+grouped pass per symbol (:mod:`candlewick.operators.recurrences`); every
+other feature is a native window or column expression.
 """
 
 from __future__ import annotations
@@ -56,18 +54,12 @@ def sar_table(bars: DataFrame) -> DataFrame:
 
 def adx_trend_table(bars: DataFrame) -> DataFrame:
     """Change of the ADX against the previous row and its five-row mean."""
-    w = _w()
-    return (recurrence_table(bars, ("adx",))
-            .select(*KEY, (F.col("adx") - F.lag("adx", 1).over(w)).alias("adx_change"),
-                    windows.full(F.avg, "adx", 5, w).alias("rolling_adx_5")))
+    return recurrence_table(bars, ("adx_trend",)).select(*KEY, "adx_change", "rolling_adx_5")
 
 
 def sar_distance_table(bars: DataFrame) -> DataFrame:
     """Close minus the SAR and the five-row mean of that distance."""
-    w = _w()
-    return (recurrence_table(bars, ("sar",))
-            .withColumn("sar_diff", F.col("close") - F.col("sar"))
-            .select(*KEY, "sar_diff", windows.full(F.avg, "sar_diff", 5, w).alias("rolling_sar_5")))
+    return recurrence_table(bars, ("sar_distance",)).select(*KEY, "sar_diff", "rolling_sar_5")
 
 
 def bollinger_table(bars: DataFrame) -> DataFrame:
@@ -123,22 +115,17 @@ def price_features(bars: DataFrame) -> DataFrame:
     clean = usable_bars(normalize_bars(bars))
     w = _w()
     close = F.col("close")
-    df = with_recurrences(clean, ("ema20", "macd", "rsi", "atr", "adx", "sar"))
-    first = {
+    # Native windows first: their shuffle on symbol also serves the grouped
+    # recurrence pass that follows, whose output Spark cannot know is still
+    # partitioned by symbol; so the plan shuffles the bars once.
+    df = clean.withColumns({
         **levels.bar_levels(),
         **windows.bollinger(close, w),
         **windows.daily_returns(close, w),
         **windows.rolling_close_stats(close, w),
         "momentum_5": windows.momentum(close, w, 5),
         **windows.close_lags(close, w),
-        "adx_change": F.col("adx") - F.lag("adx", 1).over(w),
-        "rolling_adx_5": windows.full(F.avg, "adx", 5, w),
-        "sar_diff": close - F.col("sar"),
-        **rsi_signal_columns(),
-    }
-    df = df.withColumns(first)
-    df = df.withColumns({
-        "rolling_sar_5": windows.full(F.avg, "sar_diff", 5, w),
-        "volatility_5": windows.full(F.stddev_samp, "daily_return", 5, w),
-    })
+    }).withColumn("volatility_5", windows.full(F.stddev_samp, "daily_return", 5, w))
+    df = with_recurrences(df, ("ema20", "macd", "rsi", "atr", "adx", "sar", "adx_trend", "sar_distance"))
+    df = df.withColumns(rsi_signal_columns())
     return df.select(*schemas.BAR_COLUMNS, *schemas.PRICE_FEATURE_COLUMNS)

@@ -32,6 +32,8 @@ RECURRENCE_COLUMNS = {
     "atr": ("atr",),
     "adx": ("adx",),
     "sar": ("sar",),
+    "adx_trend": ("adx_change", "rolling_adx_5"),
+    "sar_distance": ("sar_diff", "rolling_sar_5"),
 }
 
 
@@ -185,13 +187,32 @@ def parabolic_sar(high: list[float], low: list[float], close: list[float],
     return sar
 
 
+def trailing_mean(x: list[float], n: int = 5) -> list[float | None]:
+    """Mean of rows i-n+1..i, summed in row order like a SQL row frame; NULL before row n-1."""
+    out: list[float | None] = []
+    for i in range(len(x)):
+        if i < n - 1:
+            out.append(None)
+            continue
+        total = x[i - n + 1]
+        for v in x[i - n + 2:i + 1]:
+            total += v
+        out.append(total / n)
+    return out
+
+
 def _as_column(values) -> np.ndarray:
     """float64 array with NaN for missing or non-finite values (NaN arrives in Spark as NULL)."""
     return np.array([v if v is not None and math.isfinite(v) else np.nan for v in values], dtype="float64")
 
 
 def recurrence_frame(pdf: pd.DataFrame, which: tuple[str, ...]) -> pd.DataFrame:
-    """Compute the requested recurrences over one symbol's bars (any row order)."""
+    """Compute the requested recurrences over one symbol's bars (any row order).
+
+    ``adx_trend`` (change and five-row mean of the ADX) and ``sar_distance``
+    (close minus SAR and its five-row mean) are computed here too, so the
+    features built on a recurrence need no second shuffle.
+    """
     pdf = pdf.sort_values("trade_date", kind="stable").reset_index(drop=True)
     high = pdf["high"].astype("float64").tolist()
     low = pdf["low"].astype("float64").tolist()
@@ -207,8 +228,17 @@ def recurrence_frame(pdf: pd.DataFrame, which: tuple[str, ...]) -> pd.DataFrame:
         out["atr"] = atr(high, low, close)
     if "adx" in which:
         out["adx"] = adx(high, low, close)
-    if "sar" in which:
-        out["sar"] = parabolic_sar(high, low, close)
+    if "sar" in which or "sar_distance" in which:
+        sar = parabolic_sar(high, low, close)
+        if "sar" in which:
+            out["sar"] = sar
+        if "sar_distance" in which:
+            diff = [c - s for c, s in zip(close, sar)]
+            out["sar_diff"], out["rolling_sar_5"] = diff, trailing_mean(diff)
+    if "adx_trend" in which:
+        values = out.get("adx") or adx(high, low, close)
+        out["adx_change"] = [None] + [b - a for a, b in zip(values, values[1:])]
+        out["rolling_adx_5"] = trailing_mean(values)
     for name, values in out.items():
         pdf[name] = _as_column(values)
     return pdf

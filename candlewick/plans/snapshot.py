@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import price_features as pf
 from candlewick.operators import windows
+from candlewick.operators.recurrences import with_recurrences
 from candlewick.plans import news, options
 from candlewick.sources.tables import read_table
 
@@ -14,9 +15,10 @@ from candlewick.sources.tables import read_table
 def symbol_daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """One row per stored bar with its return, RSI signal, put/call ratio and news sentiment."""
     bars = read_table(spark, root, "bar_history")
-    # one grouped pass gives the RSI; the return window reuses its partitioning by symbol
-    prices = (pf.recurrence_table(bars, ("rsi",))
-              .withColumn("daily_return", windows.daily_returns(F.col("close"), windows.series_window())["daily_return"])
+    # the return window's shuffle on symbol also serves the grouped RSI pass after it
+    returns = windows.daily_returns(F.col("close"), windows.series_window())["daily_return"]
+    prices = (with_recurrences(bars.select("symbol", "trade_date", "high", "low", "close")
+                               .withColumn("daily_return", returns), ("rsi",))
               .withColumns(pf.rsi_signal_columns()))
     pcr = options.daily_pcr_summary(spark, root).select("symbol", "trade_date", "oi_pcr")
     sentiment = news.daily_sentiment(spark, root).select(
