@@ -42,17 +42,18 @@ def pcr_by_strike(legs: DataFrame, measure: str, key: tuple[str, str] = ("symbol
     sides = legs.filter(F.col("option_type").isin("CE", "PE"))
     m = F.col(measure)
     is_call = F.col("option_type") == "CE"
-    order_leg = F.struct("line_no", "expiry") if expiry_from == "first_leg" \
-        else F.when(is_call, F.struct("line_no", "expiry"))
+    order = F.col("line_no") if expiry_from == "first_leg" else F.when(is_call, F.col("line_no"))
+    # min_by keeps fixed-width buffers, so the aggregation stays hash-based
     per_strike = sides.groupBy(sym, day, "strike").agg(
         _side_sum(m, "PE").alias("put_contracts"),
         _side_sum(m, "CE").alias("call_contracts"),
-        F.min(order_leg).alias("_first"),
+        F.min_by("expiry", order).alias("_first_expiry"),
+        F.min(order).alias("_first_line"),
         F.max(is_call.cast("int")).alias("_has_call"),
         F.max((~is_call).cast("int")).alias("_has_put"),
     )
     w = Window.partitionBy(sym, day)
-    out = per_strike.withColumn("expiry_date", F.min("_first").over(w)["expiry"])
+    out = per_strike.withColumn("expiry_date", F.min_by("_first_expiry", "_first_line").over(w))
     if require_both_sides:
         both = (F.max("_has_call").over(w) == 1) & (F.max("_has_put").over(w) == 1)
         out = out.withColumn("_both", both).filter(F.col("_both"))

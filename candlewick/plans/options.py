@@ -146,10 +146,11 @@ def chain_strike_ratios(snapshots: DataFrame, universe: DataFrame) -> DataFrame:
     per_strike = (legs.groupBy("symbol", "snapshot_date", "fetched_at", "strike")
                   .agg(F.coalesce(side("PE"), zero).alias("put_contracts"),
                        F.coalesce(side("CE"), zero).alias("call_contracts"),
-                       F.min(F.struct("seq", "expiry")).alias("_first")))
+                       F.min_by("expiry", "seq").alias("_first_expiry"),
+                       F.min("seq").alias("_first_seq")))
     fetch = Window.partitionBy("symbol", "snapshot_date", "fetched_at")
     day = Window.partitionBy("symbol", "snapshot_date")
-    chosen = (per_strike.withColumn("expiry_date", F.min("_first").over(fetch)["expiry"])
+    chosen = (per_strike.withColumn("expiry_date", F.min_by("_first_expiry", "_first_seq").over(fetch))
               .withColumn("_latest", F.max("fetched_at").over(day)))
     return (chosen.filter((F.col("fetched_at") == F.col("_latest")) & F.col("strike").isNotNull())
             .select(F.col("symbol").alias("company"), F.col("snapshot_date").alias("trade_date"),

@@ -77,9 +77,8 @@ def chain_parse_failures(snapshots: DataFrame) -> DataFrame:
 
 def first_expiry(legs: DataFrame) -> DataFrame:
     """Expiry of each response's first leg (smallest ``seq``), the snapshot's expiry."""
-    first = F.min(F.struct("seq", "expiry"))
-    return (legs.groupBy("symbol", "fetched_at", "snapshot_date").agg(first.alias("f"))
-            .select("symbol", "fetched_at", "snapshot_date", F.col("f.expiry").alias("expiry_date")))
+    return (legs.groupBy("symbol", "fetched_at", "snapshot_date")
+            .agg(F.min_by("expiry", "seq").alias("expiry_date")))
 
 
 def front_month(snapshots: DataFrame) -> DataFrame:
