@@ -8,7 +8,7 @@ aggregate a partial frame.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -51,6 +51,3 @@ def bollinger(close: Column, w: WindowSpec, n: int = 20, k: float = 2.0) -> dict
     spread = full(F.stddev_pop, close, n, w)
     return {"boll_upper": mean + k * spread, "boll_lower": mean - k * spread}
 
-
-def with_columns_ordered(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    return df.withColumns(columns)

@@ -28,10 +28,6 @@ def parsed_chain(snapshots: DataFrame) -> DataFrame:
             .withColumn("payload_ok", F.col("chain").isNotNull() & F.col("chain._corrupt_record").isNull()))
 
 
-def _leg_value(leg: Column, key: str) -> Column:
-    return leg.getItem(key)
-
-
 def flatten_option_chain(snapshots: DataFrame) -> DataFrame:
     """One row per present, non-empty CE or PE leg, in response order.
 
@@ -52,12 +48,12 @@ def flatten_option_chain(snapshots: DataFrame) -> DataFrame:
             .filter(F.col("leg").isNotNull() & (F.size("leg") > 0)))
     leg = F.col("leg")
     contracts = F.when(F.map_contains_key(leg, "openInterest"),
-                       _leg_value(leg, "openInterest").try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+                       leg.getItem("openInterest").try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
     return legs.select(
         "symbol", "snapshot_date", "fetched_at", F.col("seq").cast("bigint").alias("seq"),
         F.lit("OPTSTK").alias("instrument"), "option_type",
-        _leg_value(leg, "strikePrice").try_cast("double").alias("strike"),
-        F.try_to_date(_leg_value(leg, "expiryDate"), EXPIRY_FORMAT).alias("expiry"),
+        leg.getItem("strikePrice").try_cast("double").alias("strike"),
+        F.try_to_date(leg.getItem("expiryDate"), EXPIRY_FORMAT).alias("expiry"),
         contracts.alias("contracts"),
     )
 
@@ -104,3 +100,19 @@ def front_month(snapshots: DataFrame) -> DataFrame:
                     side_total("CE", "openInterest").alias("ce_oi"),
                     side_total("PE", "totalTradedVolume").alias("pe_volume"),
                     side_total("CE", "totalTradedVolume").alias("ce_volume")))
+
+
+# Staged legs as CSV files, the hand-off format between fetching and aggregation.
+STAGED_LEGS_SCHEMA = ("symbol string, snapshot_date date, fetched_at timestamp, seq bigint, instrument string, "
+                      "option_type string, strike double, expiry date, contracts bigint")
+
+
+def write_staged_legs(legs: DataFrame, path: str) -> None:
+    """Write flattened legs as header CSV files, one folder per snapshot date (dates present replaced)."""
+    (legs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
+     .partitionBy("snapshot_date").csv(path))
+
+
+def read_staged_legs(spark, path: str) -> DataFrame:
+    """Read staged leg CSV files back with their declared types."""
+    return spark.read.schema(STAGED_LEGS_SCHEMA).option("header", True).csv(path)

@@ -151,3 +151,10 @@ def test_chain_strike_ratios_match_brute_force(spark, sf001):
     got = {(r["company"], r["trade_date"], r["strike_pr"]): (r["put_contracts"], r["call_contracts"], r["expiry_date"])
            for r in pcr_by_strike_chain(spark, sf001).collect()}
     assert got == want
+
+
+def test_staged_legs_round_trip(spark, sf001, scratch):
+    legs = option_chain.flatten_option_chain(read_table(spark, sf001, "chain_snapshots"))
+    option_chain.write_staged_legs(legs, f"{scratch}/legs")
+    back = option_chain.read_staged_legs(spark, f"{scratch}/legs").select(*legs.columns)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, legs.collect()), key=repr)

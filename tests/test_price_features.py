@@ -131,3 +131,14 @@ def test_nan_and_null_price_bars_are_dropped(spark):
     rows.append(("A", 5, 10.0, 11.0, 9.0, float("nan"), 1))
     out = by_date(pf.price_features(bars(spark, rows)))
     assert len(out) == 5
+
+
+def test_normalize_folds_column_case(spark):
+    from candlewick.operators.bars import normalize_bars
+    df = spark.createDataFrame([("2024-01-02", "A", 1.0, 2.0, 0.5, 1.5, 10), (None, "A", 1.0, 2.0, 0.5, 1.5, 1)],
+                               "DATE string, SYMBOL string, OPEN double, HIGH double, LOW double, CLOSE double, "
+                               "VOLUME bigint")
+    out = normalize_bars(df).collect()
+    assert len(out) == 1 and out[0]["trade_date"] == dt.date(2024, 1, 2) and out[0]["volume"] == 10
+    with pytest.raises(ValueError):
+        normalize_bars(df.drop("DATE"))
