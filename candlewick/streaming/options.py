@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick import schemas
 from candlewick.operators import pcr as pcr_ops
 from candlewick.operators import pcr_update
 from candlewick.plans.options import chain_strike_ratios
+from candlewick.session import materialize
 from candlewick.sources import eod_files, store
 from candlewick.streaming.common import run_file_stream
 
@@ -17,33 +18,34 @@ TABLE_COLUMNS = (*schemas.PCR_COLUMNS, *schemas.PCR_FEATURE_COLUMNS)
 
 
 def _current_table(stored: DataFrame, deltas: DataFrame) -> DataFrame:
-    """History plus increments; per key the latest increment wins."""
-    base = pcr_update.with_unset_features(stored).withColumn("epoch", F.lit(-1))
-    rows = base.unionByName(deltas.select(*TABLE_COLUMNS, "epoch"))
-    latest = F.max_by(F.struct(*TABLE_COLUMNS[3:]), F.col("epoch"))
-    return (rows.groupBy(*KEY).agg(latest.alias("r"))
-            .select(*KEY, *[F.col(f"r.{c}").alias(c) for c in TABLE_COLUMNS[3:]])
-            .select(*TABLE_COLUMNS))
+    """History with every increment applied: per key the latest increment replaces the stored row.
+
+    Only the increments are regrouped; the history is filtered by their keys.
+    """
+    w = Window.partitionBy(*KEY).orderBy(F.desc("epoch"))
+    latest = (deltas.withColumn("_c", F.row_number().over(w)).filter(F.col("_c") == 1)
+              .select(*TABLE_COLUMNS))
+    base = pcr_update.with_unset_features(stored).join(latest.select(*KEY), KEY, "left_anti")
+    return base.unionByName(latest)
 
 
 def refresh_pcr_stream(spark: SparkSession, stored: DataFrame, universe: DataFrame, landing: str,
                        store_dir: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Apply chain responses in date order (each landed file one whole date) and return the final table.
 
-    Each batch writes the rows it appended or whose features it set.
+    Each batch writes only the rows it appended or whose features it set;
+    the history is read, never regrouped or rewritten.
     """
     changed_dir = f"{store_dir.rstrip('/')}/changed"
     store.seed_deltas(pcr_update.with_unset_features(stored), changed_dir)
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
-        current = _current_table(stored, store.read_deltas(spark, changed_dir, before=epoch))
+        earlier = store.read_deltas(spark, changed_dir, before=epoch)
+        current = (pcr_update.with_unset_features(stored).withColumn("_epoch", F.lit(-1))
+                   .unionByName(earlier.select(*TABLE_COLUMNS, F.col("epoch").alias("_epoch"))))
         run_dates = batch.select(F.col("snapshot_date").alias("run_date")).distinct()
-        new = chain_strike_ratios(batch, universe)
-        after = pcr_update.update_pcr(current, new, run_dates)
-        before = current.select(*KEY, F.col("pcr_flag").isNotNull().alias("_was_set"))
-        changed = (after.join(before, KEY, "left")
-                   .filter(F.col("_was_set").isNull() | (~F.col("_was_set") & F.col("pcr_flag").isNotNull()))
-                   .select(*TABLE_COLUMNS))
+        new = materialize(chain_strike_ratios(batch, universe))
+        changed = pcr_update.update_pcr(current, new, run_dates, changes_only=True)
         store.write_delta(changed, changed_dir, epoch)
 
     run_file_stream(spark, landing, schemas.CHAIN_SNAPSHOTS, checkpoint, apply_batch, files_per_batch)
