@@ -28,11 +28,12 @@ def run_rows(payloads: DataFrame) -> DataFrame:
 def refresh_news_stream(spark: SparkSession, stored: DataFrame, landing: str, store_dir: str,
                         checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Apply every landed run and return the final headline table."""
-    stored = news_ops.stored_titles_once(stored)
+    stored = stored.select(*schemas.NEWS_COLUMNS)
     added_dir = f"{store_dir.rstrip('/')}/added"
     store.seed_deltas(stored.withColumn("run_id", F.lit(None).cast("bigint")), added_dir)
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
+        # only the stored titles that the batch's candidates carry are looked up
         earlier = store.read_deltas(spark, added_dir, before=epoch)
         current = stored.unionByName(earlier.select(*schemas.NEWS_COLUMNS))
         new = news_ops.first_new_rows(run_rows(batch), current).select(*schemas.NEWS_COLUMNS, "run_id")
@@ -40,4 +41,4 @@ def refresh_news_stream(spark: SparkSession, stored: DataFrame, landing: str, st
 
     run_file_stream(spark, landing, schemas.NEWS_PAYLOADS, checkpoint, apply_batch, files_per_batch)
     added = store.read_deltas(spark, added_dir).select(*schemas.NEWS_COLUMNS)
-    return stored.unionByName(added)
+    return news_ops.stored_titles_once(stored).unionByName(added)

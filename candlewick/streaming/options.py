@@ -65,11 +65,15 @@ def eod_pcr_summary_stream(spark: SparkSession, universe: DataFrame, landing: st
     store.seed_deltas(eod_files.tracked_stock_options(template, universe), rows_dir)
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
-        fresh = eod_files.tracked_stock_options(batch, universe)
-        earlier = store.read_deltas(spark, rows_dir, before=epoch)
+        fresh = materialize(eod_files.tracked_stock_options(batch, universe))
+        # a repeated file repeats its trade date: only earlier rows of the dates landing now are
+        # looked up, a filter the Parquet reader applies to row-group statistics
+        days = [r[0] for r in fresh.select("trade_date").distinct().collect()]
+        earlier = store.read_deltas(spark, rows_dir, before=epoch).filter(F.col("trade_date").isin(days))
         seen = earlier.select("file_name", "line_no").join(
             fresh.select("file_name", "line_no"), ["file_name", "line_no"], "left_semi")
-        store.write_delta(fresh.join(seen, ["file_name", "line_no"], "left_anti"), rows_dir, epoch)
+        store.write_delta(fresh.join(seen, ["file_name", "line_no"], "left_anti").sortWithinPartitions("trade_date"),
+                          rows_dir, epoch)
 
     run_file_stream(spark, landing, schemas.EOD_OPTIONS, checkpoint, apply_batch, files_per_batch)
     rows = store.read_deltas(spark, rows_dir)

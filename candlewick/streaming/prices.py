@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from candlewick import config, schemas
 from candlewick.operators.bars import normalize_bars
 from candlewick.operators.price_features import price_features
+from candlewick.session import materialize
 from candlewick.sources import store
 from candlewick.sources.quotes import ingest_quotes
 from candlewick.streaming.common import run_file_stream
@@ -47,7 +48,8 @@ def refresh_prices_stream(spark: SparkSession, history: DataFrame, universe: Dat
     history = normalize_bars(history)
     added_dir = f"{store_dir.rstrip('/')}/added"
     store.seed_deltas(history.select(*schemas.BAR_COLUMNS), added_dir)
-    base_marks = history.groupBy("symbol").agg(F.max("trade_date").alias("last_date"))
+    # one row per symbol, computed once for all batches
+    base_marks = materialize(history.groupBy("symbol").agg(F.max("trade_date").alias("last_date")))
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
         earlier = store.read_deltas(spark, added_dir, before=epoch)
