@@ -38,8 +38,12 @@ def write_delta(df: DataFrame, base: str, epoch: int) -> None:
 
 
 def seed_deltas(template: DataFrame, base: str) -> None:
-    """Write an empty increment (epoch -1) with ``template``'s columns, so readers always find one."""
-    write_delta(template.limit(0), base, -1)
+    """Write an empty increment (epoch -1) with ``template``'s columns, so readers always find one.
+
+    An existing seed is left alone, so a restarted stream does not touch files
+    that earlier readers listed.
+    """
+    template.limit(0).write.mode("ignore").parquet(f"{base.rstrip('/')}/epoch=-1")
 
 
 def read_deltas(spark: SparkSession, base: str, before: int | None = None) -> DataFrame:
