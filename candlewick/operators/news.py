@@ -6,7 +6,7 @@ so variants are distinct titles.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -77,7 +77,7 @@ def score_headlines(titles: DataFrame, scorer_factory: Callable | None = None, t
         return titles.withColumn("logits", text.lexicon_logits(F.col(title_col)))
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def logits(batches):
+    def logits(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = scorer_factory()
         for batch in batches:
             yield pd.Series([list(map(float, x)) for x in scorer(batch.tolist())])

@@ -114,3 +114,18 @@ def test_append_keeps_stored_and_earliest_run(spark):
     rows = {r["combined_titles"]: r["date_text"] for r in news_ops.append_news(stored, cand).collect()}
     assert rows["New"] == "04-01-2024 00:00:00 " and rows["Same"] in ("01-01-2024 00:00:00 ", "02-01-2024 00:00:00 ")
     assert len(rows) == 2 and news_ops.append_news(stored, cand).count() == 2
+
+
+def _length_scorer():
+    """A made-up scorer for the test: logits from title length, not a model."""
+    def score(titles):
+        return [[0.0, 1.0, float(len(t))] for t in titles]
+    return score
+
+
+def test_score_headlines_with_a_model_factory(spark):
+    df = spark.createDataFrame([("ab",), ("abcd",)], "title string")
+    got = {r["title"]: r["logits"] for r in news_ops.score_headlines(df, _length_scorer).collect()}
+    assert got == {"ab": [0.0, 1.0, 2.0], "abcd": [0.0, 1.0, 4.0]}
+    stand_in = news_ops.score_headlines(spark.createDataFrame([("Profit surges, loss",)], "title string")).first()
+    assert stand_in["logits"] == [1.0, 0.0, 2.0]
