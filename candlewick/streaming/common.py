@@ -1,4 +1,4 @@
-"""Shared driver of the file-stream refreshes."""
+"""Shared runner of the file-stream refreshes."""
 
 from __future__ import annotations
 
