@@ -13,7 +13,7 @@ from candlewick.operators import pcr as pcr_ops
 from candlewick.operators import pcr_update
 from candlewick.sources import eod_files, option_chain
 from candlewick.session import materialize
-from candlewick.sources.store import replace_partitions
+from candlewick.sources.store import read_latest, replace_partitions, write_version
 from candlewick.sources.tables import read_table
 
 
@@ -268,3 +268,26 @@ def run_pcr_refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     replace_partitions(table.join(touched, "company", "left_semi"), f"{out_dir}/pcr_history", "company")
     appended = pcr_update.append_keep_stored(stored, new)
     return appended.groupBy("company").agg(F.count(F.lit(1)).alias("rows_appended"))
+
+
+def run_expiry_backfill(spark: SparkSession, root: str, out_dir: str, version: str) -> DataFrame:
+    """Backfill expiry-level features into the stored expiry table; later rows win per key.
+
+    The stored table is the highest version under ``out_dir/pcr_expiry``
+    (empty on the first run); the upserted table is written as ``version``.
+    Files skipped for a name without a trade date are listed beside it.
+    Returns the skipped files.
+    """
+    base = f"{out_dir.rstrip('/')}/pcr_expiry"
+    rows = backfill_pcr_expiry(spark, root)
+    try:
+        stored = read_latest(spark, base).select(*rows.columns)
+    except Exception as exc:  # first run: nothing stored yet
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        stored = rows.limit(0)
+    merged = upsert_latest(stored, rows, ["company", "trade_date", "expiry_date"])
+    write_version(merged, base, version)
+    skipped = skipped_eod_files(spark, root)
+    skipped.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/skipped_eod_files/version={version}")
+    return skipped

@@ -11,7 +11,7 @@ from candlewick import config
 from candlewick.operators import bars as bar_ops
 from candlewick.operators import price_features as pf
 from candlewick.sources.quotes import ingest_quotes
-from candlewick.sources.store import replace_partitions
+from candlewick.sources.store import replace_partitions, write_version
 from candlewick.sources.tables import read_table
 
 
@@ -163,3 +163,8 @@ def run_price_refresh(spark: SparkSession, root: str, out_dir: str, as_of: dt.da
     ingested.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quote_quarantine")
     replace_partitions(touched, f"{out_dir}/price_features", "symbol")
     return report
+
+
+def run_bar_upsert(spark: SparkSession, root: str, out_dir: str, version: str) -> str:
+    """Write stored bars with all usable landed bars merged in as version ``version`` of the bar history."""
+    return write_version(upsert_bars(spark, root), f"{out_dir.rstrip('/')}/bar_history", version)

@@ -67,3 +67,19 @@ def test_zipped_archives_unpack_and_skip_bad_ones(spark, scratch):
     assert rows.count() == 3 and skipped.count() == 2
     ratio = pcr_ops.pcr_by_expiry(eod_archives.archive_legs(rows)).first()
     assert (ratio["put_contracts"], ratio["call_contracts"], ratio["pcr_ratio"]) == (5, 10, 0.5)
+
+
+def test_bar_upsert_writes_a_version(spark, sf001, scratch):
+    path = prices.run_bar_upsert(spark, sf001, scratch, "1")
+    assert _rows(spark.read.parquet(path)) == _rows(prices.upsert_bars(spark, sf001))
+
+
+def test_expiry_backfill_upserts_versions(spark, sf001, scratch):
+    from candlewick.sources.store import read_latest
+    skipped = options.run_expiry_backfill(spark, sf001, scratch, "1")
+    assert skipped.count() >= 0
+    first = read_latest(spark, f"{scratch}/pcr_expiry")
+    options.run_expiry_backfill(spark, sf001, scratch, "2")
+    second = read_latest(spark, f"{scratch}/pcr_expiry")
+    assert _rows(first) == _rows(second)
+    assert second.count() == options.backfill_pcr_expiry(spark, sf001).count()
