@@ -207,3 +207,14 @@ def history_tail(pcr: DataFrame, k: int = config.PCR_CONTEXT_ROWS) -> DataFrame:
     """
     w = Window.partitionBy("company").orderBy(F.desc("trade_date"), F.desc("strike_pr"))
     return pcr.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
+
+
+def pcr_strike_daily_features(pcr: DataFrame) -> DataFrame:
+    """Rolling features of each strike's own daily series: the last five stored days of that strike.
+
+    Unlike the row-based window (mostly neighbouring strikes of one day),
+    this follows one (company, strike) through time; such a series holds
+    one row per session, so it is bounded by the calendar.
+    """
+    w = Window.partitionBy("company", "strike_pr").orderBy("trade_date")
+    return pcr.withColumns(anomaly_columns(F.col("pcr_ratio"), w)).withColumns(anomaly_signals(w))

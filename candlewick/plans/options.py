@@ -291,3 +291,9 @@ def run_expiry_backfill(spark: SparkSession, root: str, out_dir: str, version: s
     skipped = skipped_eod_files(spark, root)
     skipped.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/skipped_eod_files/version={version}")
     return skipped
+
+
+def pcr_strike_5day(spark: SparkSession, root: str) -> DataFrame:
+    """Five-session mean, deviation, z-score and flags of each strike's own stored ratios."""
+    return pcr_ops.pcr_strike_daily_features(_pcr_history(spark, root)).select(
+        *schemas.PCR_COLUMNS, *schemas.PCR_FEATURE_COLUMNS)
