@@ -83,3 +83,14 @@ def test_expiry_backfill_upserts_versions(spark, sf001, scratch):
     second = read_latest(spark, f"{scratch}/pcr_expiry")
     assert _rows(first) == _rows(second)
     assert second.count() == options.backfill_pcr_expiry(spark, sf001).count()
+
+
+def test_daily_refresh_continues_past_failures(spark, sf001, scratch):
+    from candlewick.plans.daily import daily_refresh
+    # a data folder holding only the price tables: the news and options refreshes must fail alone
+    for table in ("bar_history", "quotes", "universe"):
+        os.symlink(f"{sf001}/{table}.parquet", f"{scratch}/{table}.parquet")
+    status = {r["job"]: r for r in daily_refresh(spark, scratch).collect()}
+    assert status["prices"]["ok"] and status["prices"]["result_rows"] > 0
+    assert not status["news"]["ok"] and not status["options"]["ok"]
+    assert status["news"]["error"]
