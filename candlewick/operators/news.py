@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from candlewick import config, schemas
 from candlewick.functions import text
 from candlewick.session import ship_by_value
-from candlewick.sources.news_feeds import HEADLINE_COLUMNS
+from candlewick.sources.news_feeds import HEADLINE_COLUMNS, parse_news_feeds
 
 ship_by_value(__name__)
 
@@ -124,6 +124,18 @@ def append_news(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     return stored_titles_once(stored).unionByName(new)
 
 
+def run_candidates(payloads: DataFrame, observation=None) -> DataFrame:
+    """Formatted candidate rows of every run in ``payloads``, tagged with ``run_id``.
+
+    Parse, cap the articles feed, keep each run's first copy of a title,
+    keep the recent ones, score them and shape them like the stored table.
+    """
+    headlines = dedup_headlines(cap_feed(parse_news_feeds(payloads, observation)))
+    kept = signed_sentiment(recent_articles(headlines, run_times(payloads)))
+    return kept.select("run_id", date_text(F.col("published")).alias("date_text"),
+                       F.col("score").alias("finbert_sentiment"), F.col("title").alias("combined_titles"))
+
+
 def name_table(universe: DataFrame) -> DataFrame:
     """Lower-cased names of each symbol (symbol, company, aliases) with their first word."""
     names = universe.select("symbol", F.explode(F.array_union(F.array("symbol", "company"),

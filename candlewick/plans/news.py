@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick import config, schemas
@@ -76,9 +76,7 @@ def format_news(spark: SparkSession, root: str) -> DataFrame:
 
 def run_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Formatted rows of each run, tagged with ``run_id``."""
-    kept = news_ops.signed_sentiment(recent_articles(spark, root))
-    return kept.select("run_id", news_ops.date_text(F.col("published")).alias("date_text"),
-                       F.col("score").alias("finbert_sentiment"), F.col("title").alias("combined_titles"))
+    return news_ops.run_candidates(_payloads(spark, root))
 
 
 def update_news(spark: SparkSession, root: str) -> DataFrame:
@@ -144,10 +142,16 @@ def run_news_refresh(spark: SparkSession, root: str, out_dir: str, version: str)
     """Daily news refresh with its writes; returns rows added per run.
 
     Writes the merged headline table as version ``version`` of
-    ``out_dir/sentiment_history`` and the counts of unusable responses and
-    unreadable headline times beside it.
+    ``out_dir/sentiment_history``; beside it the response counts per feed
+    observed during that write, the unusable responses per run and feed,
+    and the unreadable headline times.
     """
-    write_version(update_news(spark, root), f"{out_dir}/sentiment_history", version)
+    health = Observation("feed_health")
+    table = news_ops.append_news(_stored(spark, root), news_ops.run_candidates(_payloads(spark, root), health))
+    write_version(table, f"{out_dir}/sentiment_history", version)
+    # counted while the table was written, without parsing the payloads again
+    spark.createDataFrame([health.get]).write.mode("overwrite").parquet(
+        f"{out_dir}/feed_health/version={version}")
     feed_failures(spark, root).write.mode("overwrite").parquet(f"{out_dir}/feed_failures/version={version}")
     bad_headline_times(spark, root).write.mode("overwrite").parquet(f"{out_dir}/bad_headline_times/version={version}")
     return news_rows_added(spark, root)

@@ -13,7 +13,7 @@ and are NULL when missing, unparseable or outside years 1970-9999.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from candlewick import schemas
@@ -63,12 +63,27 @@ def published_time(feed: Column, text: Column) -> Column:
             .when(feed == "articles", parse_timestamp(text, "yyyy-MM-dd'T'HH:mm:ssX")))
 
 
-def parse_news_feeds(payloads: DataFrame) -> DataFrame:
+def feed_health(observation: Observation, checked: DataFrame) -> DataFrame:
+    """Attach response counts per feed (all, unusable) to ``checked``, filled in by the job's own pass."""
+    metrics = []
+    for feed in FEEDS:
+        is_feed = F.col("feed") == feed
+        metrics.append(F.count(F.when(is_feed, 1)).alias(f"{feed}_responses"))
+        metrics.append(F.count(F.when(is_feed & ~F.col("parsed"), 1)).alias(f"{feed}_unusable"))
+    return checked.observe(observation, *metrics)
+
+
+def parse_news_feeds(payloads: DataFrame, observation: Observation | None = None) -> DataFrame:
     """One row per headline item, keyed by (run_id, request_seq, pos).
 
-    An absent or null title becomes ''; titles are kept byte for byte.
+    An absent or null title becomes ''; titles are kept byte for byte.  With
+    an ``observation`` the responses and unusable responses per feed are
+    counted during the same pass (read them after the job's action).
     """
-    rows = (_with_items(payloads).filter("parsed")
+    checked = _with_items(payloads)
+    if observation is not None:
+        checked = feed_health(observation, checked)
+    rows = (checked.filter("parsed")
             .select("run_id", "request_seq", "feed", "fetched_at",
                     F.posexplode("items").alias("pos", "item")))
     return rows.select(

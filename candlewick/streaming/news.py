@@ -13,18 +13,9 @@ from pyspark.sql import functions as F
 from candlewick import schemas
 from candlewick.operators import news as news_ops
 from candlewick.sources import store
-from candlewick.sources.news_feeds import parse_news_feeds
 from candlewick.streaming.common import run_file_stream
 
 
-def run_rows(payloads: DataFrame) -> DataFrame:
-    """Formatted candidate rows of the runs in ``payloads``, tagged with ``run_id``."""
-    headlines = news_ops.dedup_headlines(news_ops.cap_feed(parse_news_feeds(payloads)))
-    kept = news_ops.signed_sentiment(news_ops.recent_articles(headlines, news_ops.run_times(payloads)))
-    return kept.select("run_id", news_ops.date_text(F.col("published")).alias("date_text"),
-                       F.col("score").alias("finbert_sentiment"), F.col("title").alias("combined_titles"))
-
-
 def refresh_news_stream(spark: SparkSession, stored: DataFrame, landing: str, store_dir: str,
                         checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Apply every landed run and return the final headline table."""
@@ -36,7 +27,7 @@ def refresh_news_stream(spark: SparkSession, stored: DataFrame, landing: str, st
         # only the stored titles that the batch's candidates carry are looked up
         earlier = store.read_deltas(spark, added_dir, before=epoch)
         current = stored.unionByName(earlier.select(*schemas.NEWS_COLUMNS))
-        new = news_ops.first_new_rows(run_rows(batch), current).select(*schemas.NEWS_COLUMNS, "run_id")
+        new = news_ops.first_new_rows(news_ops.run_candidates(batch), current).select(*schemas.NEWS_COLUMNS, "run_id")
         store.write_delta(new, added_dir, epoch)
 
     run_file_stream(spark, landing, schemas.NEWS_PAYLOADS, checkpoint, apply_batch, files_per_batch)

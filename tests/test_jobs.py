@@ -45,6 +45,12 @@ def test_news_refresh_versions_are_idempotent(spark, sf001, scratch):
     assert first == second
     table = spark.read.parquet(f"{scratch}/sentiment_history/version=1")
     assert table.count() == table.select("combined_titles").distinct().count()
+    assert _rows(table) == _rows(news.update_news(spark, sf001))
+    health = spark.read.parquet(f"{scratch}/feed_health/version=1").first().asDict()
+    payloads = spark.read.parquet(f"{sf001}/news_payloads.parquet")
+    assert sum(v for k, v in health.items() if k.endswith("_responses")) == payloads.count()
+    failures = spark.read.parquet(f"{scratch}/feed_failures/version=1").groupBy().sum("count").first()[0]
+    assert sum(v for k, v in health.items() if k.endswith("_unusable")) == failures
 
 
 def _zip(path, members):
