@@ -118,10 +118,16 @@ def first_new_rows(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     return earliest.join(seen, "combined_titles", "left_anti")
 
 
-def append_news(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Stored headlines plus titles never stored before; stored rows and earlier runs win."""
+def append_news(stored: DataFrame, candidates: DataFrame, stored_unique: bool = False) -> DataFrame:
+    """Stored headlines plus titles never stored before; stored rows and earlier runs win.
+
+    A stored table that may repeat a title is made unique first (a grouping
+    of the stored titles); pass ``stored_unique`` for a table this job wrote,
+    which already is, so the run only looks up the increment's titles.
+    """
     new = first_new_rows(candidates, stored).select(*schemas.NEWS_COLUMNS)
-    return stored_titles_once(stored).unionByName(new)
+    base = stored.select(*schemas.NEWS_COLUMNS) if stored_unique else stored_titles_once(stored)
+    return base.unionByName(new)
 
 
 def run_candidates(payloads: DataFrame, observation=None) -> DataFrame:
