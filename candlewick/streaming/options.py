@@ -47,6 +47,7 @@ def refresh_pcr_stream(spark: SparkSession, stored: DataFrame, universe: DataFra
         new = materialize(chain_strike_ratios(batch, universe))
         changed = pcr_update.update_pcr(current, new, run_dates, changes_only=True)
         store.write_delta(changed, changed_dir, epoch)
+        new.unpersist()
 
     run_file_stream(spark, landing, schemas.CHAIN_SNAPSHOTS, checkpoint, apply_batch, files_per_batch)
     return _current_table(stored, store.read_deltas(spark, changed_dir))
@@ -74,6 +75,7 @@ def eod_pcr_summary_stream(spark: SparkSession, universe: DataFrame, landing: st
             fresh.select("file_name", "line_no"), ["file_name", "line_no"], "left_semi")
         store.write_delta(fresh.join(seen, ["file_name", "line_no"], "left_anti").sortWithinPartitions("trade_date"),
                           rows_dir, epoch)
+        fresh.unpersist()
 
     run_file_stream(spark, landing, schemas.EOD_OPTIONS, checkpoint, apply_batch, files_per_batch)
     rows = store.read_deltas(spark, rows_dir)

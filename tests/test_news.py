@@ -129,3 +129,13 @@ def test_score_headlines_with_a_model_factory(spark):
     assert got == {"ab": [0.0, 1.0, 2.0], "abcd": [0.0, 1.0, 4.0]}
     stand_in = news_ops.score_headlines(spark.createDataFrame([("Profit surges, loss",)], "title string")).first()
     assert stand_in["logits"] == [1.0, 0.0, 2.0]
+
+
+def test_append_to_a_unique_table_skips_nothing(spark):
+    stored = spark.createDataFrame([("01-01-2024 00:00:00 ", 0.5, "Old")],
+                                   "date_text string, finbert_sentiment double, combined_titles string")
+    cand = spark.createDataFrame([(1, "02-01-2024 00:00:00 ", 0.1, "Old"), (1, "02-01-2024 00:00:00 ", 0.2, "New")],
+                                 "run_id bigint, date_text string, finbert_sentiment double, combined_titles string")
+    a = sorted(map(tuple, news_ops.append_news(stored, cand).collect()))
+    b = sorted(map(tuple, news_ops.append_news(stored, cand, stored_unique=True).collect()))
+    assert a == b == [("01-01-2024 00:00:00 ", 0.5, "Old"), ("02-01-2024 00:00:00 ", 0.2, "New")]
