@@ -158,8 +158,9 @@ def run_price_refresh(spark: SparkSession, root: str, out_dir: str, as_of: dt.da
     ingested = ingest_quotes(read_table(spark, root, "quotes"), read_table(spark, root, "universe"))
     added = bar_ops.new_bars(history, ingested.bars, as_of)
     report = added.groupBy("symbol").agg(F.count_distinct("trade_date").alias("bars_added"))
-    features = pf.price_features(bar_ops.upsert_bars(history, added))
-    touched = features.join(report.select("symbol"), "symbol", "left_semi")
+    # only updated symbols are recomputed: their bars are selected before any feature work
+    touched_bars = bar_ops.upsert_bars(history, added).join(report.select("symbol"), "symbol", "left_semi")
+    touched = pf.price_features(touched_bars)
     ingested.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quote_quarantine")
     replace_partitions(touched, f"{out_dir}/price_features", "symbol")
     return report
