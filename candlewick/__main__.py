@@ -3,8 +3,9 @@
     python -m candlewick --data /data/market --out /data/out [--as-of 2024-06-28]
 
 Runs the news, price and options refreshes in sequence (a failing one is
-reported and the others still run), writes each result as a new version
-under ``--out`` and prints one status line per refresh.
+reported and the others still run), writing each job's tables under
+``--out/news``, ``--out/prices`` and ``--out/options``, and prints one
+status line per refresh with the size of its report.
 """
 
 from __future__ import annotations

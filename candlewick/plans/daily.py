@@ -17,25 +17,29 @@ def daily_refresh(spark: SparkSession, root: str, out_dir: str | None = None,
                   as_of: dt.date = config.RUN_DATE) -> DataFrame:
     """Run the three refreshes one after another; a failing one is reported and the rest still run.
 
-    With ``out_dir`` each result is written as a new version of its table
-    under it; otherwise each is computed and counted.  Returns one status
-    row per refresh: name, ok flag, result rows and error text.
+    With ``out_dir`` the writing jobs run (news table as a new version, price
+    features of updated symbols, options table of touched companies, with
+    their quarantines and counts) and the result rows are those of each
+    job's report; otherwise each refreshed table is computed and counted.
+    Returns one status row per refresh: name, ok flag, result rows, error.
     """
-    jobs = [
-        ("news", lambda: news.update_news(spark, root)),
-        ("prices", lambda: prices.update_prices(spark, root, as_of)),
-        ("options", lambda: options.update_pcr(spark, root)),
-    ]
+    version = f"{as_of:%Y%m%d}"
+    if out_dir:
+        jobs = [
+            ("news", lambda: news.run_news_refresh(spark, root, f"{out_dir}/news", version)),
+            ("prices", lambda: prices.run_price_refresh(spark, root, f"{out_dir}/prices", as_of)),
+            ("options", lambda: options.run_pcr_refresh(spark, root, f"{out_dir}/options")),
+        ]
+    else:
+        jobs = [
+            ("news", lambda: news.update_news(spark, root)),
+            ("prices", lambda: prices.update_prices(spark, root, as_of)),
+            ("options", lambda: options.update_pcr(spark, root)),
+        ]
     status = []
     for name, build in jobs:
         try:
-            result = build()
-            if out_dir:
-                path = f"{out_dir.rstrip('/')}/{name}/version={as_of:%Y%m%d}"
-                result.write.mode("overwrite").parquet(path)
-                rows = spark.read.parquet(path).count()
-            else:
-                rows = result.count()
+            rows = build().count()
             status.append((name, True, rows, None))
         except Exception as exc:  # keep going: the other refreshes do not depend on this one
             log.exception("refresh %s failed", name)
