@@ -64,74 +64,92 @@ def price_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ema20(spark: SparkSession, root: str) -> DataFrame:
+    """Twenty-row exponential moving average of the close (NULL before row 19)."""
     return pf.ema20_table(_history(spark, root))
 
 
 def macd(spark: SparkSession, root: str) -> DataFrame:
+    """MACD line (EMA12 - EMA26), its nine-row signal and their gap."""
     return pf.macd_table(_history(spark, root))
 
 
 def rsi14(spark: SparkSession, root: str) -> DataFrame:
+    """Fourteen-row relative strength index of the close (NULL before row 13)."""
     return pf.rsi_table(_history(spark, root))
 
 
 def bollinger_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Twenty-row mean plus and minus two population standard deviations of the close."""
     return pf.bollinger_table(_history(spark, root))
 
 
 def average_true_range(spark: SparkSession, root: str) -> DataFrame:
+    """Fourteen-row Wilder average true range (0 during warm-up)."""
     return pf.atr_table(_history(spark, root))
 
 
 def adx14(spark: SparkSession, root: str) -> DataFrame:
+    """Fourteen-row Wilder average directional index (0 during warm-up)."""
     return pf.adx_table(_history(spark, root))
 
 
 def parabolic_sar(spark: SparkSession, root: str) -> DataFrame:
+    """Parabolic stop and reverse (step 0.02, maximum 0.2)."""
     return pf.sar_table(_history(spark, root))
 
 
 def adx_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Row-over-row change of the ADX and its five-row mean."""
     return pf.adx_trend_table(_history(spark, root))
 
 
 def sar_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Close minus the parabolic SAR and its five-row mean."""
     return pf.sar_distance_table(_history(spark, root))
 
 
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Simple and log return against the previous stored row."""
     return pf.returns_table(_history(spark, root))
 
 
 def rolling_close_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Five-row mean and sample standard deviation of the close."""
     return pf.rolling_close_table(_history(spark, root))
 
 
 def momentum_5(spark: SparkSession, root: str) -> DataFrame:
+    """Close minus the close five stored rows earlier."""
     return pf.momentum_table(_history(spark, root))
 
 
 def return_volatility_5(spark: SparkSession, root: str) -> DataFrame:
+    """Five-row sample standard deviation of daily returns, not annualised."""
     return pf.volatility_table(_history(spark, root))
 
 
 def close_lags(spark: SparkSession, root: str) -> DataFrame:
+    """Close one, three, five and ten stored rows earlier."""
     return pf.lags_table(_history(spark, root))
 
 
 def floor_pivots(spark: SparkSession, root: str) -> DataFrame:
+    """Floor-trader pivot and three resistance and support levels of each bar."""
     return pf.levels_table(_history(spark, root), "floor")
 
 
 def fibonacci_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Fibonacci resistance and support levels around each bar's close."""
     return pf.levels_table(_history(spark, root), "fibonacci")
 
 
 def camarilla_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Camarilla resistance and support levels around each bar's close."""
     return pf.levels_table(_history(spark, root), "camarilla")
 
 
 def rsi_signals(spark: SparkSession, root: str) -> DataFrame:
+    """RSI overbought/oversold flag, its reading and the BUY/SELL/HOLD label."""
     return pf.rsi_signals_table(_history(spark, root))
 
 
