@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick import config, schemas
@@ -127,7 +127,12 @@ def pcr_front_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chain_strike_ratios(snapshots: DataFrame, universe: DataFrame) -> DataFrame:
-    """Open-interest ratio per company, snapshot date and strike from chain responses.
+    """Open-interest ratio per company, snapshot date and strike from chain responses."""
+    return strike_ratios_from_legs(option_chain.flatten_option_chain(snapshots), universe)
+
+
+def strike_ratios_from_legs(legs: DataFrame, universe: DataFrame) -> DataFrame:
+    """Open-interest ratio per company, snapshot date and strike from flattened chain legs.
 
     Per symbol and date only the latest response that yields legs is used;
     its first leg's expiry is reported on every strike.  One aggregation per
@@ -135,8 +140,7 @@ def chain_strike_ratios(snapshots: DataFrame, universe: DataFrame) -> DataFrame:
     the choice of response is a window over those aggregated rows, whose
     partitions hold one symbol-day's strikes.
     """
-    legs = option_chain.flatten_option_chain(snapshots).join(
-        eod_files.tracked_symbols(universe), "symbol", "left_semi")
+    legs = legs.join(eod_files.tracked_symbols(universe), "symbol", "left_semi")
     zero = F.lit(0).cast("bigint")
     has_strike = F.col("strike").isNotNull()
 
@@ -244,6 +248,11 @@ def update_pcr(spark: SparkSession, root: str) -> DataFrame:
     return pcr_update.update_pcr(_pcr_history(spark, root), new, run_dates)
 
 
+def legs_columns() -> list[str]:
+    return ["symbol", "snapshot_date", "fetched_at", "seq", "instrument", "option_type", "strike", "expiry",
+            "contracts"]
+
+
 def stage_legs(legs: DataFrame, out_dir: str) -> None:
     """Write flattened chain legs as a table partitioned by snapshot date (dates present are replaced)."""
     replace_partitions(legs, f"{out_dir.rstrip('/')}/staged_legs", "snapshot_date")
@@ -253,15 +262,25 @@ def run_pcr_refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Daily options refresh with its writes; returns rows appended per company.
 
     Stages each snapshot date's legs, then rewrites only the companies that
-    received rows in the stored table (partitioned by company).  Responses
-    that do not parse are skipped and counted in ``chain_parse_failures``.
+    received rows in the stored table (partitioned by company).  The
+    responses are parsed once: the staged legs are the input of the ratios.
+    Responses that do not parse are skipped and counted in ``chain_health``,
+    observed while the legs were staged (``chain_parse_failures`` lists them
+    by symbol and date).
     """
     snaps = _chain(spark, root)
     universe = read_table(spark, root, "universe")
-    stage_legs(option_chain.flatten_option_chain(snaps), out_dir)
-    option_chain.chain_parse_failures(snaps).write.mode("overwrite").parquet(f"{out_dir}/chain_parse_failures")
+    health = Observation("chain_health")
+    checked = option_chain.parsed_chain(snaps).observe(
+        health, F.count(F.lit(1)).alias("responses_200"),
+        F.count(F.when(~F.col("payload_ok") | F.col("chain.records.data").isNull(), 1)).alias("unusable"))
+    stage_legs(option_chain.legs_of(checked), out_dir)
+    spark.createDataFrame([health.get]).write.mode("overwrite").parquet(f"{out_dir}/chain_health")
     stored = _pcr_history(spark, root)
-    new = materialize(chain_strike_ratios(snaps, universe))
+    staged = spark.read.parquet(f"{out_dir}/staged_legs").join(
+        snaps.select(F.col("snapshot_date").alias("_d")).distinct(), F.col("snapshot_date") == F.col("_d"),
+        "left_semi")
+    new = materialize(strike_ratios_from_legs(staged.select(*legs_columns()), universe))
     run_dates = snaps.select(F.col("snapshot_date").alias("run_date")).distinct()
     table = pcr_update.update_pcr(stored, new, run_dates)
     touched = new.select("company").distinct()

@@ -35,7 +35,12 @@ def flatten_option_chain(snapshots: DataFrame) -> DataFrame:
     is the leg's open interest, 0 when the key is absent and NULL when it
     is JSON null.
     """
-    entries = (parsed_chain(snapshots).filter(F.col("payload_ok"))
+    return legs_of(parsed_chain(snapshots))
+
+
+def legs_of(parsed: DataFrame) -> DataFrame:
+    """Legs of already parsed responses (output of :func:`parsed_chain`)."""
+    entries = (parsed.filter(F.col("payload_ok"))
                .select("symbol", "snapshot_date", "fetched_at",
                        F.posexplode("chain.records.data").alias("p", "entry")))
     sides = F.array(

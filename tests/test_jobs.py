@@ -37,6 +37,14 @@ def test_pcr_refresh_writes_touched_companies(spark, sf001, scratch):
         r["company"] for r in options.pcr_by_strike_chain(spark, sf001).select("company").distinct().collect()}
     staged = spark.read.parquet(f"{scratch}/staged_legs")
     assert staged.count() == options.flatten_option_chain(spark, sf001).count()
+    health = spark.read.parquet(f"{scratch}/chain_health").first()
+    snaps = spark.read.parquet(f"{sf001}/chain_snapshots.parquet")
+    assert health["responses_200"] == snaps.filter("http_status = 200").count()
+    failures = options.chain_parse_failures(spark, sf001).filter("reason != 'http status' and reason != 'empty data'")
+    assert health["unusable"] == (failures.groupBy().sum("count").first()[0] or 0)
+    written = spark.read.parquet(f"{scratch}/pcr_history")
+    expected = options.update_pcr(spark, sf001).join(written.select("company").distinct(), "company", "left_semi")
+    assert _rows(written.select(*expected.columns)) == _rows(expected)
 
 
 def test_news_refresh_versions_are_idempotent(spark, sf001, scratch):
