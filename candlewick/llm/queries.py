@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from candlewick.llm import byte_pairs, chunks, decontaminate, language, near_text
+from candlewick.llm import byte_pairs, chunks, decontaminate, dialogue, language, licenses, near_text, repeats, vectors, wrappers
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -43,3 +44,28 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of each document and its probability."""
     return language.identify(table(spark, folder, "documents"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document inside strings of 400 bytes that occur elsewhere, and the digest of the rest."""
+    return repeats.report(table(spark, folder, "documents"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of links and component of each vector under cosines of 0.9 or more."""
+    return vectors.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in the documents, with the share of each notice that was found."""
+    return licenses.find_notices(table(spark, folder, "documents"), licenses.notices(spark))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each web page and its length."""
+    return wrappers.main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def speaker_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as a training text from every participant's point of view."""
+    return dialogue.perspectives(table(spark, folder, "conversations"))
