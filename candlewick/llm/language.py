@@ -89,7 +89,7 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
     # one row for each bucket at most: the result has a fixed size
     counts = docs.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(BUCKETS + 1, np.int64)
-    out[counts["bucket"]] = counts["n"]
+    out[counts["bucket"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
     return int(out[BUCKETS]), out[:BUCKETS]
 
 
@@ -105,15 +105,14 @@ def sample_vectors(docs: DataFrame) -> list[tuple[str, np.ndarray, np.ndarray]]:
                 for start, end in zip(bounds[:-1], bounds[1:]):
                     used, n = np.unique(np.concatenate([b[start:end] for b in per_size]), return_counts=True)
                     inside = used < BUCKETS
-                    buckets.append(used[inside].astype(np.int32))
-                    shares.append((n[inside] / max(end - start - 2, 1)).astype(np.float32))
+                    buckets.append(used[inside].astype(np.int32).tobytes())
+                    shares.append((n[inside] / max(end - start - 2, 1)).astype(np.float32).tobytes())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("lang"), pa.array(buckets, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))],
+                    [part.column("lang"), pa.array(buckets, pa.binary()), pa.array(shares, pa.binary())],
                     names=["lang", "buckets", "shares"])
 
-    rows = docs.select("lang", "text").mapInArrow(run, "lang string, buckets array<int>, shares array<float>").toPandas()
-    rows = rows[rows["buckets"].map(len) > 0]
-    return list(zip(rows["lang"], rows["buckets"], rows["shares"]))
+    rows = docs.select("lang", "text").mapInArrow(run, "lang string, buckets binary, shares binary").where("length(buckets) > 0").collect()
+    return [(r.lang, np.frombuffer(r.buckets, np.int32), np.frombuffer(r.shares, np.float32)) for r in rows]
 
 
 def softmax(z: np.ndarray) -> np.ndarray:

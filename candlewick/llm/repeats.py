@@ -99,8 +99,9 @@ def first_pass(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
     places = pieces.select(F.shiftrightunsigned("piece", 64 - FILTER_BITS).cast("int").alias("place"),
                            (F.col("low") == F.col("high")).alias("same")).distinct().toPandas()
     same, differing = np.zeros(1 << FILTER_BITS, bool), np.zeros(1 << FILTER_BITS, bool)
-    same[places["place"][places["same"]]] = True
-    differing[places["place"][~places["same"]]] = True
+    at, alike = places["place"].to_numpy(np.int64), places["same"].to_numpy(bool)
+    same[at[alike]] = True
+    differing[at[~alike]] = True
     return same, differing
 
 
