@@ -1,7 +1,7 @@
 """Array code shared by the text operators: one pass over the bytes of many texts at once.
 
 The texts of an Arrow column lie in one buffer, so words, their hashes and
-the hashes of word windows are computed for a few megabytes of text together
+the hashes of word windows are computed for half a megabyte of text together
 instead of text by text.  Memory follows the slice size, or the longest
 single text where that is larger.
 """
@@ -16,7 +16,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 _RANDOM = np.random.default_rng(20240601)
 BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 STEP = np.uint64(0x9E3779B97F4A7C15)

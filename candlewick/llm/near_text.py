@@ -26,7 +26,7 @@ from candlewick.llm.staging import staged
 WORD_BYTES = np.ones(256, bool)
 WORD_BYTES[32] = WORD_BYTES[9:14] = False
 GROUPS, GROUP_SIZE = 8, 2
-TILE = 512  # texts of a group that are compared in one go
+TILE = 256  # texts of a group that are compared in one go
 
 
 def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
@@ -107,7 +107,8 @@ def verified(tiled: DataFrame, size: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in runs(batches, "tile"):
             keys = tile.column("text_key").to_numpy()
-            sets = [s for part in tile.select(["text"]).to_batches() for s in shingle_sets(split_words(part.column("text"), WORD_BYTES), size)]
+            sets = [s for batch in tile.select(["text"]).to_batches() for part in slices(batch, "text")
+                    for s in shingle_sets(split_words(part.column("text"), WORD_BYTES), size)]
             pairs = np.array(linked(sets, tile.column("side").to_numpy(), percent), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(keys[pairs[:, 0]]), pa.array(keys[pairs[:, 1]])], names=["a", "b"])
 
