@@ -27,5 +27,17 @@ def epoch_seconds(raw: Column) -> Column:
 
 
 def parse_timestamp(raw: Column, pattern: str) -> Column:
-    """Timestamp from text in ``pattern``; NULL when unparseable or out of range."""
+    """Timestamp from text in ``pattern``, in UTC unless it carries a zone (``X``); NULL when unparseable or out of range."""
+    if not pattern.endswith("X"):
+        raw, pattern = F.concat(raw, F.lit(" +0000")), f"{pattern} xx"
     return bounded_timestamp(F.try_to_timestamp(raw, F.lit(pattern)))
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
+def utc_midnight(day: Column) -> Column:
+    """The moment a calendar day begins in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86_400)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from candlewick import config, schemas
 from candlewick.functions import text
+from candlewick.functions.dates import utc_date, utc_midnight
 from candlewick.session import ship_by_value
 from candlewick.sources.news_feeds import HEADLINE_COLUMNS, parse_news_feeds
 
@@ -45,7 +46,7 @@ def run_times(payloads: DataFrame) -> DataFrame:
 
 def recent_articles(headlines: DataFrame, runs: DataFrame) -> DataFrame:
     """Headlines published from the day before the run's date (midnight UTC) through the run time."""
-    start = F.date_trunc("day", F.col("now")) - F.expr("INTERVAL 1 DAY")
+    start = utc_midnight(F.date_sub(utc_date(F.col("now")), 1))
     return (headlines.join(runs, "run_id")
             .filter(F.col("published").isNotNull() & (F.col("published") >= start)
                     & (F.col("published") <= F.col("now")))
@@ -87,7 +88,7 @@ def score_headlines(titles: DataFrame, scorer_factory: Callable | None = None, t
 
 def date_text(ts: F.Column) -> F.Column:
     """Stored day text: dd-MM-yyyy followed by ' 00:00:00 ' (one trailing space)."""
-    return F.concat(F.date_format(ts, "dd-MM-yyyy"), F.lit(" 00:00:00 "))
+    return F.concat(F.date_format(utc_date(ts), "dd-MM-yyyy"), F.lit(" 00:00:00 "))
 
 
 def format_news(kept: DataFrame) -> DataFrame:
@@ -130,6 +131,22 @@ def append_news(stored: DataFrame, candidates: DataFrame, stored_unique: bool =
     return base.unionByName(new)
 
 
+def new_headlines(payloads: DataFrame, stored: DataFrame, observation=None) -> DataFrame:
+    """Rows to append, not scored yet: one per title never stored, from the earliest run that has it."""
+    headlines = dedup_headlines(cap_feed(parse_news_feeds(payloads, observation)))
+    kept = recent_articles(headlines, run_times(payloads))
+    unscored = kept.select("run_id", date_text(F.col("published")).alias("date_text"),
+                           F.lit(None).cast("double").alias("finbert_sentiment"), F.col("title").alias("combined_titles"))
+    return first_new_rows(unscored, stored)
+
+
+def scored_rows(new: DataFrame, scorer_factory: Callable | None = None) -> DataFrame:
+    """New headlines in the stored layout, scored by the model (the cue-word stand-in without one)."""
+    score = text.signed_score(F.col("logits"))[1]
+    return (score_headlines(new, scorer_factory, "combined_titles").withColumn("finbert_sentiment", score)
+            .select(*schemas.NEWS_COLUMNS))
+
+
 def run_candidates(payloads: DataFrame, observation=None) -> DataFrame:
     """Formatted candidate rows of every run in ``payloads``, tagged with ``run_id``.
 

@@ -119,7 +119,6 @@ def price_features(bars: DataFrame) -> DataFrame:
     # recurrence pass that follows, whose output Spark cannot know is still
     # partitioned by symbol; so the plan shuffles the bars once.
     df = clean.withColumns({
-        **levels.bar_levels(),
         **windows.bollinger(close, w),
         **windows.daily_returns(close, w),
         **windows.rolling_close_stats(close, w),
@@ -127,5 +126,6 @@ def price_features(bars: DataFrame) -> DataFrame:
         **windows.close_lags(close, w),
     }).withColumn("volatility_5", windows.full(F.stddev_samp, "daily_return", 5, w))
     df = with_recurrences(df, ("ema20", "macd", "rsi", "atr", "adx", "sar", "adx_trend", "sar_distance"))
-    df = df.withColumns(rsi_signal_columns())
+    # the price levels need only their own row, so they do not travel through the recurrence pass
+    df = df.withColumns({**levels.bar_levels(), **rsi_signal_columns()})
     return df.select(*schemas.BAR_COLUMNS, *schemas.PRICE_FEATURE_COLUMNS)

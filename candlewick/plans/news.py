@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick import config, schemas
+from candlewick.functions.dates import utc_date
 from candlewick.operators import news as news_ops
 from candlewick.sources import news_feeds
-from candlewick.sources.store import write_version
+from candlewick.sources.store import read_latest, write_version
 from candlewick.sources.tables import read_table
 
 
@@ -97,9 +100,13 @@ def distinct_news(spark: SparkSession, root: str) -> DataFrame:
 def news_rows_added(spark: SparkSession, root: str) -> DataFrame:
     """Rows each run adds to the stored headline table and the table size after it."""
     stored = _stored(spark, root)
-    new = news_ops.first_new_rows(run_candidates(spark, root), stored)
+    return rows_added(_payloads(spark, root), stored, news_ops.first_new_rows(run_candidates(spark, root), stored))
+
+
+def rows_added(payloads: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Per run of ``payloads`` the rows of ``new`` it brought, and the size of the stored table after it."""
     added = new.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_added"))
-    runs = _payloads(spark, root).select("run_id").distinct()
+    runs = payloads.select("run_id").distinct()
     base = stored.agg(F.count_distinct("combined_titles").alias("n"))
     # One row per run: the running total is a window over runs, a calendar-sized list.
     running = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -134,24 +141,31 @@ def approx_distinct_headlines(spark: SparkSession, root: str, lg_k: int = 14) ->
     """
     rows = parse_news_feeds(spark, root).filter(F.col("published").isNotNull())
     keyed = F.concat(F.lit("t"), F.col("title"))
-    return (rows.groupBy(F.to_date("published").alias("day"))
+    return (rows.groupBy(utc_date(F.col("published")).alias("day"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg(keyed, lg_k)).alias("distinct_titles")))
 
 
-def run_news_refresh(spark: SparkSession, root: str, out_dir: str, version: str) -> DataFrame:
+def run_news_refresh(spark: SparkSession, root: str, out_dir: str, version: str,
+                     scorer_factory: Callable | None = None) -> DataFrame:
     """Daily news refresh with its writes; returns rows added per run.
 
-    Writes the merged headline table as version ``version`` of
-    ``out_dir/sentiment_history``; beside it the response counts per feed
-    observed during that write, the unusable responses per run and feed,
-    and the unreadable headline times.
+    Builds on the headline table that the last refresh left in
+    ``out_dir/sentiment_history`` (on the first one, the table of ``root``)
+    and writes the whole table as version ``version``.  Only titles never
+    stored are scored, each once, by the model that ``scorer_factory`` builds.
+    Beside it go the response counts per feed observed during that write, the
+    unusable responses per run and feed, and the unreadable headline times.
     """
+    base = f"{out_dir.rstrip('/')}/sentiment_history"
+    earlier = read_latest(spark, base)
+    stored = news_ops.stored_titles_once(_stored(spark, root)) if earlier is None else earlier.select(*schemas.NEWS_COLUMNS)
     health = Observation("feed_health")
-    table = news_ops.append_news(_stored(spark, root), news_ops.run_candidates(_payloads(spark, root), health))
-    write_version(table, f"{out_dir}/sentiment_history", version)
+    payloads = _payloads(spark, root)
+    write_version(stored.unionByName(news_ops.scored_rows(news_ops.new_headlines(payloads, stored, health), scorer_factory)),
+                  base, version)
     # counted while the table was written, without parsing the payloads again
     spark.createDataFrame([health.get]).write.mode("overwrite").parquet(
         f"{out_dir}/feed_health/version={version}")
     feed_failures(spark, root).write.mode("overwrite").parquet(f"{out_dir}/feed_failures/version={version}")
     bad_headline_times(spark, root).write.mode("overwrite").parquet(f"{out_dir}/bad_headline_times/version={version}")
-    return news_rows_added(spark, root)
+    return rows_added(payloads, stored, news_ops.new_headlines(payloads, stored))

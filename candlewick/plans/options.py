@@ -92,7 +92,7 @@ def upsert_latest(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     The old load is only filtered by the new load's keys, so a small
     increment never regroups a large table.
     """
-    kept = old.join(new.select(*key), key, "left_anti")
+    kept = old.join(new.select(*key), key, "left_anti").select(*old.columns)
     return kept.unionByName(new.select(*old.columns))
 
 
@@ -261,8 +261,9 @@ def stage_legs(legs: DataFrame, out_dir: str) -> None:
 def run_pcr_refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Daily options refresh with its writes; returns rows appended per company.
 
-    Stages each snapshot date's legs, then rewrites only the companies that
-    received rows in the stored table (partitioned by company).  The
+    Stages each snapshot date's legs, then adds their ratios to the table that
+    the last refresh left in ``out_dir/pcr_history`` (on the first one, the
+    history of ``root``) and writes it whole as its next version.  The
     responses are parsed once: the staged legs are the input of the ratios.
     Responses that do not parse are skipped and counted in ``chain_health``,
     observed while the legs were staged (``chain_parse_failures`` lists them
@@ -276,15 +277,14 @@ def run_pcr_refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
         F.count(F.when(~F.col("payload_ok") | F.col("chain.records.data").isNull(), 1)).alias("unusable"))
     stage_legs(option_chain.legs_of(checked), out_dir)
     spark.createDataFrame([health.get]).write.mode("overwrite").parquet(f"{out_dir}/chain_health")
-    stored = _pcr_history(spark, root)
+    earlier = read_latest(spark, f"{out_dir.rstrip('/')}/pcr_history")
+    stored = _pcr_history(spark, root) if earlier is None else earlier
     staged = spark.read.parquet(f"{out_dir}/staged_legs").join(
         snaps.select(F.col("snapshot_date").alias("_d")).distinct(), F.col("snapshot_date") == F.col("_d"),
         "left_semi")
     new = materialize(strike_ratios_from_legs(staged.select(*legs_columns()), universe))
     run_dates = snaps.select(F.col("snapshot_date").alias("run_date")).distinct()
-    table = pcr_update.update_pcr(stored, new, run_dates)
-    touched = new.select("company").distinct()
-    replace_partitions(table.join(touched, "company", "left_semi"), f"{out_dir}/pcr_history", "company")
+    write_version(pcr_update.update_pcr(stored, new, run_dates), f"{out_dir.rstrip('/')}/pcr_history", "refresh")
     appended = pcr_update.append_keep_stored(stored, new)
     return appended.groupBy("company").agg(F.count(F.lit(1)).alias("rows_appended"))
 
@@ -292,20 +292,15 @@ def run_pcr_refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
 def run_expiry_backfill(spark: SparkSession, root: str, out_dir: str, version: str) -> DataFrame:
     """Backfill expiry-level features into the stored expiry table; later rows win per key.
 
-    The stored table is the highest version under ``out_dir/pcr_expiry``
+    The stored table is the current version under ``out_dir/pcr_expiry``
     (empty on the first run); the upserted table is written as ``version``.
     Files skipped for a name without a trade date are listed beside it.
     Returns the skipped files.
     """
     base = f"{out_dir.rstrip('/')}/pcr_expiry"
     rows = backfill_pcr_expiry(spark, root)
-    try:
-        stored = read_latest(spark, base).select(*rows.columns)
-    except Exception as exc:  # first run: nothing stored yet
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        stored = rows.limit(0)
-    merged = upsert_latest(stored, rows, ["company", "trade_date", "expiry_date"])
+    stored = read_latest(spark, base)
+    merged = rows if stored is None else upsert_latest(stored.select(*rows.columns), rows, ["company", "trade_date", "expiry_date"])
     write_version(merged, base, version)
     skipped = skipped_eod_files(spark, root)
     skipped.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/skipped_eod_files/version={version}")

@@ -11,7 +11,7 @@ from candlewick import config
 from candlewick.operators import bars as bar_ops
 from candlewick.operators import price_features as pf
 from candlewick.sources.quotes import ingest_quotes
-from candlewick.sources.store import replace_partitions, write_version
+from candlewick.sources.store import read_latest, write_version
 from candlewick.sources.tables import read_table
 
 
@@ -166,21 +166,28 @@ def update_prices(spark: SparkSession, root: str, as_of: dt.date = config.RUN_DA
 
 def run_price_refresh(spark: SparkSession, root: str, out_dir: str, as_of: dt.date = config.RUN_DATE
                       ) -> DataFrame:
-    """Write the refreshed feature table and the quote quarantine; return bars added per symbol.
+    """Write the merged bars, their feature table and the quote quarantine; return bars added per symbol.
 
-    Only symbols that received bars are rewritten in the feature table
-    (partitioned by symbol); the recurrences need each such symbol's whole
-    history, so those symbols are recomputed in full.
+    Builds on the bars that the last refresh left in ``out_dir/bar_history``
+    (on the first one, the history of ``root``).  Both tables are written
+    whole; features are computed anew only for symbols that received bars,
+    over each such symbol's full history, and carried over for the others.
     """
-    history = _history(spark, root)
+    out, version = out_dir.rstrip("/"), f"{as_of:%Y%m%d}"
+    earlier, features = read_latest(spark, f"{out}/bar_history"), read_latest(spark, f"{out}/price_features")
+    history = _history(spark, root) if earlier is None else earlier
     ingested = ingest_quotes(read_table(spark, root, "quotes"), read_table(spark, root, "universe"))
     added = bar_ops.new_bars(history, ingested.bars, as_of)
     report = added.groupBy("symbol").agg(F.count_distinct("trade_date").alias("bars_added"))
-    # only updated symbols are recomputed: their bars are selected before any feature work
-    touched_bars = bar_ops.upsert_bars(history, added).join(report.select("symbol"), "symbol", "left_semi")
-    touched = pf.price_features(touched_bars)
-    ingested.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quote_quarantine")
-    replace_partitions(touched, f"{out_dir}/price_features", "symbol")
+    bars = spark.read.parquet(write_version(bar_ops.upsert_bars(history, added), f"{out}/bar_history", version))
+    if features is None:
+        refreshed = pf.price_features(bars)
+    else:
+        touched = report.select("symbol")
+        anew = pf.price_features(bars.join(touched, "symbol", "left_semi"))
+        refreshed = anew.unionByName(features.join(touched, "symbol", "left_anti"))
+    ingested.quarantine.write.mode("overwrite").parquet(f"{out}/quote_quarantine")
+    write_version(refreshed, f"{out}/price_features", version)
     return report
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution (runtime
@@ -31,12 +33,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder the cluster names for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir``; jobs that need to cut lineage or stage
-    a table write under it.  Raises when the cluster names none, because a
-    machine-local folder would not survive the loss of an executor.
+    a table write under it.  Raises when a cluster names none, because a
+    machine-local folder would not survive the loss of an executor.  A session
+    that runs on this machine alone gets a fresh temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     return path

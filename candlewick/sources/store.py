@@ -8,27 +8,47 @@ a retried task or a replayed stream batch produces the same files again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.sources.tables import read_history
+
+RECORD = "number bigint, version string, path string"
+
 
 def write_version(df: DataFrame, base: str, version: int | str) -> str:
-    """Write ``df`` as version ``version`` of the dataset at ``base``; returns its folder."""
-    path = f"{base.rstrip('/')}/version={version}"
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as the current version of the dataset at ``base``; returns its folder.
+
+    Every call fills a new folder, also when a label is used again, and only
+    then adds a record that names it.  A job may therefore read the current
+    version while it writes the next, and one that fails changes nothing.
+    """
+    base, spark = base.rstrip("/"), df.sparkSession
+    path = f"{base}/data/{version}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    last = _current(spark, base)
+    record = [(last["number"] + 1 if last else 1, str(version), path)]
+    spark.createDataFrame(record, RECORD).coalesce(1).write.mode("append").parquet(f"{base}/versions")
     return path
 
 
-def read_latest(spark: SparkSession, base: str) -> DataFrame:
-    """The highest version of a versioned dataset."""
-    versions = spark.read.parquet(base)
-    latest = versions.agg(F.max("version").alias("version"))
-    return versions.join(latest, "version").drop("version")
+def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
+    """The current version of a dataset, or None when nothing has been written yet."""
+    last = _current(spark, base.rstrip("/"))
+    return spark.read.parquet(last["path"]) if last else None
+
+
+def _current(spark: SparkSession, base: str):
+    """The newest record: one small row per version, read instead of listing the data."""
+    return read_history(spark, f"{base}/versions", RECORD).orderBy(F.desc("number")).first()
 
 
 def replace_partitions(df: DataFrame, base: str, column: str) -> None:
     """Overwrite only the ``column`` partitions present in ``df``; others stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # rows of one partition meet in few tasks first, so that it gets few files
+    (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(base))
 
 

@@ -6,35 +6,27 @@ import io
 import os
 import zipfile
 
-from pyspark.sql import functions as F
-
 from candlewick.operators import pcr as pcr_ops
 from candlewick.plans import news, options, prices
 from candlewick.sources import eod_archives
+from candlewick.sources.store import read_latest
 
 
 def _rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_price_refresh_rewrites_only_updated_symbols(spark, sf001, scratch):
+def test_price_refresh_writes_whole_tables(spark, sf001, scratch):
     report = prices.run_price_refresh(spark, sf001, scratch)
     added = {r["symbol"]: r["bars_added"] for r in report.collect()}
     assert added and all(n > 0 for n in added.values())
-    written = spark.read.parquet(f"{scratch}/price_features")
-    assert {r["symbol"] for r in written.select("symbol").distinct().collect()} == set(added)
-    expected = prices.update_prices(spark, sf001).filter(F.col("symbol").isin(list(added)))
-    assert written.count() == expected.count()
+    assert _rows(read_latest(spark, f"{scratch}/price_features")) == _rows(prices.update_prices(spark, sf001))
     quarantine = spark.read.parquet(f"{scratch}/quote_quarantine")
     assert quarantine.filter("reason is null").count() == 0 and quarantine.count() > 0
 
 
-def test_pcr_refresh_writes_touched_companies(spark, sf001, scratch):
-    report = options.run_pcr_refresh(spark, sf001, scratch)
-    companies = {r["company"] for r in report.collect()}
-    written = spark.read.parquet(f"{scratch}/pcr_history")
-    assert {r["company"] for r in written.select("company").distinct().collect()} <= companies | {
-        r["company"] for r in options.pcr_by_strike_chain(spark, sf001).select("company").distinct().collect()}
+def test_pcr_refresh_writes_the_whole_table(spark, sf001, scratch):
+    assert options.run_pcr_refresh(spark, sf001, scratch).count() > 0
     staged = spark.read.parquet(f"{scratch}/staged_legs")
     assert staged.count() == options.flatten_option_chain(spark, sf001).count()
     health = spark.read.parquet(f"{scratch}/chain_health").first()
@@ -42,16 +34,15 @@ def test_pcr_refresh_writes_touched_companies(spark, sf001, scratch):
     assert health["responses_200"] == snaps.filter("http_status = 200").count()
     failures = options.chain_parse_failures(spark, sf001).filter("reason != 'http status' and reason != 'empty data'")
     assert health["unusable"] == (failures.groupBy().sum("count").first()[0] or 0)
-    written = spark.read.parquet(f"{scratch}/pcr_history")
-    expected = options.update_pcr(spark, sf001).join(written.select("company").distinct(), "company", "left_semi")
+    written = read_latest(spark, f"{scratch}/pcr_history")
+    expected = options.update_pcr(spark, sf001)
     assert _rows(written.select(*expected.columns)) == _rows(expected)
 
 
 def test_news_refresh_versions_are_idempotent(spark, sf001, scratch):
-    first = _rows(news.run_news_refresh(spark, sf001, scratch, "1"))
-    second = _rows(news.run_news_refresh(spark, sf001, scratch, "1"))
-    assert first == second
-    table = spark.read.parquet(f"{scratch}/sentiment_history/version=1")
+    assert sum(r["rows_added"] for r in news.run_news_refresh(spark, sf001, scratch, "1").collect()) > 0
+    assert sum(r["rows_added"] for r in news.run_news_refresh(spark, sf001, scratch, "1").collect()) == 0
+    table = read_latest(spark, f"{scratch}/sentiment_history")
     assert table.count() == table.select("combined_titles").distinct().count()
     assert _rows(table) == _rows(news.update_news(spark, sf001))
     health = spark.read.parquet(f"{scratch}/feed_health/version=1").first().asDict()
@@ -89,7 +80,6 @@ def test_bar_upsert_writes_a_version(spark, sf001, scratch):
 
 
 def test_expiry_backfill_upserts_versions(spark, sf001, scratch):
-    from candlewick.sources.store import read_latest
     skipped = options.run_expiry_backfill(spark, sf001, scratch, "1")
     assert skipped.count() >= 0
     first = read_latest(spark, f"{scratch}/pcr_expiry")
