@@ -2,25 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """Folder every executor sees, as ``spark.checkpoint.dir`` names it.
-
-    A session that runs on this machine alone and names none gets a fresh
-    temporary folder; on a cluster a missing setting is an error.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if path:
-        return path.rstrip("/")
-    if not spark.sparkContext.master.split("[")[0] == "local":
-        raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-    return spark.sparkContext.getCheckpointDir()
+from candlewick.session import checkpoint_dir
 
 
 def staged(df: DataFrame) -> DataFrame:
@@ -30,6 +16,6 @@ def staged(df: DataFrame) -> DataFrame:
     executor is lost start from the written rows.  The files stay as long as
     results may still read them; clear the shared folder when the job is over.
     """
-    path = f"{shared_folder(df.sparkSession)}/staged-{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/staged-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
