@@ -6,9 +6,10 @@ are exactly the repeated windows.  No pass writes a row for every suffix:
 
 1. Neighbouring windows elect the same half-length piece (the one of smallest
    hash in them) and go through the first pass as one run.  Pieces met once end there.
-2. Runs of a repeated piece that differ around it are cut into blocks of
-   sixteen windows, ordered by the bytes that all sixteen share.
-3. Only blocks that still differ are ordered window by window, on their bytes.
+2. Runs of a repeated piece that differ around it are cut into blocks of up to
+   64 windows, ordered by the bytes that all of them share.
+3. Only blocks that still differ are ordered window by window, on their bytes,
+   and equal blocks only once.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from candlewick.llm.arrays import BYTE_CODES, STEP, flatten, mix, powers, slices
 from candlewick.llm.staging import staged
 
-BLOCK = 16
+BLOCK = 64
 FILTER_BITS = 23  # places of the filters of repeated pieces, fixed whatever the input
 
 
@@ -78,12 +79,24 @@ def place(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def first_pass(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Filters of the pieces met more than once: with equal runs everywhere, and with differing ones.
+def repeated(pieces: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Filters of the values of ``core`` met more than once: with equal ``whole`` everywhere, and with differing ones.
 
-    The driver gets places of a filter of fixed size; a piece let through by
-    mistake is found to be single in the next pass.
+    The driver gets places of a filter of fixed size; a value let through by
+    mistake is found to be single in a later pass.
     """
+    met = pieces.groupBy("core").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("n > 1")
+    places = met.select(F.shiftrightunsigned("core", 64 - FILTER_BITS).cast("int").alias("place"),
+                        (F.col("low") == F.col("high")).alias("same")).distinct().toPandas()
+    same, differing = np.zeros(1 << FILTER_BITS, bool), np.zeros(1 << FILTER_BITS, bool)
+    at, alike = places["place"].to_numpy(np.int64), places["same"].to_numpy(bool)
+    same[at[alike]] = True
+    differing[at[~alike]] = True
+    return same, differing
+
+
+def elected_runs(docs: DataFrame, length: int) -> DataFrame:
+    """Hash of the elected piece (``core``) and of all bytes (``whole``) of each run of windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,29 +105,23 @@ def first_pass(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
                 hashes = Hashes(data)
                 runs = elect(bounds, hashes, length)
                 yield pa.RecordBatch.from_arrays([pa.array(runs.hash.view(np.int64)), pa.array(hashes(runs.first, runs.last + length).view(np.int64))],
-                                                 names=["piece", "whole"])
+                                                 names=["core", "whole"])
 
-    pieces = docs.select("text").mapInArrow(run, "piece long, whole long").groupBy("piece").agg(
-        F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("n > 1")
-    places = pieces.select(F.shiftrightunsigned("piece", 64 - FILTER_BITS).cast("int").alias("place"),
-                           (F.col("low") == F.col("high")).alias("same")).distinct().toPandas()
-    same, differing = np.zeros(1 << FILTER_BITS, bool), np.zeros(1 << FILTER_BITS, bool)
-    at, alike = places["place"].to_numpy(np.int64), places["same"].to_numpy(bool)
-    same[at[alike]] = True
-    differing[at[~alike]] = True
-    return same, differing
+    return docs.select("text").mapInArrow(run, "core long, whole long")
 
 
-def second_pass(docs: DataFrame, length: int, same: np.ndarray, differing: np.ndarray) -> DataFrame:
+def blocks(docs: DataFrame, length: int, runs_met: tuple[np.ndarray, np.ndarray],
+           blocks_met: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
     """Rows to order next: whole runs of the first filter, blocks of windows of the second.
 
+    With the filters ``blocks_met`` only rows that they let through are given.
     ``core`` hashes the bytes that all windows of the row share, ``whole`` all its
-    bytes; ``left`` and ``right`` are those around the core, for the last pass.
+    bytes; ``left`` and ``right`` are those around a core met with differing ones.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((same, differing))
+    shared = docs.sparkSession.sparkContext.broadcast((runs_met, blocks_met))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        same, differing = shared.value
+        (same, differing), met = shared.value
         for batch in batches:
             for part in slices(batch, "text"):
                 data, bounds = flatten(part.column("text"))
@@ -131,14 +138,20 @@ def second_pass(docs: DataFrame, length: int, same: np.ndarray, differing: np.nd
                 first = np.maximum(runs.first[cut][owner], core - BLOCK + 1)
                 last = np.minimum(runs.last[cut][owner], core)
                 core_end = core + length - BLOCK + 1
-                raw = data.tobytes()
-                left = [raw[a:b] for a, b in zip(first.tolist(), core.tolist())] + [None] * int(whole.sum())
-                right = [raw[a:b + length] for a, b in zip(core_end.tolist(), last.tolist())] + [None] * int(whole.sum())
                 firsts, lasts = np.concatenate([first, runs.first[whole]]), np.concatenate([last, runs.last[whole]])
                 cores = np.concatenate([hashes(core, core_end), runs.hash[whole]])
-                row = np.searchsorted(bounds, firsts, side="right") - 1
                 # among equal blocks the same windows are present
                 wholes = hashes(firsts, lasts + length) + np.concatenate([core - first, np.zeros(int(whole.sum()), np.int64)]).astype(np.uint64) * STEP
+                left = right = np.full(len(cores), None)
+                if met:
+                    kept = np.flatnonzero(met[0][place(cores)] | met[1][place(cores)])
+                    around = (met[1][place(cores)] & (np.arange(len(cores)) < len(core)))[kept].tolist()
+                    raw, core, core_end = data.tobytes(), np.append(core, 0), np.append(core_end, 0)
+                    inner = np.minimum(kept, len(core) - 1)
+                    firsts, lasts, cores, wholes = firsts[kept], lasts[kept], cores[kept], wholes[kept]
+                    left = [raw[a:b] if w else None for w, a, b in zip(around, firsts.tolist(), core[inner].tolist())]
+                    right = [raw[a:b + length] if w else None for w, a, b in zip(around, core_end[inner].tolist(), lasts.tolist())]
+                row = np.searchsorted(bounds, firsts, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [part.column("text_key").take(pa.array(row)), pa.array(firsts - bounds[row]), pa.array(lasts - bounds[row]),
                      pa.array(cores.view(np.int64)), pa.array(wholes.view(np.int64)), pa.array(left, pa.binary()), pa.array(right, pa.binary())],
@@ -150,17 +163,21 @@ def second_pass(docs: DataFrame, length: int, same: np.ndarray, differing: np.nd
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """``text_key``, ``first`` and ``last`` of runs of windows that occur more than once in all texts."""
-    rows = staged(second_pass(docs, length, *first_pass(docs, length)))
+    runs_met = repeated(elected_runs(docs, length))
+    rows = staged(blocks(docs, length, runs_met, repeated(blocks(docs, length, runs_met).select("core", "whole"))))
     cores = rows.groupBy("core").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("n > 1")
-    met = staged(rows.join(cores.selectExpr("core", "low = high as same"), "core"))
-    at = F.col("at")
-    single = met.where("not same").withColumn("at", F.explode(F.sequence("first", "last"))).select(
-        "text_key", "at", F.xxhash64("core", F.expr("substring(left, int(at - first + 1))"),
-                                     F.expr(f"substring(right, 1, int(at - first - length(left) + {BLOCK - 1}))"),
-                                     at - F.col("first") - F.length("left")).alias("window"))
-    twice = single.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    return met.where("same").select("text_key", "first", "last").union(
-        single.join(twice, "window").select("text_key", at.alias("first"), at.alias("last"))).distinct()
+    alike = rows.join(cores.where("low = high").select("core"), "core", "left_semi").select("text_key", "first", "last")
+    differing = rows.join(cores.where("low <> high").select("core"), "core", "left_semi")
+    kinds = differing.groupBy("core", "whole").agg(F.count("*").alias("n"), F.max("left").alias("left"), F.max("right").alias("right"))
+    ahead = F.length("left")
+    single = staged(kinds.withColumn("at", F.explode(F.sequence(F.lit(0), ahead + F.length("right") - (BLOCK - 1)))).select(
+        "core", "whole", "n", "at", F.xxhash64("core", F.expr("substring(left, at + 1)"),
+                                               F.expr(f"substring(right, 1, at - length(left) + {BLOCK - 1})"), F.col("at") - ahead).alias("window")))
+    twice = single.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
+    # windows of one block overlap, so the first and last repeated ones bound what they cover
+    covered = single.join(twice, "window").groupBy("core", "whole").agg(F.min("at").alias("low"), F.max("at").alias("high"))
+    return alike.union(differing.join(covered, ["core", "whole"]).select(
+        "text_key", (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high")).alias("last"))).distinct()
 
 
 def remove_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -171,6 +188,8 @@ def remove_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
     one another.  A null text is empty.  ``text`` is left out of the result;
     rows and other columns stay.
     """
+    if length < 2 * BLOCK:
+        raise ValueError(f"strings of at least {2 * BLOCK} bytes can be looked for")
     docs = docs.drop("kept", "removed", "text_key", "windows")
     spans = repeated_windows(docs, length).groupBy(F.col("text_key").alias("span_key")).agg(
         F.collect_list(F.struct("first", "last")).alias("windows"))
