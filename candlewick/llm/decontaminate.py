@@ -57,9 +57,9 @@ def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def filter_of(shingles: DataFrame) -> np.ndarray:
     """Which of the filter's places hold a value of column ``shingle``; places, not values, reach the driver."""
-    places = shingles.select(F.shiftrightunsigned("shingle", 64 - FILTER_BITS).cast("int").alias("place")).distinct().toPandas()
+    places = shingles.select(F.shiftrightunsigned("shingle", 64 - FILTER_BITS).cast("int").alias("place")).distinct().toArrow()
     table = np.zeros(1 << FILTER_BITS, bool)
-    table[places["place"].to_numpy(np.int64)] = True
+    table[places["place"].to_numpy()] = True
     return table
 
 

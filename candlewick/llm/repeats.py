@@ -87,9 +87,9 @@ def repeated(pieces: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """
     met = pieces.groupBy("core").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("n > 1")
     places = met.select(F.shiftrightunsigned("core", 64 - FILTER_BITS).cast("int").alias("place"),
-                        (F.col("low") == F.col("high")).alias("same")).distinct().toPandas()
+                        (F.col("low") == F.col("high")).alias("same")).distinct().toArrow()
     same, differing = np.zeros(1 << FILTER_BITS, bool), np.zeros(1 << FILTER_BITS, bool)
-    at, alike = places["place"].to_numpy(np.int64), places["same"].to_numpy(bool)
+    at, alike = places["place"].to_numpy(), places["same"].to_numpy()
     same[at[alike]] = True
     differing[at[~alike]] = True
     return same, differing
