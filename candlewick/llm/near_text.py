@@ -67,11 +67,24 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
         run, "doc_id long, text_key long, n_shingles long, groups array<long>")
 
 
+def shared_groups(texts: DataFrame) -> DataFrame:
+    """``text_key`` and the ``number`` and ``value`` of its hash groups that another text has, too.
+
+    Texts that meet in table (i, j) share group i and group j, so all other
+    groups can go before the tables are formed.
+    """
+    single = texts.select("text_key", F.posexplode("groups").alias("number", "value"))
+    shared = single.groupBy("number", "value").agg(F.min("text_key").alias("least"), F.max("text_key").alias("most"))
+    met = single.join(shared.where("least <> most").select("number", "value"), ["number", "value"])
+    return met.groupBy("text_key").agg(F.collect_set(F.struct("number", "value")).alias("groups"))
+
+
 def table_keys(texts: DataFrame) -> DataFrame:
     """``key`` and ``text_key`` in each of the tables that the pairs of groups form."""
-    first, second = F.slice("groups", 1, GROUPS), F.slice("groups", GROUPS + 1, GROUPS)
-    pairs = F.flatten(F.transform(first, lambda x, i: F.transform(second, lambda y, j: F.xxhash64(i, j, x, y))))
-    return texts.select("text_key", "n_shingles", F.explode(pairs).alias("key"))
+    first = F.filter("groups", lambda x: x.number < GROUPS)
+    second = F.filter("groups", lambda x: x.number >= GROUPS)
+    pairs = F.flatten(F.transform(first, lambda x: F.transform(second, lambda y: F.xxhash64(x, y))))
+    return texts.select("text_key", F.explode(pairs).alias("key"))
 
 
 def linked(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -127,8 +140,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     rows = staged(sketches(docs, shingle_words))
     texts = rows.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
-    keys = table_keys(rows.join(texts.withColumnsRenamed({"doc_id": "first_id", "text_key": "first_key"}),
-                                F.expr("text_key = first_key and doc_id <=> first_id")))
+    keys = table_keys(staged(shared_groups(rows.join(texts.withColumnsRenamed({"doc_id": "first_id", "text_key": "first_key"}),
+                                                     F.expr("text_key = first_key and doc_id <=> first_id")))))
     hubs = keys.groupBy("key").agg(F.min("text_key").alias("hub"), F.max("text_key").alias("last")).where("hub <> last").drop("last")
     met = keys.join(hubs, "key").select("hub", "text_key").distinct()
     # all texts that share a table key are in the group of its hub
