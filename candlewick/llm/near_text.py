@@ -147,7 +147,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     # all texts that share a table key are in the group of its hub
     dealt = staged(tiles(met, "hub", "text_key", TILE).join(texts.withColumnRenamed("doc_id", "first_id"), "text_key"))
     whole = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    links = verified(whole.join(dealt, ["text_key"]).where("doc_id <=> first_id").select("tile", "side", "text_key", "text"),
+    # the texts to compare grow with the corpus, so they are merged by key at every size and never broadcast
+    links = verified(whole.join(dealt.hint("merge"), ["text_key"]).where("doc_id <=> first_id").select("tile", "side", "text_key", "text"),
                      shingle_words, percent)
     parts = staged(components(links))
     member = texts.join(parts, texts.text_key == parts.node, "left").select(
