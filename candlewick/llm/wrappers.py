@@ -30,28 +30,34 @@ TAG = re.compile(
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike "
                    "strong sub sup time tt u var wbr rt rp".split())
 EMPTY = frozenset("area base col embed hr img input link meta param source track".split())
-# elements, and words in a class, id or role, of what surrounds an article
+# elements, and whole names in a class, id or role, of what surrounds an article
 CHROME_TAGS = frozenset("head nav header footer aside form button select dialog menu object".split())
-CHROME_WORDS = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|notification|alert|popup|modal|overlay|newsletter|"
-    r"subscribe|subscription|signup|login|comments?|replies|respond|disqus|sidebar|widget|related|recommended|share|sharing|social|"
-    r"menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|toolbar|masthead|site-header|page-header|footer|copyright|complementary|"
-    r"contentinfo|search)(?![a-z])")
+CHROME = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|notification|alert|popup|modal|overlay|newsletter|"
+          r"subscribe|subscription|signup|login|comments?|replies|respond|disqus|sidebar|widget|related|recommended|share|sharing|social|"
+          r"menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|toolbar|masthead|site-header|page-header|footer|copyright|complementary|contentinfo|search)")
+BESIDE = r"(?:main|site|page|global|top|bottom|left|right|primary|secondary|area|bar|box|buttons?|form|icons?|items?|links?|list|posts?|section|\d+)"
+CHROME_NAME = re.compile(rf"(?:{BESIDE}[-_]+)*{CHROME}(?:[-_]+(?:{CHROME}|{BESIDE}))*")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 ARTICLE = re.compile(r"(?:^|/)(?:article|main)(?=[./]|$)")
 LONGEST_GROUP = 8
 
 
 def text_slots(html: str) -> list[tuple[str, str]]:
-    """Path and text of every block with text, in page order; ``!`` marks a path inside page furniture."""
-    found: list[tuple[str, str]] = []
-    stack: list[tuple[str, str]] = []  # open blocks: tag and path
+    """Path and text of every block with text, in page order; ``!`` marks a path inside page furniture.
+
+    What holds the ``main`` element is no furniture, nor is what holds an
+    ``article`` when the page has none elsewhere.
+    """
+    found: list[tuple[int, str]] = []
+    blocks: list[tuple[int, str, bool]] = [(0, "", False)]  # parent, name and whether it is furniture
+    stack: list[tuple[str, int]] = []  # open blocks: tag and number
+    articles: list[tuple[str, list[int]]] = []  # tag and the numbers of the blocks around it
     words: list[str] = []
     at = 0
 
     def flush() -> None:
         if text := " ".join("".join(words).split()):
-            found.append((stack[-1][1] if stack else "", text))
+            found.append((stack[-1][1] if stack else 0, text))
         words.clear()
 
     def leave(tags: tuple[str, ...], within: tuple[str, ...] = ()) -> None:
@@ -81,13 +87,23 @@ def text_slots(html: str) -> list[tuple[str, str]]:
                 leave({"dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}.get(tag, (tag,)),
                       ("ul", "ol", "dl", "table", "select"))
             names = " ".join(x.strip("\"'") for x in NAMES.findall(m[4])).lower()
-            chrome = tag in CHROME_TAGS or (tag not in ("body", "html") and CHROME_WORDS.search(names))
+            chrome = tag in CHROME_TAGS or (tag not in ("body", "html") and any(map(CHROME_NAME.fullmatch, names.split())))
+            if tag in ("article", "main"):
+                articles.append((tag, [number for _, number in stack]))
             kind = ".".join([tag, *sorted(set(re.findall(r"[a-z][a-z-]*", names)))])
-            stack.append((tag, f"{stack[-1][1] if stack else ''}/{kind}{'!' if chrome else ''}"))
+            blocks.append((stack[-1][1] if stack else 0, kind, chrome))
+            stack.append((tag, len(blocks) - 1))
     if at < len(html):
         words.append(unescape(html[at:]))
     flush()
-    return found
+    around = [within for tag, within in articles if tag == "main"]
+    if not around and all(any(blocks[k][2] for k in within) for _, within in articles):
+        around = [within for _, within in articles]
+    layout = {k for within in around for k in within}
+    paths = [""]
+    for k, (parent, kind, chrome) in enumerate(blocks[1:], 1):
+        paths.append(f"{paths[parent]}/{kind}{'!' if chrome and k not in layout else ''}")
+    return [(paths[k], text) for k, text in found]
 
 
 # A wrapper is a list of slots [path, optional, repeated, characters of text seen].

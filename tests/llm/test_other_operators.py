@@ -41,6 +41,16 @@ def test_article_text_without_its_surroundings(spark):
     assert found[4] == found[5] == "" and found[6] == "loose text"
 
 
+def test_layout_names_do_not_hide_the_article():
+    def kept(html):
+        return [text for path, text in wrappers.text_slots(html) if "!" not in path]
+    assert kept("<div class='content-sidebar-wrap'><main><p>story</main></div>") == ["story"]
+    assert kept("<div class='with-sidebar'><article><p>story</article></div><div class='cookie-notice'>x</div>") == ["story"]
+    assert kept("<form id=search><div class='sidebar'>x</div><main><p>story</main></form>") == ["story"]
+    assert kept("<article><p>story</article><div id=comments><article>First!</article></div>") == ["story"]
+    assert kept("<div class='research social-science'><p>story</div><div class='site-footer'>x</div>") == ["story"]
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     # made-up chat turns
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bo", "Hello <|end|>"), (1, 2, "bo", "Hello <|end|>"), (1, 3, "cy", None), (2, 0, None, "alone")]
