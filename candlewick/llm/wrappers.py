@@ -13,8 +13,10 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import reduce
 from html import unescape
 from json import dumps, loads
+from os.path import commonprefix
 
 import pandas as pd
 import pyarrow as pa
@@ -30,6 +32,8 @@ TAG = re.compile(
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike "
                    "strong sub sup time tt u var wbr rt rp".split())
 EMPTY = frozenset("area base col embed hr img input link meta param source track".split())
+# elements that are a piece of an article, never all of it
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li dl dt dd table thead tbody tr td th figure figcaption".split())
 # elements, and whole names in a class, id or role, of what surrounds an article
 CHROME_TAGS = frozenset("head nav header footer aside form button select dialog menu object".split())
 CHROME = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|notification|alert|popup|modal|overlay|newsletter|"
@@ -106,7 +110,7 @@ def text_slots(html: str) -> list[tuple[str, str]]:
     return [(paths[k], text) for k, text in found]
 
 
-# A wrapper is a list of slots [path, optional, repeated, characters of text seen].
+# A wrapper is a list of slots [path, optional, repeated, number of pages that have it].
 def fold(slots: list[list]) -> list[list]:
     """Turn groups of slots that follow one another again into one repeated group."""
     out: list[list] = []
@@ -115,7 +119,7 @@ def fold(slots: list[list]) -> list[list]:
         for k in range(1, min(LONGEST_GROUP, len(out) // 2) + 1):
             if all(out[-i][0] == out[-i - k][0] for i in range(1, k + 1)):
                 for old, new in zip(out[-2 * k:-k], out[-k:]):
-                    old[1:] = [old[1] or new[1], True, old[3] + new[3]]
+                    old[1:] = [old[1] and new[1], True, max(old[3], new[3])]
                 del out[-k:]
                 break
     return out
@@ -133,31 +137,29 @@ def align(one: list[list], other: list[list]) -> list[list]:
     return fold(out)
 
 
-def article_paths(wrapper: list[list]) -> list[str]:
+def article_paths(wrapper: list[list], pages: int) -> list[str]:
     """Paths of the slots that hold the article.
 
     They are the slots outside page furniture under ``article`` or ``main``
-    elements, or else those under the innermost element with four fifths of the text.
+    elements, or else those under the innermost element that holds every slot
+    which a fifth of the ``pages`` have.
     """
-    sizes: dict[str, int] = {}
-    for path, _, _, size in wrapper:
+    seen: dict[str, int] = {}
+    for path, _, _, count in wrapper:
         if "!" not in path:
-            sizes[path] = sizes.get(path, 0) + size
-    if marked := [path for path in sizes if ARTICLE.search(path)]:
+            seen[path] = seen.get(path, 0) + count
+    if marked := [path for path in seen if ARTICLE.search(path)]:
         return marked
-    under: dict[str, int] = {}
-    for path, size in sizes.items():
-        parts = path.split("/")
-        for k in range(1, len(parts)):
-            inner = "/".join(parts[:k + 1])
-            under[inner] = under.get(inner, 0) + size
-    inner = [p for p, size in under.items() if size >= 0.8 * sum(sizes.values()) and p.rpartition("/")[2].split(".")[0] not in ("p", "h1")]
-    root = max(inner, key=len, default="")
-    return [path for path in sizes if path == root or path.startswith(f"{root}/")]
+    usual = [path.split("/") for path, count in seen.items() if 5 * count >= pages] or [path.split("/") for path in seen]
+    around = commonprefix(usual)
+    while around and around[-1].split(".")[0] in TEXT_TAGS:
+        around.pop()
+    root = "/".join(around)
+    return [path for path in seen if path == root or path.startswith(f"{root}/") or not root]
 
 
 def page_wrapper(found: list[tuple[str, str]]) -> list[list]:
-    return fold([[path, False, False, len(text)] for path, text in found])
+    return fold([[path, False, False, 1] for path, _ in found])
 
 
 def infer(pages: DataFrame) -> DataFrame:
@@ -168,7 +170,7 @@ def infer(pages: DataFrame) -> DataFrame:
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wrappers: dict[str, list[list]] = {}
+        wrappers: dict[str, tuple[int, list[list]]] = {}
 
         def drained() -> pa.RecordBatch:
             rows = pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.string()), pa.array([dumps(w) for w in wrappers.values()], pa.string())],
@@ -179,16 +181,15 @@ def infer(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
                 page = page_wrapper(text_slots(html or ""))
-                wrappers[host] = align(wrappers[host], page) if host in wrappers else page
+                count, known = wrappers.get(host, (0, page))
+                wrappers[host] = count + 1, align(known, page) if count else page
             if len(wrappers) > 10_000:
                 yield drained()
         yield drained()
 
     def whole(rows: pd.DataFrame) -> pd.DataFrame:
-        wrapper: list[list] | None = None
-        for text in sorted(rows["wrapper"]):
-            wrapper = loads(text) if wrapper is None else align(wrapper, loads(text))
-        return pd.DataFrame({"host": rows["host"][:1], "paths": [article_paths(wrapper)]})
+        counts, parts = zip(*map(loads, sorted(rows["wrapper"])))
+        return pd.DataFrame({"host": rows["host"][:1], "paths": [article_paths(reduce(align, parts), sum(counts))]})
 
     return pages.select("host", "html").mapInArrow(partial, "host string, wrapper string").groupBy("host").applyInPandas(
         whole, "host string, paths array<string>")
@@ -213,7 +214,7 @@ def main_text(pages: DataFrame) -> DataFrame:
                     found = text_slots(html or "")
                     wanted = set(paths or ())
                     if found and not any(path in wanted for path, _ in found):
-                        wanted = set(article_paths(page_wrapper(found)))
+                        wanted = set(article_paths(page_wrapper(found), 1))
                     texts.append("\n\n".join(text for path, text in found if path in wanted))
                 yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())],
                                                  names=["page_id", "url", "text"])

@@ -51,6 +51,16 @@ def test_layout_names_do_not_hide_the_article():
     assert kept("<div class='research social-science'><p>story</div><div class='site-footer'>x</div>") == ["story"]
 
 
+def test_pages_without_an_article_element_keep_all_their_text(spark):
+    long = "<li>" + "item " * 300
+    pages = [f"<body><nav>Home</nav><div class=text><p>before {i}</p><ul>{long}</ul><p>after {i}</p></div></body>" for i in range(3)]
+    code = ["<body><div class=text><p>one</p><pre>" + "x " * 9000 + "</pre></div>", *["<body><div class=text><p>two</p><pre>y</pre><p>three</p></div>"] * 2]
+    rows = [(i, f"http://{'ab'[i // 3]}.example/{i}", html) for i, html in enumerate([*pages, *code])]
+    found = {r.page_id: r.text.split("\n\n") for r in wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i][0] == f"before {i}" and found[i][-1] == f"after {i}" and len(found[i]) == 3 for i in range(3))
+    assert found[3][0] == "one" and found[4] == found[5] == ["two", "y", "three"]
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     # made-up chat turns
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bo", "Hello <|end|>"), (1, 2, "bo", "Hello <|end|>"), (1, 3, "cy", None), (2, 0, None, "alone")]
