@@ -75,9 +75,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and the columns ``n_bytes`` and ``n_removed``.
 
     The document with the smallest ``doc_id`` keeps a passage, at its first
-    place.  Only runs of repeated chunks of at least ``min_bytes`` go, so short
-    common phrases stay.  All rows and other columns stay; a null text stays
-    null, and a text that repeats as a whole becomes empty.  Rows that share an
+    place.  Within a text only runs of repeated chunks of at least ``min_bytes``
+    go, so short common phrases stay.  All rows and other columns stay; a null text
+    stays null, and a text that repeats as a whole becomes empty, however short.  Rows that share an
     id, and likewise all rows without one, count as parts of one document:
     what repeats between them stays.
     """
@@ -109,11 +109,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
 
 
 def kept_ranges(starts: np.ndarray, digests: np.ndarray, size: int, known: np.ndarray, min_bytes: int) -> list[tuple[int, int]]:
-    """Byte ranges of a text that stay: all but long runs of chunks in ``known`` or met earlier in the text."""
+    """Byte ranges of a text that stay: all but long runs of chunks in ``known`` or met earlier in the text.
+
+    Nothing stays when one run covers the whole text.
+    """
     repeat = np.ones(len(digests), bool)
     repeat[np.unique(digests, return_index=True)[1]] = False
     if len(known):
         repeat |= np.isin(digests, known)
+    if repeat.all():
+        return []
     edge = np.flatnonzero(np.diff(np.concatenate([[0], repeat, [0]])))
     ends = np.append(starts, size)
     keep, at = [], 0

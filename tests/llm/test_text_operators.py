@@ -102,6 +102,13 @@ def test_chunk_dedup_keeps_the_first_copy_of_a_passage(docs):
     assert chunks.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_chunk_dedup_empties_short_copies(spark):
+    short = "A short note."
+    rows = [(1, short), (2, short), (3, f"{short} And quite another one follows it here."), (4, "Unlike the others")]
+    found = {r.doc_id: (r.text, r.n_removed) for r in chunks.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: (short, 0), 2: ("", len(short)), 3: (rows[2][1], 0), 4: (rows[3][1], 0)}
+
+
 def test_benchmark_windows_equal_a_search_of_every_place(spark, docs):
     texts = {i: t for i, t, _ in docs.collect() if t}
     items = [(1, " ".join(texts[3].split()[:14])), (2, texts[101][-60:]), (3, "one"), (4, None), (5, ""), (6, "never seen here"), (None, texts[5][:80])]
