@@ -9,16 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PART_TURNS = 64
 
-
-def perspectives(messages: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """``conv_id``, ``speaker``, ``part``, the rendered ``text`` and the ``mask`` of what to learn.
+def perspectives(messages: DataFrame) -> DataFrame:
+    """``conv_id``, ``speaker``, the rendered ``text`` and the ``mask`` of what to learn.
 
     ``mask`` lists start and end (in characters) of the speaker's own words and
     the end mark after them.  System messages set the scene: they are shown to all
-    and are nobody's point of view.  A long dialogue comes in parts of
-    ``part_turns`` turn numbers, so no row or task holds an unbounded one.
+    and are nobody's point of view.  Each view is one row with the whole
+    dialogue, however long, so that every answer stands after all it refers to.
 
     Messages go by turn, then role and text where turns tie; repeated rows count
     once.  A null text is an empty message, a null role the speaker ``unknown``,
@@ -33,8 +31,8 @@ def perspectives(messages: DataFrame, part_turns: int = PART_TURNS) -> DataFrame
     name = F.regexp_replace("role", r"[\s<>|]+", "_")
     head = F.when(own, "<|assistant|>").when(F.col("role") == "system", "<|system|>").otherwise(F.concat(F.lit("<|user name="), name, F.lit("|>")))
     turn = F.struct("turn", "role", "text", own.alias("own"), head.alias("head"), F.concat("text", F.lit("<|end|>")).alias("body"))
-    parts = rows.join(speakers, F.col("conv_id").eqNullSafe(F.col("of"))).groupBy(
-        "conv_id", "speaker", F.floor(F.col("turn") / part_turns).cast("long").alias("part")).agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+    views = rows.join(speakers, F.col("conv_id").eqNullSafe(F.col("of"))).groupBy("conv_id", "speaker").agg(
+        F.array_sort(F.collect_list(turn)).alias("turns"))
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int>>").alias("mask"))
 
     def step(done, t):
@@ -43,7 +41,7 @@ def perspectives(messages: DataFrame, part_turns: int = PART_TURNS) -> DataFrame
         mine = F.array(F.struct(start.alias("start"), end.alias("end")))
         return F.struct((end + 1).alias("at"), F.when(t["own"], F.concat(done["mask"], mine)).otherwise(done["mask"]).alias("mask"))
 
-    return parts.select(
-        "conv_id", "speaker", "part", F.size("turns").alias("n_turns"),
+    return views.select(
+        "conv_id", "speaker", F.size("turns").alias("n_turns"),
         F.concat(F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"])), "\n"), F.lit("\n")).alias("text"),
         F.aggregate("turns", begin, step, lambda done: done["mask"]).alias("mask"))

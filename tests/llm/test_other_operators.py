@@ -69,3 +69,13 @@ def test_each_speaker_is_the_assistant_once(spark):
     bo = found[1, "bo"]
     assert bo.text == "<|system|>Be kind.<|end|>\n<|user name=ann|>Hi<|end|>\n<|assistant|>Hello < |end|><|end|>\n<|user name=cy|><|end|>\n"
     assert [bo.text[m.start:m.end] for m in bo.mask] == ["Hello < |end|><|end|>"]
+
+
+def test_a_view_holds_the_whole_dialogue(spark):
+    # made-up chat turns
+    rows = [(1, None, "system", "Be brief."), *((1, k, "ab"[k % 2], f"line {k}") for k in range(150))]
+    found = dialogue.perspectives(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert sorted(r.speaker for r in found) == ["a", "b"]
+    for r in found:
+        assert r.text.startswith("<|system|>Be brief.<|end|>\n") and r.text.count("<|end|>") == r.n_turns == 151
+        assert [r.text[m.start:m.end] for m in r.mask] == [f"line {k}<|end|>" for k in range("ab".index(r.speaker), 150, 2)]
