@@ -128,16 +128,8 @@ def verified(tiled: DataFrame, size: int, percent: int) -> DataFrame:
     return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and a hash of the text for every row of ``docs``.
-
-    Documents are linked when their sets of ``shingle_words``-word shingles
-    (ASCII capitals folded) have at least ``percent`` Jaccard similarity.  The
-    component is the smallest ``doc_id`` reachable by links, and only that
-    document is kept.  A null text or one without words is linked with nothing.
-    Equal texts stand for one another, however many there are.  A row without
-    an id takes part by its text; rows that repeat an id share its component.
-    """
+def grouped(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The sketches of all rows; and ``text_key``, smallest ``doc_id`` and ``component`` of each distinct text with words."""
     rows = staged(sketches(docs, shingle_words))
     texts = rows.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
     keys = table_keys(staged(shared_groups(rows.join(texts.withColumnsRenamed({"doc_id": "first_id", "text_key": "first_key"}),
@@ -153,6 +145,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     parts = staged(components(links))
     member = texts.join(parts, texts.text_key == parts.node, "left").select(
         "text_key", "doc_id", F.coalesce("component", "text_key").alias("component"))
+    return rows, member
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and a hash of the text for every row of ``docs``.
+
+    Documents are linked when their sets of ``shingle_words``-word shingles
+    (ASCII capitals folded) have at least ``percent`` Jaccard similarity.  The
+    component is the smallest ``doc_id`` reachable by links, and only that
+    document is kept.  A null text or one without words is linked with nothing.
+    Equal texts stand for one another, however many there are.  A row without
+    an id takes part by its text; rows that repeat an id share its component.
+    """
+    rows, member = grouped(docs, shingle_words, percent)
     smallest = member.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = member.join(smallest, "component").select("text_key", "component_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
@@ -162,7 +168,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the documents that ``near_duplicates`` doesn't keep: one of each component stays."""
-    key = F.xxhash64("text")
-    gone = near_duplicates(docs, shingle_words, percent).where("not kept").selectExpr("doc_id as gone_id", "text_key as gone_key")
-    return docs.join(gone.distinct(), (key == F.col("gone_key")) & F.col("doc_id").eqNullSafe(F.col("gone_id")), "left_anti")
+    """One row of ``docs`` from each component of ``near_duplicates``, and all rows without words.
+
+    The row with the smallest ``doc_id`` stays, of those the one with the
+    smallest hash of its text, and any one of rows that agree in both.  Rows
+    without an id come last.
+    """
+    _, member = grouped(docs, shingle_words, percent)
+    first = member.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"))
+    keys = first.select(F.col("first.text_key").alias("text_key"), F.xxhash64("first.doc_id", "first.text_key").alias("row_key"))
+    worded = F.coalesce(F.col("text").rlike(r"[^\x09-\x0D\x20]"), F.lit(False))
+    keyed = docs.where(worded).withColumn("text_key", F.xxhash64("text")).withColumn("row_key", F.xxhash64(F.col("doc_id").cast("long"), "text_key"))
+    kept = keyed.join(keys, ["text_key", "row_key"]).dropDuplicates(["text_key", "row_key"])
+    return kept.select(docs.columns).union(docs.where(~worded))

@@ -76,6 +76,14 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert near_text.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(60)) for x in "abc")
+    rows = [(1, a), (1, a), (2, f"{a} more"), (None, b), (None, b), (None, f"{b} more"), (None, c), (3, c), (4, None), (5, " ")]
+    kept = near_text.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text or "")[:1] for r in kept) == ["", " ", "a", "b", "c"]
+    assert {r.doc_id for r in kept} == {1, None, 3, 4, 5}
+
+
 def test_repeated_strings_equal_a_count_of_all_windows(docs):
     rows = [(i, (t or "").encode()) for i, t, _ in docs.collect()]
     count = Counter(b[k:k + 400] for _, b in rows for k in range(len(b) - 399))
