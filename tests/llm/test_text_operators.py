@@ -149,6 +149,20 @@ def test_license_notices_are_found_whole_and_told_apart(spark):
     assert {(r.doc_id, r.license, r.percent) for r in found.collect()} == {(1, "Apache-2.0", 100), (2, "GPL-3.0", 100), (6, "MIT", 100)}
 
 
+def test_standard_headers_name_their_own_license(spark):
+    def header(name, version):
+        return (f"This program is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {name}\n * as published by "
+                f"the Free Software Foundation; either version {version}\n * of the License, or (at your option) any later version.")
+    texts = {"GPL-2.0-or-later": header("General Public License", 2), "GPL-3.0-or-later": header("General Public License", 3),
+             "LGPL-2.1-or-later": header("Lesser General Public License", 2.1), "AGPL-3.0-or-later": header("Affero General Public License", 3),
+             **{name: text for name, text in licenses.NOTICES if name in ("BSD-2-Clause", "ISC", "EPL-2.0", "Unlicense")},
+             "BSD-3-Clause": licenses.BSD_TERMS + licenses.BSD_NAMES + licenses.BSD_DISCLAIMER}
+    filler = "some other words stand around it " * 20
+    rows = [(k, f"{filler} {text} {filler}") for k, text in enumerate(texts.values())]
+    found = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), licenses.notices(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts))
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = language.identify(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out and lang is not null").collect()
