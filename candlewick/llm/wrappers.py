@@ -1,11 +1,12 @@
 """Main text of web pages by wrappers inferred for each host.
 
 A page is read as a stream of text slots, each named by the path of block elements
-around it.  The streams of one host's pages are aligned one after another into
+around it.  Text that nearly all pages of a host repeat in the same block is part of
+the template, and its slots are named by the text as well.  The streams of one host's pages are aligned one after another into
 a union-free regular expression: a slot that only some pages have becomes
 optional, and slots that follow one another in the same order again become a
-repeated group.  The expression, with the text seen in each slot, tells which
-slots hold the article; every page is then read through its host's wrapper.
+repeated group.  The expression tells which slots hold the article and where the template's own
+text stands; every page is then read through its host's wrapper.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import reduce
+from hashlib import blake2b
 from html import unescape
 from json import dumps, loads
 from os.path import commonprefix
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.arrays import slices
+from candlewick.llm.staging import staged
 
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b.*?(?:</\1\s*>|\Z)"""
@@ -110,7 +113,16 @@ def text_slots(html: str) -> list[tuple[str, str]]:
     return [(paths[k], text) for k, text in found]
 
 
-# A wrapper is a list of slots [path, optional, repeated, number of pages that have it].
+def text_key(path: str, text: str) -> int:
+    return int.from_bytes(blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def page_slots(paths: list[str], keys: list[int], common: set[int]) -> list[list]:
+    """The slots of one page, each with its place in the page; ``=`` and the text's key follow the path of template text."""
+    return fold([[f"{path}={key}" if key in common else path, False, False, 1, [k]] for k, (path, key) in enumerate(zip(paths, keys))])
+
+
+# A wrapper is a list of slots [path, optional, repeated, number of pages that have it]; those of one page also list their places.
 def fold(slots: list[list]) -> list[list]:
     """Turn groups of slots that follow one another again into one repeated group."""
     out: list[list] = []
@@ -119,7 +131,7 @@ def fold(slots: list[list]) -> list[list]:
         for k in range(1, min(LONGEST_GROUP, len(out) // 2) + 1):
             if all(out[-i][0] == out[-i - k][0] for i in range(1, k + 1)):
                 for old, new in zip(out[-2 * k:-k], out[-k:]):
-                    old[1:] = [old[1] and new[1], True, max(old[3], new[3])]
+                    old[1:] = [old[1] and new[1], True, max(old[3], new[3]), *(x + y for x, y in zip(old[4:], new[4:]))]
                 del out[-k:]
                 break
     return out
@@ -142,33 +154,64 @@ def article_paths(wrapper: list[list], pages: int) -> list[str]:
 
     They are the slots outside page furniture under ``article`` or ``main``
     elements, or else those under the innermost element that holds every slot
-    which a fifth of the ``pages`` have.
+    of changing text which a fifth of the ``pages`` have.
     """
     seen: dict[str, int] = {}
     for path, _, _, count in wrapper:
-        if "!" not in path:
+        if "=" not in path:
             seen[path] = seen.get(path, 0) + count
-    if marked := [path for path in seen if ARTICLE.search(path)]:
+    paths = list(dict.fromkeys(slot[0].partition("=")[0] for slot in wrapper))
+    if marked := [path for path in paths if ARTICLE.search(path)]:
         return marked
-    usual = [path.split("/") for path, count in seen.items() if 5 * count >= pages] or [path.split("/") for path in seen]
+    usual = [path.split("/") for path, count in seen.items() if 5 * count >= pages] or [path.split("/") for path in paths]
     around = commonprefix(usual)
     while around and around[-1].split(".")[0] in TEXT_TAGS:
         around.pop()
     root = "/".join(around)
-    return [path for path in seen if path == root or path.startswith(f"{root}/") or not root]
+    return [path for path in paths if path == root or path.startswith(f"{root}/") or not root]
 
 
-def page_wrapper(found: list[tuple[str, str]]) -> list[list]:
-    return fold([[path, False, False, 1] for path, _ in found])
+def article_text(found: list[tuple[str, str]], rule: str | None) -> str:
+    """The article of a page with the slots ``found``, read through its host's wrapper.
+
+    Two pages that share most of their article are copies of one another, so
+    what they share is no template; nor is it when a page has nothing else.
+    """
+    count, wrapper, paths = loads(rule) if rule else (0, [], [])
+    if not any(path in paths for path, _ in found):
+        paths = article_paths([[path, False, False, 1] for path, _ in found], 1)
+    fixed = {int(name.partition("=")[2]) for name in wrapper if "=" in name}
+    keys = [text_key(*slot) for slot in found] if fixed else []
+    article = [k for k, (path, _) in enumerate(found) if path in paths]
+    own = article
+    if not fixed.isdisjoint(keys):
+        page = page_slots([path for path, _ in found], keys, fixed)
+        blocks = SequenceMatcher(None, wrapper, [slot[0] for slot in page], autojunk=False).get_matching_blocks()
+        template = {k for block in blocks for slot in page[block.b:block.b + block.size] if "=" in slot[0] for k in slot[4]}
+        own = [k for k in article if k not in template]
+        if not own or (count == 2 and 2 * sum(len(found[k][1]) for k in own) < sum(len(found[k][1]) for k in article)):
+            own = article
+    return "\n\n".join(found[k][1] for k in own)
+
+
+def outside_furniture(html: str | None) -> list[tuple[str, str]]:
+    return [slot for slot in text_slots(html or "") if "!" not in slot[0]]
 
 
 def infer(pages: DataFrame) -> DataFrame:
-    """``host`` and the article's ``paths`` in its wrapper, from all pages of the host.
+    """``host`` and its ``rule``: the number of pages, the wrapper's slots and the paths of the article.
 
     Tasks align the pages they read before the shuffle, so that even the
     largest host brings one small wrapper per task.
     """
 
+    def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(host, found) for host, html in zip(batch.column("host").to_pylist(), batch.column("html")) if (found := outside_furniture(html.as_py()))]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([host for host, _ in rows], pa.string()), pa.array([[path for path, _ in found] for _, found in rows], pa.list_(pa.string())),
+                pa.array([[text_key(*slot) for slot in found] for _, found in rows], pa.list_(pa.int64()))], names=["host", "paths", "keys"])
+
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers: dict[str, tuple[int, list[list]]] = {}
 
@@ -179,8 +222,8 @@ def infer(pages: DataFrame) -> DataFrame:
             return rows
 
         for batch in batches:
-            for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                page = page_wrapper(text_slots(html or ""))
+            for host, paths, keys, common in zip(*(batch.column(name).to_pylist() for name in ("host", "paths", "keys", "common"))):
+                page = [slot[:4] for slot in page_slots(paths, keys, set(common or ()))]
                 count, known = wrappers.get(host, (0, page))
                 wrappers[host] = count + 1, align(known, page) if count else page
             if len(wrappers) > 10_000:
@@ -189,10 +232,16 @@ def infer(pages: DataFrame) -> DataFrame:
 
     def whole(rows: pd.DataFrame) -> pd.DataFrame:
         counts, parts = zip(*map(loads, sorted(rows["wrapper"])))
-        return pd.DataFrame({"host": rows["host"][:1], "paths": [article_paths(reduce(align, parts), sum(counts))]})
+        wrapper = reduce(align, parts)
+        rule = [sum(counts), [slot[0] for slot in wrapper], article_paths(wrapper, sum(counts))]
+        return pd.DataFrame({"host": rows["host"][:1], "rule": [dumps(rule)]})
 
-    return pages.select("host", "html").mapInArrow(partial, "host string, wrapper string").groupBy("host").applyInPandas(
-        whole, "host string, paths array<string>")
+    outline = staged(pages.select("host", "html").mapInArrow(outlines, "host string, paths array<string>, keys array<long>"))
+    counts = outline.groupBy("host").agg(F.count("*").alias("pages"))
+    seen = outline.select("host", F.explode(F.array_distinct("keys")).alias("key")).groupBy("host", "key").agg(F.count("*").alias("n")).where("n > 1")
+    common = seen.join(counts, "host").where("5 * n >= 4 * pages").groupBy("host").agg(F.collect_list("key").alias("common"))
+    return outline.join(common, "host", "left").select("host", "paths", "keys", "common").mapInArrow(
+        partial, "host string, wrapper string").groupBy("host").applyInPandas(whole, "host string, rule string")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -202,6 +251,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     space within a block becomes one space.  A page that is null or has no
     article text gives an empty text.  Pages without a url share one wrapper.
     A page with none of its host's article slots is read by a wrapper of its own.
+    Text that four fifths of a host's pages repeat in the same block is left out.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
@@ -209,16 +259,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "html"):
-                texts = []
-                for html, paths in zip(part.column("html").to_pylist(), part.column("paths").to_pylist()):
-                    found = text_slots(html or "")
-                    wanted = set(paths or ())
-                    if found and not any(path in wanted for path, _ in found):
-                        wanted = set(article_paths(page_wrapper(found), 1))
-                    texts.append("\n\n".join(text for path, text in found if path in wanted))
+                texts = [article_text(outside_furniture(html), rule) for html, rule in zip(part.column("html").to_pylist(), part.column("rule").to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())],
                                                  names=["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.join(infer(pages), "host", "left").select("page_id", "url", "html", "paths").mapInArrow(
+    return pages.join(infer(pages), "host", "left").select("page_id", "url", "html", "rule").mapInArrow(
         run, f"page_id {kind}, url string, text string")

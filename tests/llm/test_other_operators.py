@@ -53,7 +53,7 @@ def test_layout_names_do_not_hide_the_article():
 
 def test_pages_without_an_article_element_keep_all_their_text(spark):
     long = "<li>" + "item " * 300
-    pages = [f"<body><nav>Home</nav><div class=text><p>before {i}</p><ul>{long}</ul><p>after {i}</p></div></body>" for i in range(3)]
+    pages = [f"<body><nav>Home</nav><div class=text><p>before {i}</p><ul>{long} {i}</ul><p>after {i}</p></div></body>" for i in range(3)]
     code = ["<body><div class=text><p>one</p><pre>" + "x " * 9000 + "</pre></div>", *["<body><div class=text><p>two</p><pre>y</pre><p>three</p></div>"] * 2]
     rows = [(i, f"http://{'ab'[i // 3]}.example/{i}", html) for i, html in enumerate([*pages, *code])]
     found = {r.page_id: r.text.split("\n\n") for r in wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
@@ -61,6 +61,20 @@ def test_pages_without_an_article_element_keep_all_their_text(spark):
     assert found[3][0] == "one" and found[4] == found[5] == ["two", "y", "three"]
 
 
+def test_text_that_all_pages_of_a_host_repeat_is_left_out(spark):
+    def page(k):
+        lines = "".join(f"<p>line {k} {n}</p>" for n in range(k))
+        return f"<body><div class=top>Daily paper</div><article><h1>Title {k}</h1>{lines}<p>Read more in our paper.</p><p>end {k}</p></article>"
+    rows = [(k, f"http://a.example/{k}", page(k)) for k in range(1, 6)]
+    rows += [(k, f"http://b.example/{k}", page(9)) for k in (6, 7)]
+    rows += [(k, f"http://c.example/{k}", page(9).replace("end 9", f"end {k}")) for k in (8, 9)]
+    found = {r.page_id: r.text.split("\n\n") for r in wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for k in range(1, 6):
+        assert found[k] == [f"Title {k}", *(f"line {k} {n}" for n in range(k)), f"end {k}"]
+    assert found[6] == found[7] and len(found[6]) == 12
+    assert found[8][:-1] == found[9][:-1] == found[6][:-1] and found[8][-1] == "end 8"
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     # made-up chat turns
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bo", "Hello <|end|>"), (1, 2, "bo", "Hello <|end|>"), (1, 3, "cy", None), (2, 0, None, "alone")]
