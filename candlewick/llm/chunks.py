@@ -29,7 +29,7 @@ def cut_points(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     The hash ``h = 2 * h + gear[byte]`` of 16 bits forgets a byte after sixteen
     steps; sums over 1, 2, 4, 8 and 16 bytes give it for all places at once.
     A place near its text's start would see the text before it, so bytes are
-    hashed from the text's own start there.
+    hashed from the text's own start there.  A cut inside a character moves to the next one.
     """
     n = len(data)
     h = GEAR[data]
@@ -42,7 +42,11 @@ def cut_points(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     cut = np.zeros(n, bool)
     cut[1:] = h[:-1] < 1 << (16 - CUT_BITS)
     cut[bounds[:-1][bounds[:-1] < n]] = True
-    return np.flatnonzero(cut)
+    inside = np.append(data & 0xC0 == 0x80, False)  # second to fourth bytes of UTF-8 characters
+    starts = np.flatnonzero(cut)
+    for _ in range(3):
+        starts = starts + inside[starts]
+    return np.unique(starts[starts < n])
 
 
 def chunk_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,7 +103,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
                     keep = kept_ranges(starts[own] - starts[first[row]] if raw else starts[:0], digests[own], len(raw),
                                        known.values.to_numpy().view(np.uint64) if known.is_valid else digests[:0], min_bytes)
                     left = b"".join(raw[a:b] for a, b in keep)
-                    texts.append(left.decode("utf-8", "ignore") if text.is_valid else None)
+                    texts.append(left.decode() if text.is_valid else None)
                     sizes.append(len(raw))
                     removed.append(len(raw) - len(left))
                 columns = [pa.array(texts, pa.string()) if c == "text" else part.column(c) for c in schema.names[:-2]]

@@ -198,6 +198,18 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def drop_unknown(docs: DataFrame, model: LanguageModel, min_score: float = 0.35) -> DataFrame:
+    """``docs`` without texts that are null, have no letter, or fit no language with probability ``min_score``.
+
+    A model that knows no language, because no text was labelled, tells nothing
+    of a text: all texts with letters stay then.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict(docs.withColumn("row_columns", F.struct(*(F.col(f"`{c}`") for c in docs.columns))).select("text", "row_columns"), model)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("row_columns.*")
+
+
 def held_out(doc_id: str = "doc_id"):
     """True for the quarter of documents that the model is not fitted on, by a checksum of the id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import byte_pairs, chunks, decontaminate, dialogue, language, licenses, near_text, repeats, vectors, wrappers
+from candlewick.llm import byte_pairs, chunks, decontaminate, dialogue, language, licenses, near_text, repeats, resampling, \
+    space_curves, vectors, wrappers
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -69,3 +70,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def speaker_views(spark: SparkSession, folder: str) -> DataFrame:
     """Each conversation as a training text from every participant's point of view."""
     return dialogue.perspectives(table(spark, folder, "conversations"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten nearest vectors of every hundredth vector."""
+    return space_curves.neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of each document by its likeness to the benchmark, and the quarter drawn by it."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
