@@ -17,8 +17,7 @@ from candlewick.llm.staging import staged
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose language can be told; null texts and texts without letters go."""
-    found = language.predict(docs, language.fit(docs.where(~language.held_out())))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    return language.drop_unknown(docs, language.fit(docs.where(~language.held_out())))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
