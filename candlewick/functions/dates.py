@@ -11,7 +11,7 @@ def file_trade_date(file_name: Column, token: int = 7) -> Column:
 
     NULL when the part is not an eight-digit valid date.
     """
-    part = F.element_at(F.split(file_name, "_"), token)
+    part = F.get(F.split(file_name, "_"), token - 1)
     return F.when(part.rlike("^[0-9]{8}$"), F.try_to_date(part, "yyyyMMdd"))
 
 

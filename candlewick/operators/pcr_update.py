@@ -1,10 +1,11 @@
 """Incremental put/call refresh: strike ratios appended per run date with rolling features.
 
-Each run date D takes the last ``k`` stored rows of every company as
-context, appends D's new strike ratios (stored rows win on a clash) and
-computes the rolling anomaly features over context-then-new rows ordered by
+Each run date D takes the last ``k`` stored rows of every company with new
+ratios as context, appends D's new strike ratios (stored rows win on a clash)
+and computes the rolling anomaly features over context-then-new rows ordered by
 (trade_date, strike_pr), context first on ties.  A row's features are set
-by the first run that sees it and never change afterwards.
+by the first run that sees it and never change afterwards; companies without
+new ratios stay as they are.
 
 Rather than looping over run dates, the plan derives each run's context
 directly: the tail of the table before run D is the top ``k`` of the stored
@@ -65,15 +66,15 @@ def append_keep_stored(stored: DataFrame, new: DataFrame) -> DataFrame:
     return new.join(clash, KEY, "left_anti")
 
 
-def update_pcr(stored: DataFrame, new: DataFrame, run_dates: DataFrame, k: int = config.PCR_CONTEXT_ROWS,
+def update_pcr(stored: DataFrame, new: DataFrame, k: int = config.PCR_CONTEXT_ROWS,
                changes_only: bool = False) -> DataFrame:
-    """Apply every run date of ``run_dates`` (column ``run_date``) in ascending order.
+    """Apply the strike ratios ``new`` to the stored history, run date by run date.
 
     ``stored``: put/call history, with or without feature columns (a row
     whose ``pcr_flag`` is set keeps its features).  It may hold several
     copies of a key tagged with ``_epoch`` (a history table plus later
     increments; the highest epoch is current).  ``new``: strike ratios from
-    the run dates' chains, ``trade_date`` equal to their run date.
+    the chains of one or more run dates, ``trade_date`` equal to their run date.
 
     Returns the final table (history columns plus the five features), or
     with ``changes_only`` just the rows this call appends or sets features
@@ -84,14 +85,7 @@ def update_pcr(stored: DataFrame, new: DataFrame, run_dates: DataFrame, k: int =
     stored = with_unset_features(stored, ("_epoch",))
     new = new.select(*schemas.PCR_COLUMNS)
     appended = append_keep_stored(stored, new)
-    first_run = run_dates.agg(F.min("run_date").alias("run_date"))
-
-    # Runs that form a sequence: every company with new rows on its dates, and
-    # every stored company on the first run date (its context is set then).
-    runs = (new.select("company", F.col("trade_date").alias("run_date"))
-            .unionByName(stored.select("company").distinct()
-                         .withColumn("run_date", first_run.scalar()))
-            .distinct())
+    runs = new.select("company", F.col("trade_date").alias("run_date")).distinct()
 
     # Ordinal of each appended date within its company, and per run the number
     # of appended dates strictly before it.

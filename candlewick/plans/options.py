@@ -11,12 +11,15 @@ from candlewick import config, schemas
 from candlewick.functions import signals
 from candlewick.operators import pcr as pcr_ops
 from candlewick.operators import pcr_update
-from candlewick.sources import eod_files, option_chain
+from candlewick.sources import eod_archives, eod_files, option_chain
 from candlewick.session import materialize
 from candlewick.sources.store import read_latest, replace_partitions, write_version
 from candlewick.sources.tables import read_table
 
 
+EXPIRY_KEY = ["company", "trade_date", "expiry_date"]
+
+
 def _eod(spark, root):
     return read_table(spark, root, "eod_options"), read_table(spark, root, "universe")
 
@@ -96,6 +99,47 @@ def upsert_latest(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     return kept.unionByName(new.select(*old.columns))
 
 
+def read_eod_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the landed zip archives for tracked symbols; corrupt archives give none."""
+    return eod_archives.archive_rows(read_table(spark, root, "eod_archives"), read_table(spark, root, "universe"))
+
+
+def skipped_eod_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Landed zip archives that give no rows, with the reason."""
+    return eod_archives.skipped_archives(read_table(spark, root, "eod_archives"))
+
+
+def archive_expiry_rows(archives: DataFrame, universe: DataFrame) -> DataFrame:
+    """Expiry-level features of the archives' own rows; of archives with one name the first usable one counts."""
+    rows = eod_archives.archive_rows(eod_archives.first_usable(archives), universe)
+    return expiry_signals(pcr_ops.pcr_vs_average(pcr_ops.pcr_by_expiry(eod_archives.archive_legs(rows))))
+
+
+def archive_pcr_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Stored expiry-level table with the days of the landed zip archives filled in."""
+    new = archive_expiry_rows(read_table(spark, root, "eod_archives"), read_table(spark, root, "universe"))
+    return upsert_latest(backfill_pcr_expiry(spark, root), new, EXPIRY_KEY)
+
+
+def run_archive_backfill(spark: SparkSession, root: str, out_dir: str, version: str, landing: str | None = None) -> DataFrame:
+    """Fill the stored expiry table under ``out_dir`` from zip archives; returns the archives that gave no rows.
+
+    The archives are the ``eod_archives`` table of ``root``, or the zip files
+    under ``landing``.  The stored table is the current one under
+    ``out_dir/pcr_expiry``, on the first run that of the exchange rows of
+    ``root``.  Readers see the new table once all of it is written, so a run
+    that fails changes nothing and a repeated one ends at the same table.
+    """
+    archives = read_table(spark, root, "eod_archives") if landing is None else eod_archives.landed_archives(spark, landing)
+    base = f"{out_dir.rstrip('/')}/pcr_expiry"
+    stored = read_latest(spark, base)
+    new = materialize(archive_expiry_rows(archives, read_table(spark, root, "universe")))
+    write_version(upsert_latest(backfill_pcr_expiry(spark, root) if stored is None else stored, new, EXPIRY_KEY), base, version)
+    skipped = f"{out_dir.rstrip('/')}/skipped_eod_archives/version={version}"
+    eod_archives.skipped_archives(archives).write.mode("overwrite").parquet(skipped)
+    return spark.read.parquet(skipped)
+
+
 def _chain(spark, root):
     return read_table(spark, root, "chain_snapshots")
 
@@ -300,7 +344,7 @@ def run_expiry_backfill(spark: SparkSession, root: str, out_dir: str, version: s
     base = f"{out_dir.rstrip('/')}/pcr_expiry"
     rows = backfill_pcr_expiry(spark, root)
     stored = read_latest(spark, base)
-    merged = rows if stored is None else upsert_latest(stored.select(*rows.columns), rows, ["company", "trade_date", "expiry_date"])
+    merged = rows if stored is None else upsert_latest(stored.select(*rows.columns), rows, EXPIRY_KEY)
     write_version(merged, base, version)
     skipped = skipped_eod_files(spark, root)
     skipped.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/skipped_eod_files/version={version}")

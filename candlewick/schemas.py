@@ -30,6 +30,8 @@ EOD_OPTIONS = _struct(("file_name", S), ("line_no", L), ("instrument", S), ("sym
                       ("underlying_price", D), ("open_interest", L), ("change_in_oi", L),
                       ("traded_volume", L), ("traded_value", D), ("trades", L), ("lot_size", L))
 
+EOD_ARCHIVES = _struct(("archive_id", L), ("file_name", S), ("landed_at", TS), ("content", T.BinaryType()))
+
 CHAIN_SNAPSHOTS = _struct(("symbol", S), ("snapshot_date", DT), ("fetched_at", TS), ("http_status", I),
                           ("payload", S))
 
@@ -46,6 +48,7 @@ TABLES = {
     "bar_history": BAR_HISTORY,
     "quotes": QUOTES,
     "eod_options": EOD_OPTIONS,
+    "eod_archives": EOD_ARCHIVES,
     "chain_snapshots": CHAIN_SNAPSHOTS,
     "pcr_history": PCR_HISTORY,
     "news_payloads": NEWS_PAYLOADS,

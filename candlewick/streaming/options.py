@@ -43,9 +43,8 @@ def refresh_pcr_stream(spark: SparkSession, stored: DataFrame, universe: DataFra
         earlier = store.read_deltas(spark, changed_dir, before=epoch)
         current = (pcr_update.with_unset_features(stored).withColumn("_epoch", F.lit(-1))
                    .unionByName(earlier.select(*TABLE_COLUMNS, F.col("epoch").alias("_epoch"))))
-        run_dates = batch.select(F.col("snapshot_date").alias("run_date")).distinct()
         new = materialize(chain_strike_ratios(batch, universe))
-        changed = pcr_update.update_pcr(current, new, run_dates, changes_only=True)
+        changed = pcr_update.update_pcr(current, new, changes_only=True)
         store.write_delta(changed, changed_dir, epoch)
         new.unpersist()
 

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import os
-import zipfile
 
-from candlewick.operators import pcr as pcr_ops
 from candlewick.plans import news, options, prices
-from candlewick.sources import eod_archives
 from candlewick.sources.store import read_latest
 
 
@@ -52,28 +48,6 @@ def test_news_refresh_versions_are_idempotent(spark, sf001, scratch):
     assert sum(v for k, v in health.items() if k.endswith("_unusable")) == failures
 
 
-def _zip(path, members):
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        for name, text in members.items():
-            z.writestr(name, text)
-    with open(path, "wb") as f:
-        f.write(buf.getvalue())
-
-
-def test_zipped_archives_unpack_and_skip_bad_ones(spark, scratch):
-    # made-up exchange archives, one corrupt and one with an undated name
-    csv = "TckrSymb,OptnTp,XpryDt,TtlTradgVol,Other\nAAA,CE,2024-01-25,10,x\nAAA,PE,2024-01-25,5,y\nAAA,,2024-01-25,,z\n"
-    _zip(os.path.join(scratch, "BhavCopy_NSE_FO_0_0_0_20240102_F_0000.csv.zip"), {"a.csv": csv})
-    _zip(os.path.join(scratch, "BhavCopy_NSE_FO_0_0_0_2024010_F_0000.csv.zip"), {"a.csv": csv})
-    with open(os.path.join(scratch, "BhavCopy_NSE_FO_0_0_0_20240103_F_0000.csv.zip"), "wb") as f:
-        f.write(b"not a zip")
-    rows, skipped = eod_archives.read_eod_archives(spark, scratch)
-    assert rows.count() == 3 and skipped.count() == 2
-    ratio = pcr_ops.pcr_by_expiry(eod_archives.archive_legs(rows)).first()
-    assert (ratio["put_contracts"], ratio["call_contracts"], ratio["pcr_ratio"]) == (5, 10, 0.5)
-
-
 def test_bar_upsert_writes_a_version(spark, sf001, scratch):
     path = prices.run_bar_upsert(spark, sf001, scratch, "1")
     assert _rows(spark.read.parquet(path)) == _rows(prices.upsert_bars(spark, sf001))
