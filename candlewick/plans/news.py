@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from candlewick import config, schemas
 from candlewick.functions.dates import utc_date
 from candlewick.operators import news as news_ops
+from candlewick.session import materialize
 from candlewick.sources import news_feeds
-from candlewick.sources.store import read_latest, write_version
+from candlewick.sources.store import Refresh, append_rows, read_latest, write_version
 from candlewick.sources.tables import read_table
 
 
@@ -84,7 +85,8 @@ def run_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def update_news(spark: SparkSession, root: str) -> DataFrame:
     """Stored headline table after every run: titles never stored before appended, earliest run first."""
-    return news_ops.append_news(_stored(spark, root), run_candidates(spark, root))
+    stored = _stored(spark, root)
+    return news_ops.stored_titles_once(stored).unionByName(news_ops.scored_rows(news_ops.new_headlines(_payloads(spark, root), stored)))
 
 
 def append_news(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +102,7 @@ def distinct_news(spark: SparkSession, root: str) -> DataFrame:
 def news_rows_added(spark: SparkSession, root: str) -> DataFrame:
     """Rows each run adds to the stored headline table and the table size after it."""
     stored = _stored(spark, root)
-    return rows_added(_payloads(spark, root), stored, news_ops.first_new_rows(run_candidates(spark, root), stored))
+    return rows_added(_payloads(spark, root), stored, news_ops.new_headlines(_payloads(spark, root), stored))
 
 
 def rows_added(payloads: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -145,27 +147,37 @@ def approx_distinct_headlines(spark: SparkSession, root: str, lg_k: int = 14) ->
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg(keyed, lg_k)).alias("distinct_titles")))
 
 
-def run_news_refresh(spark: SparkSession, root: str, out_dir: str, version: str,
-                     scorer_factory: Callable | None = None) -> DataFrame:
-    """Daily news refresh with its writes; returns rows added per run.
-
-    Builds on the headline table that the last refresh left in
-    ``out_dir/sentiment_history`` (on the first one, the table of ``root``)
-    and writes the whole table as version ``version``.  Only titles never
-    stored are scored, each once, by the model that ``scorer_factory`` builds.
-    Beside it go the response counts per feed observed during that write, the
-    unusable responses per run and feed, and the unreadable headline times.
+def prepare_news_refresh(seed: DataFrame, payloads: DataFrame, out_dir: str, version: str,
+                         scorer_factory: Callable | None = None) -> Refresh:
+    """Headlines that feed responses add to the table the last refresh left in ``out_dir``, or to ``seed`` on the first one.
+
+    Only titles never stored are scored, each once, by the model that
+    ``scorer_factory`` builds.  Later refreshes write their additions only.
+    Beside the table go the response counts per feed, observed while the
+    headlines were parsed, the unusable responses per run and feed, and the
+    unreadable headline times.
     """
-    base = f"{out_dir.rstrip('/')}/sentiment_history"
-    earlier = read_latest(spark, base)
-    stored = news_ops.stored_titles_once(_stored(spark, root)) if earlier is None else earlier.select(*schemas.NEWS_COLUMNS)
+    out, spark = out_dir.rstrip("/"), seed.sparkSession
+    earlier = read_latest(spark, f"{out}/sentiment_history")
+    stored = news_ops.stored_titles_once(seed) if earlier is None else earlier.select(*schemas.NEWS_COLUMNS)
     health = Observation("feed_health")
-    payloads = _payloads(spark, root)
-    write_version(stored.unionByName(news_ops.scored_rows(news_ops.new_headlines(payloads, stored, health), scorer_factory)),
-                  base, version)
-    # counted while the table was written, without parsing the payloads again
-    spark.createDataFrame([health.get]).write.mode("overwrite").parquet(
-        f"{out_dir}/feed_health/version={version}")
-    feed_failures(spark, root).write.mode("overwrite").parquet(f"{out_dir}/feed_failures/version={version}")
-    bad_headline_times(spark, root).write.mode("overwrite").parquet(f"{out_dir}/bad_headline_times/version={version}")
-    return rows_added(payloads, stored, news_ops.new_headlines(payloads, stored))
+    new = materialize(news_ops.new_headlines(payloads, stored, health))
+
+    def write() -> None:
+        if earlier is None:
+            write_version(stored, f"{out}/sentiment_history", "stored")
+        append_rows(news_ops.scored_rows(new, scorer_factory), f"{out}/sentiment_history", version)
+        spark.createDataFrame([health.get]).write.mode("overwrite").parquet(f"{out}/feed_health/version={version}")
+        news_feeds.feed_failures(payloads).write.mode("overwrite").parquet(f"{out}/feed_failures/version={version}")
+        news_feeds.bad_timestamps(news_feeds.parse_news_feeds(payloads)).write.mode("overwrite").parquet(
+            f"{out}/bad_headline_times/version={version}")
+
+    return Refresh(rows_added(payloads, stored, new), "rows_added", write)
+
+
+def run_news_refresh(spark: SparkSession, root: str, out_dir: str, version: str,
+                     scorer_factory: Callable | None = None) -> DataFrame:
+    """Daily news refresh with its writes; returns rows added per run."""
+    refresh = prepare_news_refresh(_stored(spark, root), _payloads(spark, root), out_dir, version, scorer_factory)
+    refresh.write()
+    return refresh.report

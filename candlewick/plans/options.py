@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from candlewick.functions import signals
 from candlewick.operators import pcr as pcr_ops
 from candlewick.operators import pcr_update
 from candlewick.sources import eod_archives, eod_files, option_chain
-from candlewick.session import materialize
-from candlewick.sources.store import read_latest, replace_partitions, write_version
-from candlewick.sources.tables import read_table
+from candlewick.session import checkpoint_dir, materialize
+from candlewick.sources.store import Refresh, read_latest, replace_groups, replace_partitions, write_version
+from candlewick.sources.tables import read_history, read_table
 
 
 EXPIRY_KEY = ["company", "trade_date", "expiry_date"]
@@ -286,51 +287,65 @@ def unseen_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def update_pcr(spark: SparkSession, root: str) -> DataFrame:
     """Daily options refresh over every chain snapshot date, in date order."""
-    snaps = _chain(spark, root)
-    run_dates = snaps.select(F.col("snapshot_date").alias("run_date")).distinct()
-    new = materialize(chain_strike_ratios(snaps, read_table(spark, root, "universe")))
-    return pcr_update.update_pcr(_pcr_history(spark, root), new, run_dates)
+    new = materialize(chain_strike_ratios(_chain(spark, root), read_table(spark, root, "universe")))
+    return pcr_update.update_pcr(_pcr_history(spark, root), new)
 
 
-def legs_columns() -> list[str]:
-    return ["symbol", "snapshot_date", "fetched_at", "seq", "instrument", "option_type", "strike", "expiry",
-            "contracts"]
+def stage_legs(parsed: DataFrame, universe: DataFrame, folder: str) -> None:
+    """Write the legs of each symbol and date's latest usable response to the dated table in ``folder``.
 
+    ``parsed`` are parsed responses of tracked and other symbols.  Dates with
+    legs are replaced whole; the legs of all other dates stay as they are.
+    """
+    legs = option_chain.legs_of(parsed).join(eod_files.tracked_symbols(universe), "symbol", "left_semi")
+    day = Window.partitionBy("symbol", "snapshot_date")  # one symbol-day's chains
+    latest = legs.withColumn("_latest", F.max("fetched_at").over(day)).where("fetched_at = _latest").drop("_latest")
+    replace_partitions(latest.dropDuplicates(["symbol", "snapshot_date", "seq"]), folder, "snapshot_date")
 
-def stage_legs(legs: DataFrame, out_dir: str) -> None:
-    """Write flattened chain legs as a table partitioned by snapshot date (dates present are replaced)."""
-    replace_partitions(legs, f"{out_dir.rstrip('/')}/staged_legs", "snapshot_date")
 
+def staged_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """The dated table of legs, of all dates staged so far."""
+    legs = read_history(spark, folder, option_chain.STAGED_LEGS_SCHEMA)
+    return legs.select("symbol", "snapshot_date", "seq", "fetched_at", "instrument", "option_type", "strike", "expiry", "contracts")
 
-def run_pcr_refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Daily options refresh with its writes; returns rows appended per company.
-
-    Stages each snapshot date's legs, then adds their ratios to the table that
-    the last refresh left in ``out_dir/pcr_history`` (on the first one, the
-    history of ``root``) and writes it whole as its next version.  The
-    responses are parsed once: the staged legs are the input of the ratios.
-    Responses that do not parse are skipped and counted in ``chain_health``,
-    observed while the legs were staged (``chain_parse_failures`` lists them
-    by symbol and date).
+
+def staged_option_legs(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Stage the legs of all landed responses in ``folder`` (a new one by default) and read the table back."""
+    folder = folder or f"{checkpoint_dir(spark).rstrip('/')}/staged-legs-{uuid.uuid4().hex}"
+    stage_legs(option_chain.parsed_chain(_chain(spark, root)), read_table(spark, root, "universe"), folder)
+    return staged_legs(spark, folder)
+
+
+def prepare_pcr_refresh(seed: DataFrame, snaps: DataFrame, universe: DataFrame, out_dir: str, version: str = "refresh") -> Refresh:
+    """Strike ratios that chain responses add to the table the last refresh left in ``out_dir``, or to ``seed`` on the first one.
+
+    The responses are parsed once, to stage their legs; the ratios come from the
+    staged legs of their dates alone.  Responses that do not parse are skipped
+    and counted in ``chain_health`` (``chain_parse_failures`` lists them by symbol
+    and date).  Only the companies with new ratios are replaced in the stored table.
     """
-    snaps = _chain(spark, root)
-    universe = read_table(spark, root, "universe")
+    out, spark = out_dir.rstrip("/"), seed.sparkSession
     health = Observation("chain_health")
     checked = option_chain.parsed_chain(snaps).observe(
         health, F.count(F.lit(1)).alias("responses_200"),
         F.count(F.when(~F.col("payload_ok") | F.col("chain.records.data").isNull(), 1)).alias("unusable"))
-    stage_legs(option_chain.legs_of(checked), out_dir)
-    spark.createDataFrame([health.get]).write.mode("overwrite").parquet(f"{out_dir}/chain_health")
-    earlier = read_latest(spark, f"{out_dir.rstrip('/')}/pcr_history")
-    stored = _pcr_history(spark, root) if earlier is None else earlier
-    staged = spark.read.parquet(f"{out_dir}/staged_legs").join(
-        snaps.select(F.col("snapshot_date").alias("_d")).distinct(), F.col("snapshot_date") == F.col("_d"),
-        "left_semi")
-    new = materialize(strike_ratios_from_legs(staged.select(*legs_columns()), universe))
-    run_dates = snaps.select(F.col("snapshot_date").alias("run_date")).distinct()
-    write_version(pcr_update.update_pcr(stored, new, run_dates), f"{out_dir.rstrip('/')}/pcr_history", "refresh")
-    appended = pcr_update.append_keep_stored(stored, new)
-    return appended.groupBy("company").agg(F.count(F.lit(1)).alias("rows_appended"))
+    stage_legs(checked, universe, f"{out}/staged_legs")
+    spark.createDataFrame([health.get]).write.mode("overwrite").parquet(f"{out}/chain_health")
+    days = [r[0] for r in snaps.select("snapshot_date").distinct().collect()]  # read as partitions
+    new = materialize(strike_ratios_from_legs(staged_legs(spark, f"{out}/staged_legs").where(F.col("snapshot_date").isin(days)), universe))
+    earlier = read_latest(spark, f"{out}/pcr_history")
+    stored = pcr_update.with_unset_features(seed if earlier is None else earlier)
+    touched = stored if earlier is None else stored.join(new.select("company").distinct(), "company", "left_semi")
+    report = materialize(pcr_update.append_keep_stored(touched, new).groupBy("company").agg(F.count(F.lit(1)).alias("rows_appended")))
+    return Refresh(report, "rows_appended", lambda: replace_groups(
+        pcr_update.update_pcr(touched, new), f"{out}/pcr_history", version, "company"))
+
+
+def run_pcr_refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Daily options refresh with its writes; returns rows appended per company."""
+    refresh = prepare_pcr_refresh(_pcr_history(spark, root), _chain(spark, root), read_table(spark, root, "universe"), out_dir)
+    refresh.write()
+    return refresh.report
 
 
 def run_expiry_backfill(spark: SparkSession, root: str, out_dir: str, version: str) -> DataFrame:

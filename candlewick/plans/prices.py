@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick import config
+from candlewick import config, schemas
 from candlewick.operators import bars as bar_ops
 from candlewick.operators import price_features as pf
+from candlewick.session import materialize
 from candlewick.sources.quotes import ingest_quotes
-from candlewick.sources.store import read_latest, write_version
+from candlewick.sources.store import Refresh, read_latest, replace_groups, write_version
 from candlewick.sources.tables import read_table
 
 
@@ -164,31 +165,36 @@ def update_prices(spark: SparkSession, root: str, as_of: dt.date = config.RUN_DA
     return pf.price_features(merged_bars(spark, root, as_of))
 
 
-def run_price_refresh(spark: SparkSession, root: str, out_dir: str, as_of: dt.date = config.RUN_DATE
-                      ) -> DataFrame:
-    """Write the merged bars, their feature table and the quote quarantine; return bars added per symbol.
+def prepare_price_refresh(seed: DataFrame, quotes: DataFrame, universe: DataFrame, out_dir: str, as_of: dt.date) -> Refresh:
+    """Bars that ``quotes`` add to the table the last refresh left in ``out_dir``, or to ``seed`` on the first one.
 
-    Builds on the bars that the last refresh left in ``out_dir/bar_history``
-    (on the first one, the history of ``root``).  Both tables are written
-    whole; features are computed anew only for symbols that received bars,
-    over each such symbol's full history, and carried over for the others.
+    Bars and features are replaced only for symbols that received bars; those
+    of the others, and their files, stay.  The features are written first: a
+    refresh stopped between the two finds the same bars missing again.
     """
-    out, version = out_dir.rstrip("/"), f"{as_of:%Y%m%d}"
-    earlier, features = read_latest(spark, f"{out}/bar_history"), read_latest(spark, f"{out}/price_features")
-    history = _history(spark, root) if earlier is None else earlier
-    ingested = ingest_quotes(read_table(spark, root, "quotes"), read_table(spark, root, "universe"))
-    added = bar_ops.new_bars(history, ingested.bars, as_of)
+    out, version, spark = out_dir.rstrip("/"), as_of.isoformat(), seed.sparkSession
+    earlier = read_latest(spark, f"{out}/bar_history")
+    history = (seed if earlier is None else earlier).select(*schemas.BAR_COLUMNS)
+    ingested = ingest_quotes(quotes, universe)
+    added = materialize(bar_ops.new_bars(history, ingested.bars, as_of))
     report = added.groupBy("symbol").agg(F.count_distinct("trade_date").alias("bars_added"))
-    bars = spark.read.parquet(write_version(bar_ops.upsert_bars(history, added), f"{out}/bar_history", version))
-    if features is None:
-        refreshed = pf.price_features(bars)
-    else:
-        touched = report.select("symbol")
-        anew = pf.price_features(bars.join(touched, "symbol", "left_semi"))
-        refreshed = anew.unionByName(features.join(touched, "symbol", "left_anti"))
-    ingested.quarantine.write.mode("overwrite").parquet(f"{out}/quote_quarantine")
-    write_version(refreshed, f"{out}/price_features", version)
-    return report
+
+    def write() -> None:
+        touched = history if earlier is None else history.join(report.select("symbol"), "symbol", "left_semi")
+        bars = materialize(bar_ops.upsert_bars(touched, added))
+        replace_groups(pf.price_features(bars), f"{out}/price_features", version, "symbol")
+        replace_groups(bars, f"{out}/bar_history", version, "symbol")
+        ingested.quarantine.write.mode("overwrite").parquet(f"{out}/quote_quarantine")
+
+    return Refresh(report, "bars_added", write)
+
+
+def run_price_refresh(spark: SparkSession, root: str, out_dir: str, as_of: dt.date = config.RUN_DATE
+                      ) -> DataFrame:
+    """Write the merged bars, their feature table and the quote quarantine; return bars added per symbol."""
+    refresh = prepare_price_refresh(_history(spark, root), read_table(spark, root, "quotes"), read_table(spark, root, "universe"), out_dir, as_of)
+    refresh.write()
+    return refresh.report
 
 
 def run_bar_upsert(spark: SparkSession, root: str, out_dir: str, version: str) -> str:

@@ -107,17 +107,6 @@ def front_month(snapshots: DataFrame) -> DataFrame:
                     side_total("CE", "totalTradedVolume").alias("ce_volume")))
 
 
-# Staged legs as CSV files, the hand-off format between fetching and aggregation.
+# Columns of the dated table that option legs are staged in
 STAGED_LEGS_SCHEMA = ("symbol string, snapshot_date date, fetched_at timestamp, seq bigint, instrument string, "
                       "option_type string, strike double, expiry date, contracts bigint")
-
-
-def write_staged_legs(legs: DataFrame, path: str) -> None:
-    """Write flattened legs as header CSV files, one folder per snapshot date (dates present replaced)."""
-    (legs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
-     .partitionBy("snapshot_date").csv(path))
-
-
-def read_staged_legs(spark, path: str) -> DataFrame:
-    """Read staged leg CSV files back with their declared types."""
-    return spark.read.schema(STAGED_LEGS_SCHEMA).option("header", True).csv(path)

@@ -1,21 +1,42 @@
 """Table writers: versioned snapshots, partition-level replacement and append-only deltas.
 
 Parquet has no MERGE, so a job never rewrites its own input in place: it
-writes a new version folder (or only the touched partitions) and readers
-switch to it.  Every write here overwrites exactly the folder it names, so
+writes new folders for what changed, and readers switch to the list of
+folders that makes up the new version.  Every write here overwrites exactly the folder it names, so
 a retried task or a replayed stream batch produces the same files again.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.sources.tables import read_history
 
-RECORD = "number bigint, version string, path string"
+RECORD = "number bigint, version string, path string, level int, bucket int, buckets int"
+BUCKETS = 64
+MERGE_AT = 8
+
+
+class Part(NamedTuple):
+    """One folder of a version: an addition has a level, a bucket its number and the number of all buckets."""
+
+    path: str
+    level: int | None = None
+    bucket: int | None = None
+    buckets: int | None = None
+
+
+class Refresh(NamedTuple):
+    """A refresh worked out but not written yet: what it adds by group, the column with the counts, and the step that writes it."""
+
+    report: DataFrame
+    added: str
+    write: Callable[[], None]
 
 
 def write_version(df: DataFrame, base: str, version: int | str) -> str:
@@ -25,24 +46,89 @@ def write_version(df: DataFrame, base: str, version: int | str) -> str:
     then adds a record that names it.  A job may therefore read the current
     version while it writes the next, and one that fails changes nothing.
     """
-    base, spark = base.rstrip("/"), df.sparkSession
-    path = f"{base}/data/{version}-{uuid.uuid4().hex}"
+    path = _new_folder(base, version)
     df.write.parquet(path)
-    last = _current(spark, base)
-    record = [(last["number"] + 1 if last else 1, str(version), path)]
-    spark.createDataFrame(record, RECORD).coalesce(1).write.mode("append").parquet(f"{base}/versions")
+    _switch(df.sparkSession, base, version, _current(df.sparkSession, base)[0], [Part(path)])
     return path
 
 
+def replace_groups(changed: DataFrame, base: str, version: int | str, key: str, buckets: int = BUCKETS) -> None:
+    """Make ``changed`` the rows of all ``key`` values it holds; every other row stays as it is.
+
+    The dataset lies in buckets by a hash of ``key``.  Only buckets that hold a
+    changed value are read and written; the new version lists the files of the
+    others where they are.  The first write fixes the number of buckets.
+    Without rows the version gets its label and nothing else changes.
+    """
+    spark = changed.sparkSession
+    number, _, parts = _current(spark, base)
+    buckets = next((p.buckets for p in parts if p.buckets), buckets)
+    place = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    touched = {r[0] for r in changed.select(place).distinct().collect()}
+    if not touched:
+        if parts:
+            _switch(spark, base, version, number, parts)
+        else:
+            write_version(changed, base, version)
+        return
+    stale = [p for p in parts if p.bucket is None or p.bucket in touched]
+    if stale:
+        old = spark.read.parquet(*(p.path for p in stale))
+        changed = old.join(changed.select(key).distinct(), key, "left_anti").select(*changed.columns).unionByName(changed)
+        if any(p.bucket is None for p in stale):  # written whole so far: all of it moves to buckets
+            touched = {r[0] for r in changed.select(place).distinct().collect()}
+    path = _new_folder(base, version)
+    changed.withColumn("_bucket", place).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(path)
+    _switch(spark, base, version, number, [p for p in parts if p not in stale]
+            + [Part(f"{path}/_bucket={b}", bucket=b, buckets=buckets) for b in sorted(touched)])
+
+
+def append_rows(new: DataFrame, base: str, version: int | str, merge_at: int = MERGE_AT) -> None:
+    """Add ``new`` to the dataset, whose first version was written whole.
+
+    An addition is a folder of its own.  As soon as ``merge_at`` additions of one
+    level would lie side by side they become one of the next level, so readers open
+    a few folders however many additions there were, and a row is rewritten once for each level.
+    """
+    spark = new.sparkSession
+    number, _, parts = _current(spark, base)
+    level, merged = 0, []
+    while len(same := [p for p in parts if p.level == level]) >= merge_at - 1:
+        merged, level = merged + same, level + 1
+    if merged:
+        new = spark.read.parquet(*(p.path for p in merged)).select(*new.columns).unionByName(new)
+    path = _new_folder(base, version)
+    new.write.parquet(path)
+    _switch(spark, base, version, number, [p for p in parts if p not in merged] + [Part(path, level=level)])
+
+
 def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
     """The current version of a dataset, or None when nothing has been written yet."""
-    last = _current(spark, base.rstrip("/"))
-    return spark.read.parquet(last["path"]) if last else None
+    parts = _current(spark, base)[2]
+    return spark.read.parquet(*(p.path for p in parts)) if parts else None
+
+
+def current_version(spark: SparkSession, base: str) -> str | None:
+    """Label of the current version, or None when nothing has been written yet."""
+    return _current(spark, base)[1]
+
+
+def _new_folder(base: str, version: int | str) -> str:
+    return f"{base.rstrip('/')}/data/{version}-{uuid.uuid4().hex}"
+
+
+def _switch(spark: SparkSession, base: str, version: int | str, last: int, parts: list[Part]) -> None:
+    """Add the record that makes ``parts`` the version after number ``last``; it is one file."""
+    rows = [(last + 1, str(version), *part) for part in parts]
+    spark.createDataFrame(rows, RECORD).coalesce(1).write.mode("append").parquet(f"{base.rstrip('/')}/versions")
 
 
-def _current(spark: SparkSession, base: str):
-    """The newest record: one small row per version, read instead of listing the data."""
-    return read_history(spark, f"{base}/versions", RECORD).orderBy(F.desc("number")).first()
+def _current(spark: SparkSession, base: str) -> tuple[int, str | None, list[Part]]:
+    """Number, label and folders of the newest version, from its record instead of a listing of the data."""
+    records = read_history(spark, f"{base.rstrip('/')}/versions", RECORD)
+    newest = (records.groupBy("number", "version").agg(F.collect_list(F.struct(*Part._fields)).alias("parts"))
+              .orderBy(F.desc("number")).first())
+    return (newest["number"], newest["version"], [Part(*p) for p in newest["parts"]]) if newest else (0, None, [])
 
 
 def replace_partitions(df: DataFrame, base: str, column: str) -> None:

@@ -23,8 +23,8 @@ def test_price_refresh_writes_whole_tables(spark, sf001, scratch):
 
 def test_pcr_refresh_writes_the_whole_table(spark, sf001, scratch):
     assert options.run_pcr_refresh(spark, sf001, scratch).count() > 0
-    staged = spark.read.parquet(f"{scratch}/staged_legs")
-    assert staged.count() == options.flatten_option_chain(spark, sf001).count()
+    staged = options.staged_legs(spark, f"{scratch}/staged_legs")
+    assert _rows(staged) == _rows(options.staged_option_legs(spark, sf001))
     health = spark.read.parquet(f"{scratch}/chain_health").first()
     snaps = spark.read.parquet(f"{sf001}/chain_snapshots.parquet")
     assert health["responses_200"] == snaps.filter("http_status = 200").count()

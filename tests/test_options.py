@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -153,8 +154,33 @@ def test_chain_strike_ratios_match_brute_force(spark, sf001):
     assert got == want
 
 
-def test_staged_legs_round_trip(spark, sf001, scratch):
-    legs = option_chain.flatten_option_chain(read_table(spark, sf001, "chain_snapshots"))
-    option_chain.write_staged_legs(legs, f"{scratch}/legs")
-    back = option_chain.read_staged_legs(spark, f"{scratch}/legs").select(*legs.columns)
-    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, legs.collect()), key=repr)
+def test_staged_legs_alone_give_the_chain_ratios(spark, sf001, scratch):
+    from candlewick.plans import options
+    legs = options.staged_option_legs(spark, sf001, f"{scratch}/legs")
+    universe = read_table(spark, sf001, "universe")
+    assert sorted(map(tuple, options.strike_ratios_from_legs(legs, universe).collect()), key=repr) == \
+        sorted(map(tuple, options.pcr_by_strike_chain(spark, sf001).collect()), key=repr)
+    keys = [tuple(r) for r in legs.select("symbol", "snapshot_date", "seq").collect()]
+    assert keys and len(keys) == len(set(keys))
+
+
+def test_staging_a_date_again_replaces_only_that_date(spark, sf001, scratch):
+    from candlewick.plans import options
+    options.staged_option_legs(spark, sf001, scratch).count()
+
+    def files():
+        return {str(p.relative_to(scratch)): p.stat().st_mtime_ns for p in Path(scratch).rglob("*.parquet")}
+
+    before, day = files(), "2024-06-20"
+    # made-up later response of one symbol that holds a single leg
+    snaps = read_table(spark, sf001, "chain_snapshots").where(F.col("snapshot_date") == day)
+    payload = '{"records": {"data": [{"strikePrice": 5, "PE": {"strikePrice": 5, "openInterest": 3}}]}}'
+    symbol = spark.read.schema(option_chain.STAGED_LEGS_SCHEMA).parquet(scratch).where(F.col("snapshot_date") == day).first()["symbol"]
+    late = snaps.where(F.col("symbol") == symbol).limit(1).withColumns(
+        {"payload": F.lit(payload), "http_status": F.lit(200), "fetched_at": F.lit("2030-01-01").cast("timestamp")})
+    universe = read_table(spark, sf001, "universe")
+    options.stage_legs(option_chain.parsed_chain(snaps.unionByName(late)), universe, scratch)
+    changed = {name for name in set(before) | set(files()) if before.get(name) != files().get(name)}
+    assert changed and all(name.startswith(f"snapshot_date={day}/") for name in changed)
+    legs = options.staged_legs(spark, scratch).where((F.col("symbol") == symbol) & (F.col("snapshot_date") == day)).collect()
+    assert [(r.seq, r.option_type, r.strike, r.contracts) for r in legs] == [(1, "PE", 5.0, 3)]
