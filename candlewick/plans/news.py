@@ -154,8 +154,7 @@ def prepare_news_refresh(seed: DataFrame, payloads: DataFrame, out_dir: str, ver
     Only titles never stored are scored, each once, by the model that
     ``scorer_factory`` builds.  Later refreshes write their additions only.
     Beside the table go the response counts per feed, observed while the
-    headlines were parsed, the unusable responses per run and feed, and the
-    unreadable headline times.
+    headlines were parsed.
     """
     out, spark = out_dir.rstrip("/"), seed.sparkSession
     earlier = read_latest(spark, f"{out}/sentiment_history")
@@ -168,16 +167,22 @@ def prepare_news_refresh(seed: DataFrame, payloads: DataFrame, out_dir: str, ver
             write_version(stored, f"{out}/sentiment_history", "stored")
         append_rows(news_ops.scored_rows(new, scorer_factory), f"{out}/sentiment_history", version)
         spark.createDataFrame([health.get]).write.mode("overwrite").parquet(f"{out}/feed_health/version={version}")
-        news_feeds.feed_failures(payloads).write.mode("overwrite").parquet(f"{out}/feed_failures/version={version}")
-        news_feeds.bad_timestamps(news_feeds.parse_news_feeds(payloads)).write.mode("overwrite").parquet(
-            f"{out}/bad_headline_times/version={version}")
 
     return Refresh(rows_added(payloads, stored, new), "rows_added", write)
 
 
+def list_news_failures(payloads: DataFrame, out_dir: str, version: str) -> None:
+    """Write the unusable responses and the unreadable headline times of the payloads, counted by run and feed."""
+    out = out_dir.rstrip("/")
+    news_feeds.feed_failures(payloads).write.mode("overwrite").parquet(f"{out}/feed_failures/version={version}")
+    news_feeds.bad_timestamps(news_feeds.parse_news_feeds(payloads)).write.mode("overwrite").parquet(
+        f"{out}/bad_headline_times/version={version}")
+
+
 def run_news_refresh(spark: SparkSession, root: str, out_dir: str, version: str,
                      scorer_factory: Callable | None = None) -> DataFrame:
     """Daily news refresh with its writes; returns rows added per run."""
     refresh = prepare_news_refresh(_stored(spark, root), _payloads(spark, root), out_dir, version, scorer_factory)
     refresh.write()
+    list_news_failures(_payloads(spark, root), out_dir, version)
     return refresh.report

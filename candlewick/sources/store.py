@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.session import materialize
 from candlewick.sources.tables import read_history
 
 RECORD = "number bigint, version string, path string, level int, bucket int, buckets int"
@@ -64,6 +65,7 @@ def replace_groups(changed: DataFrame, base: str, version: int | str, key: str,
     number, _, parts = _current(spark, base)
     buckets = next((p.buckets for p in parts if p.buckets), buckets)
     place = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    changed = materialize(changed)  # read for its keys, its buckets and its rows
     touched = {r[0] for r in changed.select(place).distinct().collect()}
     if not touched:
         if parts:
