@@ -11,6 +11,9 @@ from datetime import date
 # Run date of the landed data set: the last session the daily jobs refresh up to.
 RUN_DATE = date(2024, 6, 28)
 
+# Models learn from what was known before this date and are tested from it on.
+LEARN_BEFORE = date(2024, 4, 1)
+
 # Suffix the price vendor appends to an exchange symbol to form its ticker.
 VENDOR_SUFFIX = ".NS"
 

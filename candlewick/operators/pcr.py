@@ -218,3 +218,30 @@ def pcr_strike_daily_features(pcr: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("company", "strike_pr").orderBy("trade_date")
     return pcr.withColumns(anomaly_columns(F.col("pcr_ratio"), w)).withColumns(anomaly_signals(w))
+
+
+def max_pain(legs: DataFrame, tie: float = 1e-9) -> DataFrame:
+    """Strike at which the open options of each (symbol, day, expiry) would pay their holders least.
+
+    With the strikes in order, the payout of all calls grows from one strike to
+    the next by the gap times the calls listed below, and that of the puts
+    likewise from the other end.  Two running sums from each end therefore give every
+    strike's payout, and only growing sums are added up, so nothing cancels
+    out.  Payouts within a relative ``tie`` are equal; the lowest strike wins.
+    """
+    known = F.col("expiry").isNotNull() & F.col("strike").isNotNull() & ~F.isnan("strike") & F.col("option_type").isin("CE", "PE")
+    key = ["symbol", "trade_date", "expiry"]
+    strikes = legs.where(known).groupBy(*key, "strike").agg(
+        _side_sum(F.col("open_interest"), "CE").alias("_calls"), _side_sum(F.col("open_interest"), "PE").alias("_puts"))
+    whole = Window.partitionBy(*key)
+    for side, order in (("_calls", F.asc("strike")), ("_puts", F.desc("strike"))):
+        w = whole.orderBy(order)
+        before = F.coalesce(F.sum(side).over(w.rowsBetween(Window.unboundedPreceding, -1)), _zero())
+        step = F.abs(F.col("strike") - F.lag("strike").over(w))
+        strikes = strikes.withColumn("_step", F.coalesce(before * step, F.lit(0.0))).withColumn(
+            f"{side}_pay", F.sum("_step").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    paid = strikes.withColumn("payout", F.col("_calls_pay") + F.col("_puts_pay"))
+    least = paid.withColumn("_near", F.col("payout") <= F.min("payout").over(whole) * (1 + tie))
+    near = F.when(F.col("_near"), F.col("strike"))
+    return least.groupBy(*key).agg(
+        F.min(near).alias("max_pain_strike"), F.min_by("payout", near).alias("payout"), F.count(F.lit(1)).alias("strikes"))

@@ -67,6 +67,11 @@ def daily_pcr_summary(spark: SparkSession, root: str) -> DataFrame:
     return pcr_ops.daily_pcr_summary(tracked_stock_options(spark, root))
 
 
+def max_pain_strikes(spark: SparkSession, root: str) -> DataFrame:
+    """Strike at which each expiry's open options would pay their holders least, per symbol and day."""
+    return pcr_ops.max_pain(tracked_stock_options(spark, root))
+
+
 def pcr_vs_average(spark: SparkSession, root: str) -> DataFrame:
     """Expiry-level ratio against its five-row mean, signed and absolute."""
     return pcr_ops.pcr_vs_average(pcr_by_expiry(spark, root)).select(

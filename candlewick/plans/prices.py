@@ -59,6 +59,13 @@ def upsert_bars(spark: SparkSession, root: str) -> DataFrame:
     return bar_ops.upsert_bars(_history(spark, root), _usable_quotes(spark, root))
 
 
+def bars_to_refetch(spark: SparkSession, root: str) -> DataFrame:
+    """Holes in the stored histories that no landed quote fills, with the ticker to request them by."""
+    tickers = read_table(spark, root, "universe").groupBy("symbol").agg(F.min("vendor_ticker").alias("vendor_ticker"))
+    return bar_ops.session_gaps(upsert_bars(spark, root)).join(tickers, "symbol", "left").select(
+        "symbol", "vendor_ticker", "gap_start", "gap_end", "missing_sessions")
+
+
 def price_features(spark: SparkSession, root: str) -> DataFrame:
     """All indicator and signal columns for every stored bar."""
     return pf.price_features(_history(spark, root))
