@@ -28,10 +28,10 @@ FEATURE_TYPES = {"pcr_5day_avg": "double", "pcr_deviation": "double", "pcr_zscor
                  "pcr_spike_dip_signal": "string", "pcr_flag": "string"}
 
 
-def with_unset_features(pcr: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """History rows with every feature column present (NULL = not set yet), plus ``keep`` columns."""
+def with_unset_features(pcr: DataFrame) -> DataFrame:
+    """History rows with every feature column present (NULL = not set yet)."""
     missing = {c: F.lit(None).cast(t) for c, t in FEATURE_TYPES.items() if c not in pcr.columns}
-    return pcr.withColumns(missing).select(*schemas.PCR_COLUMNS, *FEATURE_TYPES, *keep)
+    return pcr.withColumns(missing).select(*schemas.PCR_COLUMNS, *FEATURE_TYPES)
 
 
 def _top_k_per(df: DataFrame, part: list[str], k: int) -> DataFrame:
@@ -39,21 +39,14 @@ def _top_k_per(df: DataFrame, part: list[str], k: int) -> DataFrame:
     return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
 
 
-def _latest_copy(df: DataFrame) -> DataFrame:
-    """One row per key: the copy with the highest ``_epoch`` (a key has few copies)."""
-    w = Window.partitionBy(*KEY).orderBy(F.desc("_epoch"))
-    return df.withColumn("_c", F.row_number().over(w)).filter(F.col("_c") == 1).drop("_c")
-
-
 def _top_k_keys(stored: DataFrame, k: int) -> DataFrame:
-    """Latest copy of each company's last ``k`` keys in (date, strike) order.
+    """Each company's last ``k`` keys in (date, strike) order, once each.
 
     ``dense_rank`` gives copies of one key the same rank, and lets Spark keep
     only the top ranks per company in each task before the shuffle.
     """
     w = Window.partitionBy("company").orderBy(F.desc("trade_date"), F.desc("strike_pr"))
-    top = stored.withColumn("_r", F.dense_rank().over(w)).filter(F.col("_r") <= k).drop("_r")
-    return _latest_copy(top)
+    return stored.withColumn("_r", F.dense_rank().over(w)).filter(F.col("_r") <= k).drop("_r").dropDuplicates(KEY)
 
 
 def append_keep_stored(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -66,23 +59,15 @@ def append_keep_stored(stored: DataFrame, new: DataFrame) -> DataFrame:
     return new.join(clash, KEY, "left_anti")
 
 
-def update_pcr(stored: DataFrame, new: DataFrame, k: int = config.PCR_CONTEXT_ROWS,
-               changes_only: bool = False) -> DataFrame:
+def update_pcr(stored: DataFrame, new: DataFrame, k: int = config.PCR_CONTEXT_ROWS) -> DataFrame:
     """Apply the strike ratios ``new`` to the stored history, run date by run date.
 
     ``stored``: put/call history, with or without feature columns (a row
-    whose ``pcr_flag`` is set keeps its features).  It may hold several
-    copies of a key tagged with ``_epoch`` (a history table plus later
-    increments; the highest epoch is current).  ``new``: strike ratios from
+    whose ``pcr_flag`` is set keeps its features).  ``new``: strike ratios from
     the chains of one or more run dates, ``trade_date`` equal to their run date.
-
-    Returns the final table (history columns plus the five features), or
-    with ``changes_only`` just the rows this call appends or sets features
-    on, so an incremental caller never rewrites or regroups its history.
+    Returns the final table (history columns plus the five features).
     """
-    if "_epoch" not in stored.columns:
-        stored = stored.withColumn("_epoch", F.lit(-1))
-    stored = with_unset_features(stored, ("_epoch",))
+    stored = with_unset_features(stored)
     new = new.select(*schemas.PCR_COLUMNS)
     appended = append_keep_stored(stored, new)
     runs = new.select("company", F.col("trade_date").alias("run_date")).distinct()
@@ -103,7 +88,7 @@ def update_pcr(stored: DataFrame, new: DataFrame, k: int = config.PCR_CONTEXT_RO
               .select("company", "run_date", "trade_date"))
     appended_top = _top_k_per(appended, ["company", "trade_date"], k)
     from_appended = wanted.join(appended_top, ["company", "trade_date"])
-    from_stored = runs.join(_top_k_keys(stored, k).drop("_epoch"), "company")
+    from_stored = runs.join(_top_k_keys(stored, k), "company")
     cols = ["company", "run_date", *schemas.PCR_COLUMNS[1:]]
     context = _top_k_per(from_appended.select(*cols).unionByName(from_stored.select(*cols)),
                          ["company", "run_date"], k)
@@ -121,10 +106,5 @@ def update_pcr(stored: DataFrame, new: DataFrame, k: int = config.PCR_CONTEXT_RO
 
     is_set = F.col("pcr_flag").isNotNull()
     features = [F.when(is_set, F.col(c)).otherwise(F.col(f"_new_{c}")).alias(c) for c in FEATURE_TYPES]
-    if not changes_only:
-        table = stored.drop("_epoch").unionByName(with_unset_features(appended))
-        return table.join(first_seen, KEY, "left").select(*schemas.PCR_COLUMNS, *features)
-    # Keys seen by a run whose current copy has no features yet, and the rows appended.
-    seen = _latest_copy(stored.join(first_seen.select(*KEY), KEY, "left_semi")).drop("_epoch")
-    unset = seen.filter(~is_set).unionByName(with_unset_features(appended))
-    return unset.join(first_seen, KEY).select(*schemas.PCR_COLUMNS, *features)
+    table = stored.unionByName(with_unset_features(appended))
+    return table.join(first_seen, KEY, "left").select(*schemas.PCR_COLUMNS, *features)

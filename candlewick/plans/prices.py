@@ -172,14 +172,15 @@ def update_prices(spark: SparkSession, root: str, as_of: dt.date = config.RUN_DA
     return pf.price_features(merged_bars(spark, root, as_of))
 
 
-def prepare_price_refresh(seed: DataFrame, quotes: DataFrame, universe: DataFrame, out_dir: str, as_of: dt.date) -> Refresh:
+def prepare_price_refresh(seed: DataFrame, quotes: DataFrame, universe: DataFrame, out_dir: str, as_of: dt.date,
+                          version: str | None = None) -> Refresh:
     """Bars that ``quotes`` add to the table the last refresh left in ``out_dir``, or to ``seed`` on the first one.
 
     Bars and features are replaced only for symbols that received bars; those
     of the others, and their files, stay.  The features are written first: a
     refresh stopped between the two finds the same bars missing again.
     """
-    out, version, spark = out_dir.rstrip("/"), as_of.isoformat(), seed.sparkSession
+    out, version, spark = out_dir.rstrip("/"), version or as_of.isoformat(), seed.sparkSession
     earlier = read_latest(spark, f"{out}/bar_history")
     history = (seed if earlier is None else earlier).select(*schemas.BAR_COLUMNS)
     ingested = ingest_quotes(quotes, universe)

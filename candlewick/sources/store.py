@@ -138,28 +138,3 @@ def replace_partitions(df: DataFrame, base: str, column: str) -> None:
     # rows of one partition meet in few tasks first, so that it gets few files
     (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(base))
-
-
-def write_delta(df: DataFrame, base: str, epoch: int) -> None:
-    """Write a stream batch's increment as its own folder (replayed batches rewrite it)."""
-    df.write.mode("overwrite").parquet(f"{base.rstrip('/')}/epoch={epoch}")
-
-
-def seed_deltas(template: DataFrame, base: str) -> None:
-    """Write an empty increment (epoch -1) with ``template``'s columns, so readers always find one.
-
-    An existing seed is left alone, so a restarted stream does not touch files
-    that earlier readers listed.
-    """
-    template.limit(0).write.mode("ignore").parquet(f"{base.rstrip('/')}/epoch=-1")
-
-
-def read_deltas(spark: SparkSession, base: str, before: int | None = None) -> DataFrame:
-    """All increments written so far (optionally only those of earlier epochs), with ``epoch``.
-
-    The folder must have been seeded with :func:`seed_deltas`.
-    """
-    deltas = spark.read.option("basePath", base).parquet(f"{base.rstrip('/')}/epoch=*")
-    if before is not None:
-        deltas = deltas.filter(F.col("epoch") < before)
-    return deltas

@@ -1,10 +1,8 @@
 """Continuous refreshes over landing folders with Structured Streaming.
 
-Each refresh reads its landing folder as a file stream, one landed file per
-micro-batch, and applies the batch in ``foreachBatch``.  State lives in the
-output tables, not in a streaming state store: every batch writes its
-increment to a folder named after the batch id, so a batch replayed after a
-failure rewrites the same folder, and the stream checkpoint records which
-files each batch read, so a restart neither replays a committed batch nor
-skips a landed file.
+Each refresh reads its landing folder as a file stream and applies it in
+``foreachBatch``.  State lives in the output tables, not in a streaming state
+store: the version of a table names the date, run or batch that it holds, and
+the stream checkpoint records which files each micro-batch read, so a restart
+neither replays nor skips anything.
 """

@@ -1,15 +1,18 @@
-"""Shared runner of the file-stream refreshes."""
+"""Shared runners of the file-stream refreshes."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from candlewick.sources import store
 
 
 def run_file_stream(spark: SparkSession, landing: str, schema, checkpoint: str,
-                    apply_batch: Callable[[DataFrame, int], None], files_per_batch: int = 1,
-                    name: str | None = None) -> None:
+                    apply_batch: Callable[[DataFrame, int], None], files_per_batch: int = 1) -> None:
     """Process every file landed under ``landing`` (parquet) and stop.
 
     Files are taken oldest first, ``files_per_batch`` per micro-batch; the
@@ -19,9 +22,46 @@ def run_file_stream(spark: SparkSession, landing: str, schema, checkpoint: str,
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing))
-    writer = (stream.writeStream.foreachBatch(apply_batch)
-              .option("checkpointLocation", checkpoint)
-              .trigger(availableNow=True))
-    if name:
-        writer = writer.queryName(name)
-    writer.start().awaitTermination()
+    (stream.writeStream.foreachBatch(apply_batch)
+     .option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True)
+     .start().awaitTermination())
+
+
+def append_once(rows: DataFrame, base: str, epoch: int) -> None:
+    """Add a micro-batch to the dataset at ``base``, unless it was added before the stream stopped."""
+    last = store.current_version(rows.sparkSession, base)
+    if last is None or int(last) < epoch:
+        store.append_rows(rows, base, epoch)
+
+
+def run_unit_stream(spark: SparkSession, landing: str, schema, store_dir: str, checkpoint: str, unit: str, table: str,
+                    apply_unit: Callable[[DataFrame, Any], None], files_per_batch: int = 100, all_landed: bool = True) -> None:
+    """Apply landed rows unit by unit (a date, a run or a batch), each once all of it has landed.
+
+    Units land one after another, each in any number of files.  Rows wait in a
+    table of arrivals until a row of a later unit has landed; the last unit is applied
+    at the end when the caller says that ``all_landed``, else by a later call.
+    ``apply_unit`` writes the unit into ``table``, whose version names it, so
+    a restarted stream neither repeats nor skips one.
+    """
+    arrivals = f"{store_dir.rstrip('/')}/arrivals"
+    kind = next(f.dataType for f in schema.fields if f.name == unit)
+
+    def apply_complete(with_last: bool) -> None:
+        waiting, done = store.read_latest(spark, arrivals), store.current_version(spark, table)
+        if waiting is None:
+            return
+        if done is not None:
+            waiting = waiting.where(F.col(unit) > F.lit(done).try_cast(kind))
+        units = [r[0] for r in waiting.select(unit).distinct().where(F.col(unit).isNotNull()).orderBy(unit).collect()]
+        for value in units if with_last else units[:-1]:
+            apply_unit(waiting.where(F.col(unit) == F.lit(value)), value)
+
+    def apply_batch(batch: DataFrame, epoch: int) -> None:
+        append_once(batch, arrivals, epoch)
+        apply_complete(with_last=False)
+
+    run_file_stream(spark, landing, schema, checkpoint, apply_batch, files_per_batch)
+    if all_landed:
+        apply_complete(with_last=True)

@@ -1,35 +1,21 @@
-"""News refresh over landed feed responses, one run at a time.
-
-Each micro-batch holds whole runs.  Titles never stored before are appended
-with the row of their earliest run; the stored table is the history plus
-every batch's increment.
-"""
+"""News refresh over landed feed responses, one run at a time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlewick import schemas
 from candlewick.operators import news as news_ops
+from candlewick.plans.news import prepare_news_refresh
 from candlewick.sources import store
-from candlewick.streaming.common import run_file_stream
+from candlewick.streaming.common import run_unit_stream
 
 
-def refresh_news_stream(spark: SparkSession, stored: DataFrame, landing: str, store_dir: str,
-                        checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Apply every landed run and return the final headline table."""
+def refresh_news_stream(spark: SparkSession, stored: DataFrame, landing: str, store_dir: str, checkpoint: str,
+                        files_per_batch: int = 100, all_landed: bool = True) -> DataFrame:
+    """Apply every run whose responses have all landed and return the headline table."""
     stored = stored.select(*schemas.NEWS_COLUMNS)
-    added_dir = f"{store_dir.rstrip('/')}/added"
-    store.seed_deltas(stored.withColumn("run_id", F.lit(None).cast("bigint")), added_dir)
-
-    def apply_batch(batch: DataFrame, epoch: int) -> None:
-        # only the stored titles that the batch's candidates carry are looked up
-        earlier = store.read_deltas(spark, added_dir, before=epoch)
-        current = stored.unionByName(earlier.select(*schemas.NEWS_COLUMNS))
-        new = news_ops.first_new_rows(news_ops.run_candidates(batch), current).select(*schemas.NEWS_COLUMNS, "run_id")
-        store.write_delta(new, added_dir, epoch)
-
-    run_file_stream(spark, landing, schemas.NEWS_PAYLOADS, checkpoint, apply_batch, files_per_batch)
-    added = store.read_deltas(spark, added_dir).select(*schemas.NEWS_COLUMNS)
-    return news_ops.stored_titles_once(stored).unionByName(added)
+    run_unit_stream(spark, landing, schemas.NEWS_PAYLOADS, store_dir, checkpoint, "run_id", f"{store_dir}/sentiment_history",
+                    lambda rows, run: prepare_news_refresh(stored, rows, store_dir, str(run)).write(), files_per_batch, all_landed)
+    table = store.read_latest(spark, f"{store_dir}/sentiment_history")
+    return news_ops.stored_titles_once(stored) if table is None else table

@@ -2,54 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick import schemas
 from candlewick.operators import pcr as pcr_ops
 from candlewick.operators import pcr_update
-from candlewick.plans.options import chain_strike_ratios
+from candlewick.plans.options import prepare_pcr_refresh
 from candlewick.session import materialize
 from candlewick.sources import eod_files, store
-from candlewick.streaming.common import run_file_stream
+from candlewick.streaming.common import append_once, run_file_stream, run_unit_stream
 
-KEY = ["company", "trade_date", "strike_pr"]
-TABLE_COLUMNS = (*schemas.PCR_COLUMNS, *schemas.PCR_FEATURE_COLUMNS)
 
-
-def _current_table(stored: DataFrame, deltas: DataFrame) -> DataFrame:
-    """History with every increment applied: per key the latest increment replaces the stored row.
-
-    Only the increments are regrouped; the history is filtered by their keys.
-    """
-    w = Window.partitionBy(*KEY).orderBy(F.desc("epoch"))
-    latest = (deltas.withColumn("_c", F.row_number().over(w)).filter(F.col("_c") == 1)
-              .select(*TABLE_COLUMNS))
-    base = pcr_update.with_unset_features(stored).join(latest.select(*KEY), KEY, "left_anti")
-    return base.unionByName(latest)
-
-
-def refresh_pcr_stream(spark: SparkSession, stored: DataFrame, universe: DataFrame, landing: str,
-                       store_dir: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Apply chain responses in date order (each landed file one whole date) and return the final table.
-
-    Each batch writes only the rows it appended or whose features it set;
-    the history is read, never regrouped or rewritten.
-    """
-    changed_dir = f"{store_dir.rstrip('/')}/changed"
-    store.seed_deltas(pcr_update.with_unset_features(stored), changed_dir)
-
-    def apply_batch(batch: DataFrame, epoch: int) -> None:
-        earlier = store.read_deltas(spark, changed_dir, before=epoch)
-        current = (pcr_update.with_unset_features(stored).withColumn("_epoch", F.lit(-1))
-                   .unionByName(earlier.select(*TABLE_COLUMNS, F.col("epoch").alias("_epoch"))))
-        new = materialize(chain_strike_ratios(batch, universe))
-        changed = pcr_update.update_pcr(current, new, changes_only=True)
-        store.write_delta(changed, changed_dir, epoch)
-        new.unpersist()
-
-    run_file_stream(spark, landing, schemas.CHAIN_SNAPSHOTS, checkpoint, apply_batch, files_per_batch)
-    return _current_table(stored, store.read_deltas(spark, changed_dir))
+def refresh_pcr_stream(spark: SparkSession, stored: DataFrame, universe: DataFrame, landing: str, store_dir: str,
+                       checkpoint: str, files_per_batch: int = 100, all_landed: bool = True) -> DataFrame:
+    """Apply the chain responses of every date that has landed whole, in date order, and return the stored ratios."""
+    run_unit_stream(spark, landing, schemas.CHAIN_SNAPSHOTS, store_dir, checkpoint, "snapshot_date", f"{store_dir}/pcr_history",
+                    lambda rows, day: prepare_pcr_refresh(stored, rows, universe, store_dir, day.isoformat()).write(), files_per_batch, all_landed)
+    table = store.read_latest(spark, f"{store_dir}/pcr_history")
+    return pcr_update.with_unset_features(stored) if table is None else table
 
 
 def eod_pcr_summary_stream(spark: SparkSession, universe: DataFrame, landing: str, store_dir: str,
@@ -61,21 +32,21 @@ def eod_pcr_summary_stream(spark: SparkSession, universe: DataFrame, landing: st
     over the deduplicated rows of all batches.
     """
     rows_dir = f"{store_dir.rstrip('/')}/rows"
-    template = spark.createDataFrame([], schemas.EOD_OPTIONS)
-    store.seed_deltas(eod_files.tracked_stock_options(template, universe), rows_dir)
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
         fresh = materialize(eod_files.tracked_stock_options(batch, universe))
-        # a repeated file repeats its trade date: only earlier rows of the dates landing now are
-        # looked up, a filter the Parquet reader applies to row-group statistics
-        days = [r[0] for r in fresh.select("trade_date").distinct().collect()]
-        earlier = store.read_deltas(spark, rows_dir, before=epoch).filter(F.col("trade_date").isin(days))
-        seen = earlier.select("file_name", "line_no").join(
-            fresh.select("file_name", "line_no"), ["file_name", "line_no"], "left_semi")
-        store.write_delta(fresh.join(seen, ["file_name", "line_no"], "left_anti").sortWithinPartitions("trade_date"),
-                          rows_dir, epoch)
-        fresh.unpersist()
+        earlier = store.read_latest(spark, rows_dir)
+        if earlier is not None:
+            # a repeated file repeats its trade date: only earlier rows of the dates landing now are
+            # looked up, a filter the Parquet reader applies to row-group statistics
+            days = [r[0] for r in fresh.select("trade_date").distinct().collect()]
+            seen = earlier.filter(F.col("trade_date").isin(days)).select("file_name", "line_no").join(
+                fresh.select("file_name", "line_no"), ["file_name", "line_no"], "left_semi")
+            fresh = fresh.join(seen, ["file_name", "line_no"], "left_anti")
+        append_once(fresh.sortWithinPartitions("trade_date"), rows_dir, epoch)
 
     run_file_stream(spark, landing, schemas.EOD_OPTIONS, checkpoint, apply_batch, files_per_batch)
-    rows = store.read_deltas(spark, rows_dir)
+    rows = store.read_latest(spark, rows_dir)
+    if rows is None:
+        rows = eod_files.tracked_stock_options(spark.createDataFrame([], schemas.EOD_OPTIONS), universe)
     return pcr_ops.daily_pcr_summary(rows)

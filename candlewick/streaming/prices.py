@@ -1,63 +1,29 @@
-"""Price refresh over landed quote batches.
-
-Each landed batch adds the usable bars newer than the last stored date of
-their symbol, that date taken after every earlier batch; bars already stored
-are never revised.  Within one micro-batch several landing batches are
-applied in ``batch_id`` order at once: a bar of batch b is kept when it is
-newer than the stored mark and than every usable bar (up to the run date) of
-earlier batches of its symbol, a running maximum over batches.
-"""
+"""Price refresh over landed quote batches, one batch at a time."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from candlewick import config, schemas
-from candlewick.operators.bars import normalize_bars
 from candlewick.operators.price_features import price_features
-from candlewick.session import materialize
+from candlewick.plans.prices import prepare_price_refresh
 from candlewick.sources import store
-from candlewick.sources.quotes import ingest_quotes
-from candlewick.streaming.common import run_file_stream
+from candlewick.streaming.common import run_unit_stream
 
 
-def bars_after_marks(marks: DataFrame, usable: DataFrame, as_of: dt.date) -> DataFrame:
-    """Bars of several landing batches applied in batch order after per-symbol marks.
+def refresh_prices_stream(spark: SparkSession, history: DataFrame, universe: DataFrame, landing: str, store_dir: str,
+                          checkpoint: str, as_of: dt.date = config.RUN_DATE, files_per_batch: int = 100, all_landed: bool = True) -> DataFrame:
+    """Apply every quote batch that has landed whole and return all bars with their features.
 
-    ``marks``: (symbol, last_date).  ``usable``: ingested bars with ``batch_id``.
+    A batch adds the usable bars newer than the last date of their symbol after
+    all earlier batches; bars stored already are never revised.
     """
-    due = usable.filter(F.col("trade_date") <= F.lit(as_of))
-    per_batch = due.groupBy("symbol", "batch_id").agg(F.max("trade_date").alias("_top"))
-    earlier = Window.partitionBy("symbol").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    reach = per_batch.withColumn("_reach", F.max("_top").over(earlier)).drop("_top")
-    return (due.join(marks, "symbol").join(reach, ["symbol", "batch_id"])
-            .filter((F.col("trade_date") > F.col("last_date"))
-                    & (F.col("_reach").isNull() | (F.col("trade_date") > F.col("_reach"))))
-            .select(*schemas.BAR_COLUMNS))
-
+    def apply_batch(rows: DataFrame, batch: int) -> None:
+        prepare_price_refresh(history, rows, universe, store_dir, as_of, str(batch)).write()
 
-def refresh_prices_stream(spark: SparkSession, history: DataFrame, universe: DataFrame, landing: str,
-                          store_dir: str, checkpoint: str, as_of: dt.date = config.RUN_DATE) -> DataFrame:
-    """Apply every landed quote batch, then return price features over the merged bars.
-
-    ``history``: stored bars.  Added bars go to ``store_dir/added/epoch=<n>``.
-    """
-    history = normalize_bars(history)
-    added_dir = f"{store_dir.rstrip('/')}/added"
-    store.seed_deltas(history.select(*schemas.BAR_COLUMNS), added_dir)
-    # one row per symbol, computed once for all batches
-    base_marks = materialize(history.groupBy("symbol").agg(F.max("trade_date").alias("last_date")))
-
-    def apply_batch(batch: DataFrame, epoch: int) -> None:
-        earlier = store.read_deltas(spark, added_dir, before=epoch)
-        marks = (base_marks.unionByName(earlier.groupBy("symbol").agg(F.max("trade_date").alias("last_date")))
-                 .groupBy("symbol").agg(F.max("last_date").alias("last_date")))
-        usable = ingest_quotes(batch, universe).bars
-        store.write_delta(bars_after_marks(marks, usable, as_of), added_dir, epoch)
-
-    run_file_stream(spark, landing, schemas.QUOTES, checkpoint, apply_batch)
-    added = store.read_deltas(spark, added_dir).select(*schemas.BAR_COLUMNS)
-    return price_features(history.unionByName(added))
+    run_unit_stream(spark, landing, schemas.QUOTES, store_dir, checkpoint, "batch_id", f"{store_dir}/bar_history",
+                    apply_batch, files_per_batch, all_landed)
+    table = store.read_latest(spark, f"{store_dir}/price_features")
+    return price_features(history) if table is None else table

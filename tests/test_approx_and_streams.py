@@ -7,11 +7,10 @@ import math
 
 from pyspark.sql import functions as F
 
-from candlewick import schemas
+from candlewick.operators.bars import new_bars, upsert_bars
 from candlewick.plans import news, options
 from candlewick.sources.quotes import ingest_quotes
 from candlewick.sources.tables import read_table
-from candlewick.streaming.prices import bars_after_marks
 
 
 def test_approx_distinct_headlines_close_to_exact(spark, sf001):
@@ -51,9 +50,12 @@ def test_price_batches_apply_in_order(spark, sf001):
     history = read_table(spark, sf001, "bar_history")
     usable = ingest_quotes(read_table(spark, sf001, "quotes"), read_table(spark, sf001, "universe")).bars
     as_of = dt.date(2024, 6, 28)
-    marks = history.groupBy("symbol").agg(F.max("trade_date").alias("last_date"))
-    got = {(r["symbol"], r["trade_date"]): r["close"] for r in bars_after_marks(marks, usable, as_of).collect()}
-    last = {r["symbol"]: r["last_date"] for r in marks.collect()}
+    last = {r["symbol"]: r["last_date"] for r in history.groupBy("symbol").agg(F.max("trade_date").alias("last_date")).collect()}
+    bars, got = history, {}
+    for batch in [r[0] for r in usable.select("batch_id").distinct().orderBy("batch_id").collect()]:
+        added = new_bars(bars, usable.where(F.col("batch_id") == batch), as_of)
+        got |= {(r["symbol"], r["trade_date"]): r["close"] for r in added.collect()}
+        bars = upsert_bars(bars, added)
     want = {}
     quotes = [r.asDict() for r in usable.collect()]
     for batch in sorted({q["batch_id"] for q in quotes}):
@@ -63,5 +65,4 @@ def test_price_batches_apply_in_order(spark, sf001):
             want[(q["symbol"], q["trade_date"])] = q["close"]
         for q in added:
             last[q["symbol"]] = max(last[q["symbol"]], q["trade_date"])
-    assert got == want
-    assert set(schemas.BAR_COLUMNS) <= set(bars_after_marks(marks, usable, as_of).columns)
+    assert got and got == want

@@ -2,38 +2,93 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
+from candlewick.operators import pcr_update
+from candlewick.operators.bars import new_bars, upsert_bars
+from candlewick.operators.price_features import price_features
 from candlewick.plans import news, options
+from candlewick.sources.quotes import ingest_quotes
 from candlewick.sources.tables import read_table
 from candlewick.streaming.news import refresh_news_stream
-from candlewick.streaming.options import eod_pcr_summary_stream
+from candlewick.streaming.options import eod_pcr_summary_stream, refresh_pcr_stream
+from candlewick.streaming.prices import refresh_prices_stream
 
 
-def _land(df, landing, key, values, start):
+def _land(df, landing, key, values, start, rows_per_file=0):
+    """One folder for each value, in landing order, with one or more files."""
     for i, value in enumerate(values, start):
-        df.filter(F.col(key) == value).coalesce(1).write.mode("overwrite").parquet(f"{landing}/part{i:05d}")
+        part = f"{landing}/part{i:05d}"
+        df.filter(F.col(key) == value).coalesce(1).write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(part)
+        for name in os.listdir(part):
+            os.utime(f"{part}/{name}", (1.7e9 + 10 * i, 1.7e9 + 10 * i))
 
 
 def _rows(df):
-    return sorted(map(tuple, df.collect()), key=repr)
+    return sorted(map(tuple, df.select(*sorted(df.columns)).collect()), key=repr)
 
 
-def test_news_stream_resumes(spark, data_dir, scratch):
+def test_news_stream_waits_for_whole_runs(spark, data_dir, scratch):
     root = str(data_dir / "sf0.001")
     payloads = read_table(spark, root, "news_payloads")
     runs = [r[0] for r in payloads.select("run_id").distinct().orderBy("run_id").collect()]
-    half = len(runs) // 2
     stored = read_table(spark, root, "sentiment_history")
-    glob = f"{scratch}/landing/*/*.parquet"
-    _land(payloads, f"{scratch}/landing", "run_id", runs[:half], 0)
-    refresh_news_stream(spark, stored, glob, f"{scratch}/store", f"{scratch}/ckpt", files_per_batch=2).count()
-    _land(payloads, f"{scratch}/landing", "run_id", runs[half:], half)
-    final = refresh_news_stream(spark, stored, glob, f"{scratch}/store", f"{scratch}/ckpt", files_per_batch=2)
-    assert _rows(final) == _rows(news.update_news(spark, root))
-    # a third start with nothing new changes nothing
-    again = refresh_news_stream(spark, stored, glob, f"{scratch}/store", f"{scratch}/ckpt", files_per_batch=2)
-    assert _rows(again) == _rows(final)
+    glob, half = f"{scratch}/landing/*/*.parquet", len(runs) // 2
+
+    def stream(all_landed):
+        return refresh_news_stream(spark, stored, glob, f"{scratch}/store", f"{scratch}/ckpt", 5, all_landed)
+
+    first = payloads.where(F.col("request_seq") % 2 == 0)
+    _land(payloads, f"{scratch}/landing", "run_id", runs[:half], 0, 1)
+    _land(first, f"{scratch}/landing", "run_id", runs[half:half + 1], half, 1)  # half of a run's responses
+    assert _rows(stream(False)) == _rows(_news_after(spark, root, payloads.where(F.col("run_id") < runs[half]), scratch))
+    _land(payloads.where(F.col("request_seq") % 2 == 1), f"{scratch}/landing", "run_id", runs[half:half + 1], half + 1, 1)
+    _land(payloads, f"{scratch}/landing", "run_id", runs[half + 1:], half + 2, 1)
+    final = _rows(stream(True))
+    assert final == _rows(news.update_news(spark, root))
+    assert _rows(stream(True)) == final  # another start with nothing new changes nothing
+
+
+def _news_after(spark, root, payloads, scratch):
+    payloads.write.parquet(f"{scratch}/some/news_payloads.parquet")
+    read_table(spark, root, "sentiment_history").write.parquet(f"{scratch}/some/sentiment_history.parquet")
+    return news.update_news(spark, f"{scratch}/some")
+
+
+def test_options_stream_equals_the_batch_with_one_file_for_each_response(spark, data_dir, scratch, monkeypatch):
+    root = str(data_dir / "sf0.001")
+    snaps = read_table(spark, root, "chain_snapshots").where("snapshot_date <= '2024-06-20'")
+    days = [r[0] for r in snaps.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    stored, universe = read_table(spark, root, "pcr_history"), read_table(spark, root, "universe")
+    _land(snaps, f"{scratch}/landing", "snapshot_date", days, 0, 1)
+
+    def stream():
+        return refresh_pcr_stream(spark, stored, universe, f"{scratch}/landing/*/*.parquet", f"{scratch}/store", f"{scratch}/ckpt", 3)
+
+    def stopped(*args):
+        raise OSError("disk gone")
+
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="disk gone"):
+        broken.setattr(options, "replace_groups", stopped)
+        stream()
+    want = pcr_update.update_pcr(stored, options.chain_strike_ratios(snaps, universe))
+    assert _rows(stream()) == _rows(want)
+
+
+def test_price_stream_applies_split_batches_in_order(spark, data_dir, scratch):
+    root = str(data_dir / "sf0.001")
+    quotes, history, universe = (read_table(spark, root, t) for t in ("quotes", "bar_history", "universe"))
+    batches = [r[0] for r in quotes.select("batch_id").distinct().orderBy("batch_id").collect()]
+    _land(quotes, f"{scratch}/landing", "batch_id", batches, 0, 7)
+    got = refresh_prices_stream(spark, history, universe, f"{scratch}/landing/*/*.parquet", f"{scratch}/store", f"{scratch}/ckpt", files_per_batch=2)
+    bars = history.select("symbol", "trade_date", "open", "high", "low", "close", "volume")
+    for batch in batches:
+        added = new_bars(bars, ingest_quotes(quotes.where(F.col("batch_id") == batch), universe).bars)
+        bars = upsert_bars(bars, added)
+    assert _rows(got) == _rows(price_features(bars)) and bars.count() > history.count()
 
 
 def test_exchange_file_stream_counts_repeated_files_once(spark, data_dir, scratch):
