@@ -30,7 +30,7 @@ from candlewick.llm.staging import staged
 
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S | re.I)
+    r"""|<(/?)([a-z][a-z0-9:-]*)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)>|<[!?/][^>]*>""", re.S | re.I)
 # elements that run on within a line of text, and those that never hold any
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike "
                    "strong sub sup time tt u var wbr rt rp".split())
@@ -43,12 +43,18 @@ CHROME = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|n
           r"subscribe|subscription|signup|login|comments?|replies|respond|disqus|sidebar|widget|related|recommended|share|sharing|social|"
           r"menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|toolbar|masthead|site-header|page-header|footer|copyright|complementary|contentinfo|search)")
 BESIDE = r"(?:main|site|page|global|top|bottom|left|right|primary|secondary|area|bar|box|buttons?|form|icons?|items?|links?|list|posts?|section|\d+)"
+INLINE_CHROME = re.compile(r"(?:[a-z]+[-_])?(?:ads?|advert\w*|sponsored|promo\w*|share|sharing|social)(?:[-_](?:buttons?|icons?|links?|bar|box))?")
 CHROME_NAME = re.compile(rf"(?:{BESIDE}[-_]+)*{CHROME}(?:[-_]+(?:{CHROME}|{BESIDE}))*")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 ARTICLE = re.compile(r"(?:^|/)(?:article|main)(?=[./]|$)")
 LONGEST_GROUP = 8
 
 
+def names_of(attributes: str) -> str:
+    """Words of an element's class, id and role."""
+    return " ".join(x.strip("\"'") for x in NAMES.findall(attributes)).lower()
+
+
 def text_slots(html: str) -> list[tuple[str, str]]:
     """Path and text of every block with text, in page order; ``!`` marks a path inside page furniture.
 
@@ -60,7 +66,7 @@ def text_slots(html: str) -> list[tuple[str, str]]:
     stack: list[tuple[str, int]] = []  # open blocks: tag and number
     articles: list[tuple[str, list[int]]] = []  # tag and the numbers of the blocks around it
     words: list[str] = []
-    at = 0
+    at, hidden, depth = 0, "", 0  # the advert or share link inside a line that is open
 
     def flush() -> None:
         if text := " ".join("".join(words).split()):
@@ -76,12 +82,20 @@ def text_slots(html: str) -> list[tuple[str, str]]:
                 return
 
     for m in TAG.finditer(html):
-        if m.start() > at:
+        if m.start() > at and not hidden:
             words.append(unescape(html[at:m.start()]))
         at = m.end()
         tag = (m[3] or "").lower()
-        if not tag or tag in INLINE:
+        if not tag:
+            continue
+        if tag in INLINE:
+            if hidden == tag:
+                depth += -1 if m[2] else 1
+                hidden = hidden if depth else ""
+            elif not hidden and not m[2] and any(map(INLINE_CHROME.fullmatch, names_of(m[4]).split())):
+                hidden, depth = tag, 1
             continue
+        hidden = ""  # at the latest a new block ends it
         if tag == "br":
             words.append(" ")
             continue
@@ -93,14 +107,14 @@ def text_slots(html: str) -> list[tuple[str, str]]:
             if tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
                 leave({"dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}.get(tag, (tag,)),
                       ("ul", "ol", "dl", "table", "select"))
-            names = " ".join(x.strip("\"'") for x in NAMES.findall(m[4])).lower()
+            names = names_of(m[4])
             chrome = tag in CHROME_TAGS or (tag not in ("body", "html") and any(map(CHROME_NAME.fullmatch, names.split())))
             if tag in ("article", "main"):
                 articles.append((tag, [number for _, number in stack]))
             kind = ".".join([tag, *sorted(set(re.findall(r"[a-z][a-z-]*", names)))])
             blocks.append((stack[-1][1] if stack else 0, kind, chrome))
             stack.append((tag, len(blocks) - 1))
-    if at < len(html):
+    if at < len(html) and not hidden:
         words.append(unescape(html[at:]))
     flush()
     around = [within for tag, within in articles if tag == "main"]
@@ -174,6 +188,8 @@ def article_paths(wrapper: list[list], pages: int) -> list[str]:
 def article_text(found: list[tuple[str, str]], rule: str | None) -> str:
     """The article of a page with the slots ``found``, read through its host's wrapper.
 
+    It reaches from the first to the last slot whose text is the page's own;
+    template text between them, such as the headings of a recipe, belongs to it.
     Two pages that share most of their article are copies of one another, so
     what they share is no template; nor is it when a page has nothing else.
     """
@@ -191,6 +207,7 @@ def article_text(found: list[tuple[str, str]], rule: str | None) -> str:
         own = [k for k in article if k not in template]
         if not own or (count == 2 and 2 * sum(len(found[k][1]) for k in own) < sum(len(found[k][1]) for k in article)):
             own = article
+        own = [k for k in article if own[0] <= k <= own[-1]] if own else own
     return "\n\n".join(found[k][1] for k in own)
 
 
@@ -251,7 +268,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     space within a block becomes one space.  A page that is null or has no
     article text gives an empty text.  Pages without a url share one wrapper.
     A page with none of its host's article slots is read by a wrapper of its own.
-    Text that four fifths of a host's pages repeat in the same block is left out.
+    Text that four fifths of a host's pages repeat in the same block is left out
+    before and after the page's own text, not within it.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))

@@ -61,20 +61,38 @@ def test_pages_without_an_article_element_keep_all_their_text(spark):
     assert found[3][0] == "one" and found[4] == found[5] == ["two", "y", "three"]
 
 
-def test_text_that_all_pages_of_a_host_repeat_is_left_out(spark):
+def test_text_that_all_pages_of_a_host_repeat_around_the_article_is_left_out(spark):
     def page(k):
         lines = "".join(f"<p>line {k} {n}</p>" for n in range(k))
-        return f"<body><div class=top>Daily paper</div><article><h1>Title {k}</h1>{lines}<p>Read more in our paper.</p><p>end {k}</p></article>"
+        return f"<body><div class=top>Daily paper</div><article><h1>Title {k}</h1>{lines}<p>What happened next</p><p>end {k}</p><p>Read more in our paper.</p></article>"
     rows = [(k, f"http://a.example/{k}", page(k)) for k in range(1, 6)]
     rows += [(k, f"http://b.example/{k}", page(9)) for k in (6, 7)]
     rows += [(k, f"http://c.example/{k}", page(9).replace("end 9", f"end {k}")) for k in (8, 9)]
     found = {r.page_id: r.text.split("\n\n") for r in wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     for k in range(1, 6):
-        assert found[k] == [f"Title {k}", *(f"line {k} {n}" for n in range(k)), f"end {k}"]
-    assert found[6] == found[7] and len(found[6]) == 12
-    assert found[8][:-1] == found[9][:-1] == found[6][:-1] and found[8][-1] == "end 8"
+        assert found[k] == [f"Title {k}", *(f"line {k} {n}" for n in range(k)), "What happened next", f"end {k}"]
+    assert found[6] == found[7] and len(found[6]) == 13
+    assert found[8][:11] == found[9][:11] == found[6][:11] and found[8][11] == "end 8"
 
 
+def test_headings_that_every_recipe_has_stay_in_it(spark):
+    def page(k):
+        return (f"<body><div class=text><p>Kitchen Times</p><h1>Dish {k}</h1><h2>Summary</h2><p>Number {k}.</p><h2>Ingredients</h2>"
+                f"<ul><li>salt</li><li>{k} eggs</li></ul><h2>Method</h2><p>Stir {k} times.</p></div>")
+    rows = [(k, f"http://a.example/{k}", page(k)) for k in range(6)]
+    found = {r.page_id: r.text.split("\n\n") for r in wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[k] == [f"Dish {k}", "Summary", f"Number {k}.", "Ingredients", "salt", f"{k} eggs", "Method", f"Stir {k} times."] for k in range(6))
+
+
+def test_tags_are_read_as_browsers_do():
+    def texts(html):
+        return [text for _, text in wrappers.text_slots(html)]
+    assert texts("<p data-x=Bob's>one</p><p>it's two</p>") == ["one", "it's two"]
+    assert texts("<p title='a > b' alt=\"<p>\">one</p><p title=\"open>two</p>") == ["one", "two"]
+    assert texts("<p>Go <a class=advert>Buy <a>now</a></a>on <span class='share-buttons'>Share</span>and <em class=note>on</em>.") == ["Go on and on."]
+    assert texts("<p>Go <a class=ad>Buy now<p>two") == ["Go", "two"]
+    assert texts("<p " + "a=\"b\" " * 5000) == ["<p " + ("a=\"b\" " * 5000).strip()]
+
 def test_each_speaker_is_the_assistant_once(spark):
     # made-up chat turns
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bo", "Hello <|end|>"), (1, 2, "bo", "Hello <|end|>"), (1, 3, "cy", None), (2, 0, None, "alone")]
