@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from candlewick.llm.arrays import slices, split_words
 from candlewick.llm.decontaminate import WORD_BYTES
 from candlewick.llm.ordering import numbered
+from candlewick.llm.staging import staged
 
 BUCKETS = 10_000
 ROWS = 128  # documents whose counts are held densely at once
@@ -170,6 +171,6 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 25, min_words: i
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).cast("binary"), 256)
     share = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 2.0**32
     scored = weighed.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(share)))).withColumn("fit", F.col("n_words") >= min_words)
-    ordered = numbered(scored, F.desc("fit"), F.desc("score"), F.asc_nulls_last("doc_id"))
+    ordered = numbered(staged(scored), F.desc("fit"), F.desc("score"), F.asc_nulls_last("doc_id"))
     drawn = percent * ordered.where("fit").count() // 100
     return ordered.select("doc_id", "n_features", "weight", "score", F.when(F.col("position") < drawn, F.col("position") + 1).alias("rank"))
