@@ -198,7 +198,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def drop_unknown(docs: DataFrame, model: LanguageModel, min_score: float = 0.35) -> DataFrame:
+def drop_unknown(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
     """``docs`` without texts that are null, have no letter, or fit no language with probability ``min_score``.
 
     A model that knows no language, because no text was labelled, tells nothing
