@@ -160,12 +160,12 @@ def run_candidates(payloads: DataFrame, observation=None) -> DataFrame:
 
 
 def name_table(universe: DataFrame) -> DataFrame:
-    """Lower-cased names of each symbol (symbol, company, aliases) with their first word."""
+    """Names of each symbol (symbol, company, aliases), spaced for whole-word search, with their first word."""
     names = universe.select("symbol", F.explode(F.array_union(F.array("symbol", "company"),
                                                               F.coalesce("aliases", F.array()))).alias("name"))
     return (names.filter(F.col("name").isNotNull())
             .select("symbol", F.lower("name").alias("name"))
-            .withColumn("token", text.first_alnum_token(F.col("name")))
+            .withColumns({"token": text.first_alnum_token(F.col("name")), "name": text.spaced(F.col("name"))})
             .filter(F.length("token") > 0)
             .distinct())
 
@@ -180,10 +180,11 @@ def tag_rows(rows: DataFrame, universe: DataFrame, title_col: str = "title") ->
     nothing are dropped; a row naming a symbol through several spellings
     appears once for it.
     """
-    words = rows.withColumn("_token", F.explode(text.alnum_tokens(F.col(title_col))))
+    words = rows.withColumn("_spaced", text.spaced(F.col(title_col))).withColumn(
+        "_token", F.explode(text.alnum_tokens(F.col(title_col))))
     pairs = words.join(name_table(universe).withColumnRenamed("token", "_token"), "_token")
-    return (pairs.filter(text.mentions(F.col(title_col), F.col("name")))
-            .drop("_token", "name").distinct())
+    return (pairs.filter(F.contains("_spaced", "name"))
+            .drop("_spaced", "_token", "name").distinct())
 
 
 def tag_entities(titles: DataFrame, universe: DataFrame, title_col: str = "title") -> DataFrame:

@@ -14,7 +14,7 @@ from candlewick import schemas
 from candlewick.functions import levels, signals
 from candlewick.operators import windows
 from candlewick.operators.bars import normalize_bars, usable_bars
-from candlewick.operators.recurrences import with_recurrences
+from candlewick.operators.recurrences import CLOSE_ONLY, with_recurrences
 
 KEY = ("symbol", "trade_date")
 
@@ -24,8 +24,8 @@ def _w():
 
 
 def recurrence_table(bars: DataFrame, which: tuple[str, ...]) -> DataFrame:
-    base = bars.select("symbol", "trade_date", "high", "low", "close")
-    return with_recurrences(base, which)
+    ranges = () if set(which) <= set(CLOSE_ONLY) else ("high", "low")
+    return with_recurrences(bars.select("symbol", "trade_date", *ranges, "close"), which)
 
 
 def ema20_table(bars: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 EMA, MACD, RSI, Wilder ATR, Wilder ADX and the parabolic SAR are
 recurrences: each row depends on the previous row's state, which no window
 frame expresses without quadratic cost.  They run in one Arrow-batched
-``groupBy("symbol").applyInPandas`` pass that sorts a symbol's bars once and
-walks them in date order.  A symbol holds one bar per session, so a group
+``groupBy("symbol").applyInPandas`` pass that sorts a symbol's bars once.  All
+but the SAR are exponential averages of whole columns; the SAR's next step
+depends on the side it is on, so it walks the bars in date order.  A symbol holds one bar per session, so a group
 is bounded by the length of its history (about 250 rows a year), never by
 the size of the table; parallelism grows with the number of symbols.
 
@@ -13,8 +14,6 @@ Row numbers are 0-based within a symbol and count stored rows, not days.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -36,118 +35,69 @@ RECURRENCE_COLUMNS = {
     "sar_distance": ("sar_diff", "rolling_sar_5"),
 }
 
+CLOSE_ONLY = ("ema20", "macd", "rsi")  # need neither high nor low
 
-def ema_series(x: list[float], n: int) -> list[float]:
-    """y_0 = x_0; y_i = a*x_i + (1-a)*y_{i-1} with a = 2/(n+1)."""
-    a = 2.0 / (n + 1)
-    out = []
-    y = None
-    for v in x:
-        y = v if y is None else a * v + (1 - a) * y
-        out.append(y)
-    return out
+
+def smooth(x: np.ndarray, alpha: float) -> np.ndarray:
+    """y_0 = x_0; y_i = alpha*x_i + (1-alpha)*y_{i-1}."""
+    return pd.Series(x, dtype="float64").ewm(alpha=alpha, adjust=False).mean().to_numpy(copy=True)
 
 
-def ema20(close: list[float]) -> list[float | None]:
-    y = ema_series(close, 20)
-    return [v if i >= 19 else None for i, v in enumerate(y)]
+def shown_from(x: np.ndarray, row: int) -> np.ndarray:
+    """``x`` with NaN before ``row``."""
+    return np.where(np.arange(len(x)) >= row, x, np.nan)
 
 
-def macd(close: list[float]) -> tuple[list, list, list]:
+def ema20(close: np.ndarray) -> np.ndarray:
+    return shown_from(smooth(close, 2 / 21), 19)
+
+
+def macd(close: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """MACD line from row 25, its 9-row EMA seeded at row 25 shown from row 33, and their gap."""
-    e12, e26 = ema_series(close, 12), ema_series(close, 26)
-    line = [e12[i] - e26[i] if i >= 25 else None for i in range(len(close))]
-    a = 2.0 / 10
-    signal: list[float | None] = [None] * len(close)
-    s = None
-    for i in range(25, len(close)):
-        s = line[i] if s is None else a * line[i] + (1 - a) * s
-        signal[i] = s if i >= 33 else None
-    hist = [m - s if m is not None and s is not None else None for m, s in zip(line, signal)]
-    return line, signal, hist
-
-
-def rsi(close: list[float], n: int = 14) -> list[float | None]:
-    """Relative strength index with Wilder-style smoothing of gains and losses."""
-    out: list[float | None] = []
-    up = down = 0.0
-    for i, c in enumerate(close):
-        if i == 0:
-            gain = loss = 0.0
-            up, down = gain, loss
-        else:
-            diff = c - close[i - 1]
-            gain, loss = max(diff, 0.0), max(-diff, 0.0)
-            up = gain / n + (n - 1) / n * up
-            down = loss / n + (n - 1) / n * down
-        if i < n - 1:
-            out.append(None)
-        elif down == 0:
-            out.append(100.0)
-        else:
-            out.append(100 - 100 / (1 + up / down))
-    return out
+    line = shown_from(smooth(close, 2 / 13) - smooth(close, 2 / 27), 25)
+    signal = shown_from(np.concatenate([line[:25], smooth(line[25:], 2 / 10)]), 33)
+    return line, signal, line - signal
 
 
-def true_range(high: list[float], low: list[float], close: list[float]) -> list[float]:
-    tr = []
-    for i in range(len(close)):
-        if i == 0:
-            tr.append(high[0] - low[0])
-        else:
-            pc = close[i - 1]
-            tr.append(max(high[i] - low[i], abs(high[i] - pc), abs(low[i] - pc)))
-    return tr
-
-
-def atr(high: list[float], low: list[float], close: list[float], n: int = 14) -> list[float]:
-    """Wilder average true range: 0 before row n-1, seeded with the mean of the first n ranges."""
-    tr = true_range(high, low, close)
-    out = [0.0] * len(tr)
-    if len(tr) < n:
-        return out
-    value = sum(tr[:n]) / n
-    out[n - 1] = value
-    for i in range(n, len(tr)):
-        value = ((n - 1) * value + tr[i]) / n
-        out[i] = value
+def rsi(close: np.ndarray, n: int = 14) -> np.ndarray:
+    """Relative strength index with Wilder-style smoothing of gains and losses; 100 without any loss."""
+    change = np.diff(close, prepend=close[:1])
+    up, down = smooth(np.maximum(change, 0), 1 / n), smooth(np.maximum(-change, 0), 1 / n)
+    ratio = np.divide(up, down, out=np.full(len(up), np.inf), where=down != 0)
+    return shown_from(100 - 100 / (1 + ratio), n - 1)
+
+
+def true_range(high: np.ndarray, low: np.ndarray, close: np.ndarray) -> np.ndarray:
+    """Range of each bar, stretched to the close before it."""
+    before = close[:-1]
+    return np.concatenate([high[:1] - low[:1], np.maximum(high[1:], before) - np.minimum(low[1:], before)])
+
+
+def wilder_mean(x: np.ndarray, n: int, begin: int = 0) -> np.ndarray:
+    """Wilder average seeded with the mean of the ``n`` rows from ``begin`` on; 0 before the seed's last row."""
+    out = np.zeros(len(x))
+    seed = begin + n - 1
+    if len(x) > seed:
+        out[seed:] = smooth(np.concatenate([[x[begin:seed + 1].mean()], x[seed + 1:]]), 1 / n)
     return out
 
 
-def adx(high: list[float], low: list[float], close: list[float], n: int = 14) -> list[float]:
+def atr(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 14) -> np.ndarray:
+    """Wilder average true range: 0 before row n-1."""
+    return wilder_mean(true_range(high, low, close), n)
+
+
+def adx(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 14) -> np.ndarray:
     """Wilder average directional index: 0 before row 2n-1 and on shorter series."""
-    size = len(close)
-    out = [0.0] * size
-    if size < 2 * n:
-        return out
-    tr = true_range(high, low, close)
-    plus = [0.0] * size
-    minus = [0.0] * size
-    for i in range(1, size):
-        up = high[i] - high[i - 1]
-        down = low[i - 1] - low[i]
-        plus[i] = up if (up > down and up > 0) else 0.0
-        minus[i] = down if (down > up and down > 0) else 0.0
-    s_tr = sum(tr[1:n + 1])
-    s_plus = sum(plus[1:n + 1])
-    s_minus = sum(minus[1:n + 1])
-    dx = [0.0] * size
-    for i in range(n, size):
-        if i > n:
-            s_tr = s_tr - s_tr / n + tr[i]
-            s_plus = s_plus - s_plus / n + plus[i]
-            s_minus = s_minus - s_minus / n + minus[i]
-        di_plus = 100 * s_plus / s_tr if s_tr != 0 else 0.0
-        di_minus = 100 * s_minus / s_tr if s_tr != 0 else 0.0
-        total = di_plus + di_minus
-        dx[i] = 100 * abs(di_plus - di_minus) / total if total != 0 else 0.0
-    first = 2 * n - 1
-    value = sum(dx[n:first + 1]) / n
-    out[first] = value
-    for i in range(first + 1, size):
-        value = ((n - 1) * value + dx[i]) / n
-        out[i] = value
-    return out
+    up, down = np.diff(high, prepend=high[:1]), -np.diff(low, prepend=low[:1])
+    span = wilder_mean(true_range(high, low, close), n, 1)
+
+    def share(move: np.ndarray) -> np.ndarray:
+        return np.divide(100 * wilder_mean(move, n, 1), span, out=np.zeros(len(span)), where=span != 0)
+
+    plus, minus = share(np.where((up > down) & (up > 0), up, 0)), share(np.where((down > up) & (down > 0), down, 0))
+    index = np.divide(100 * np.abs(plus - minus), plus + minus, out=np.zeros(len(span)), where=plus + minus != 0)
+    return wilder_mean(index, n, n)
 
 
 def parabolic_sar(high: list[float], low: list[float], close: list[float],
@@ -187,25 +137,14 @@ def parabolic_sar(high: list[float], low: list[float], close: list[float],
     return sar
 
 
-def trailing_mean(x: list[float], n: int = 5) -> list[float | None]:
-    """Mean of rows i-n+1..i, summed in row order like a SQL row frame; NULL before row n-1."""
-    out: list[float | None] = []
-    for i in range(len(x)):
-        if i < n - 1:
-            out.append(None)
-            continue
-        total = x[i - n + 1]
-        for v in x[i - n + 2:i + 1]:
-            total += v
-        out.append(total / n)
+def trailing_mean(x: np.ndarray, n: int = 5) -> np.ndarray:
+    """Mean of rows i-n+1..i, summed in row order like a SQL row frame; NaN before row n-1."""
+    out = np.full(len(x), np.nan)
+    if len(x) >= n:
+        out[n - 1:] = sum(x[k:len(x) - n + 1 + k] for k in range(n)) / n
     return out
 
 
-def _as_column(values) -> np.ndarray:
-    """float64 array with NaN for missing or non-finite values (NaN arrives in Spark as NULL)."""
-    return np.array([v if v is not None and math.isfinite(v) else np.nan for v in values], dtype="float64")
-
-
 def recurrence_frame(pdf: pd.DataFrame, which: tuple[str, ...]) -> pd.DataFrame:
     """Compute the requested recurrences over one symbol's bars (any row order).
 
@@ -214,9 +153,8 @@ def recurrence_frame(pdf: pd.DataFrame, which: tuple[str, ...]) -> pd.DataFrame:
     features built on a recurrence need no second shuffle.
     """
     pdf = pdf.sort_values("trade_date", kind="stable").reset_index(drop=True)
-    high = pdf["high"].astype("float64").tolist()
-    low = pdf["low"].astype("float64").tolist()
-    close = pdf["close"].astype("float64").tolist()
+    close = pdf["close"].to_numpy("float64")
+    high, low = (pdf[c].to_numpy("float64") if c in pdf else close for c in ("high", "low"))
     out = {}
     if "ema20" in which:
         out["ema20"] = ema20(close)
@@ -226,29 +164,29 @@ def recurrence_frame(pdf: pd.DataFrame, which: tuple[str, ...]) -> pd.DataFrame:
         out["rsi"] = rsi(close)
     if "atr" in which:
         out["atr"] = atr(high, low, close)
-    if "adx" in which:
-        out["adx"] = adx(high, low, close)
+    if "adx" in which or "adx_trend" in which:
+        index = adx(high, low, close)
+        if "adx" in which:
+            out["adx"] = index
+        if "adx_trend" in which:
+            out["adx_change"] = shown_from(np.diff(index, prepend=index[:1]), 1)
+            out["rolling_adx_5"] = trailing_mean(index)
     if "sar" in which or "sar_distance" in which:
-        sar = parabolic_sar(high, low, close)
+        sar = np.array(parabolic_sar(high.tolist(), low.tolist(), close.tolist()))
         if "sar" in which:
             out["sar"] = sar
         if "sar_distance" in which:
-            diff = [c - s for c, s in zip(close, sar)]
-            out["sar_diff"], out["rolling_sar_5"] = diff, trailing_mean(diff)
-    if "adx_trend" in which:
-        values = out.get("adx") or adx(high, low, close)
-        out["adx_change"] = [None] + [b - a for a, b in zip(values, values[1:])]
-        out["rolling_adx_5"] = trailing_mean(values)
+            out["sar_diff"], out["rolling_sar_5"] = close - sar, trailing_mean(close - sar)
     for name, values in out.items():
-        pdf[name] = _as_column(values)
+        pdf[name] = np.where(np.isfinite(values), values, np.nan)  # NaN arrives in Spark as NULL
     return pdf
 
 
 def with_recurrences(bars: DataFrame, which=tuple(RECURRENCE_COLUMNS), key: str = "symbol") -> DataFrame:
     """Append recurrence columns to every bar, one grouped pass per ``key``.
 
-    ``bars`` must hold ``key``, ``trade_date``, ``high``, ``low`` and
-    ``close``; every other column passes through.  Select only the columns the
+    ``bars`` must hold ``key``, ``trade_date`` and ``close``, and for all but
+    :data:`CLOSE_ONLY` also ``high`` and ``low``; every other column passes through.  Select only the columns the
     caller needs before calling, since all of them cross into Python.
     """
     which = tuple(w for w in RECURRENCE_COLUMNS if w in which)

@@ -17,7 +17,7 @@ def symbol_daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
     bars = read_table(spark, root, "bar_history")
     # the return window's shuffle on symbol also serves the grouped RSI pass after it
     returns = windows.daily_returns(F.col("close"), windows.series_window())["daily_return"]
-    prices = (with_recurrences(bars.select("symbol", "trade_date", "high", "low", "close")
+    prices = (with_recurrences(bars.select("symbol", "trade_date", "close")
                                .withColumn("daily_return", returns), ("rsi",))
               .withColumns(pf.rsi_signal_columns()))
     pcr = options.daily_pcr_summary(spark, root).select("symbol", "trade_date", "oi_pcr")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -69,42 +70,81 @@ def test_rsi_thresholds_are_exclusive(spark):
     assert flags == [0, 0, 1, -1, 0]
 
 
-def _ema(x, n):
+def plain_ema(x, a):
     y, out = None, []
     for v in x:
-        y = v if y is None else 2 / (n + 1) * v + (1 - 2 / (n + 1)) * y
+        y = v if y is None else a * v + (1 - a) * y
         out.append(y)
     return out
 
 
-def test_recurrences_match_pandas_second_opinion():
-    # made-up random walk
-    import numpy as np
+def plain_adx(high, low, close, n=14):
+    """Running Wilder sums, bar by bar."""
+    ranges, ups, downs, index, out = [], [], [], [], [0.0] * len(close)
+    for i in range(1, len(close)):
+        ranges.append(max(high[i] - low[i], abs(high[i] - close[i - 1]), abs(low[i] - close[i - 1])))
+        up, down = high[i] - high[i - 1], low[i - 1] - low[i]
+        ups.append(up if up > down and up > 0 else 0.0)
+        downs.append(down if down > up and down > 0 else 0.0)
+        if i == n:
+            total = [sum(ranges), sum(ups), sum(downs)]
+        elif i > n:
+            total = [t - t / n + x[-1] for t, x in zip(total, (ranges, ups, downs))]
+        if i >= n:
+            plus, minus = (total[1] / total[0], total[2] / total[0]) if total[0] else (0, 0)
+            index.append(100 * abs(plus - minus) / (plus + minus) if plus + minus else 0.0)
+        if len(index) == n:
+            out[i] = sum(index) / n
+        elif len(index) > n:
+            out[i] = ((n - 1) * out[i - 1] + index[-1]) / n
+    return out
+
+
+@pytest.mark.parametrize("bars_held", [1, 13, 14, 27, 28, 34, 120])
+@pytest.mark.parametrize("flat_from", [0, 60, 200])
+def test_recurrences_match_plain_loops(bars_held, flat_from):
+    # made-up random walk that stands still from one bar on
     rng = np.random.default_rng(7)
-    close = list(100 + np.cumsum(rng.normal(0, 1, 120)))
-    high = [c + abs(rng.normal(0, 1)) for c in close]
-    low = [c - abs(rng.normal(0, 1)) for c in close]
-    s = pd.Series(close)
-    ema = s.ewm(span=20, adjust=False).mean()
-    ours = rec.ema20(close)
-    assert all(o is None for o in ours[:19])
-    assert np.allclose(ours[19:], ema[19:], rtol=1e-12)
+    close = np.round(100 + np.cumsum(rng.normal(0, 1, bars_held)), 2)
+    high, low = close + np.abs(rng.normal(0, 1, bars_held)), close - np.abs(rng.normal(0, 1, bars_held))
+    for x in (close, high, low):
+        x[flat_from:] = 100.0
+
+    def same(ours, plain, shown):
+        assert np.isnan(ours[:shown]).all()
+        assert np.allclose(ours[shown:], plain[shown:], rtol=1e-9, atol=1e-9)
+
+    same(rec.ema20(close), plain_ema(close, 2 / 21), 19)
     line, signal, hist = rec.macd(close)
-    ref = s.ewm(span=12, adjust=False).mean() - s.ewm(span=26, adjust=False).mean()
-    assert np.allclose(line[25:], ref[25:], rtol=1e-10)
-    sig_ref = pd.Series(line[25:]).ewm(span=9, adjust=False).mean()
-    assert np.allclose(signal[33:], sig_ref[8:], rtol=1e-10)
-    diff = s.diff().fillna(0)
-    up = diff.clip(lower=0).ewm(alpha=1 / 14, adjust=False).mean()
-    down = (-diff).clip(lower=0).ewm(alpha=1 / 14, adjust=False).mean()
-    rsi_ref = 100 - 100 / (1 + up / down)
-    assert np.allclose(rec.rsi(close)[13:], rsi_ref[13:], rtol=1e-10)
-    atr = rec.atr(high, low, close)
-    tr = rec.true_range(high, low, close)
-    assert atr[13] == pytest.approx(sum(tr[:14]) / 14)
-    assert atr[14] == pytest.approx((13 * atr[13] + tr[14]) / 14)
-    adx = rec.adx(high, low, close)
-    assert all(v == 0 for v in adx[:27]) and all(math.isfinite(v) and 0 <= v <= 100 for v in adx)
+    plain_line = [a - b for a, b in zip(plain_ema(close, 2 / 13), plain_ema(close, 2 / 27))]
+    plain_signal = [0.0] * 25 + plain_ema(plain_line[25:], 0.2)
+    same(line, plain_line, 25)
+    same(signal, plain_signal, 33)
+    same(hist, [a - b for a, b in zip(plain_line, plain_signal)], 33)
+    change = [0.0, *(b - a for a, b in zip(close, close[1:]))]
+    ups, downs = plain_ema([max(c, 0) for c in change], 1 / 14), plain_ema([max(-c, 0) for c in change], 1 / 14)
+    same(rec.rsi(close), [100 - 100 / (1 + u / d) if d else 100.0 for u, d in zip(ups, downs)], 13)
+    ranges = [max(h - lo, abs(h - c), abs(lo - c)) for h, lo, c in zip(high, low, [close[0], *close])]
+    ranges[0] = high[0] - low[0]
+    average = [0.0] * 13 + plain_ema([sum(ranges[:14]) / 14, *ranges[14:]], 1 / 14) if bars_held >= 14 else [0.0] * bars_held
+    same(rec.atr(high, low, close), average, 0)
+    same(rec.adx(high, low, close), plain_adx(high, low, close), 0)
+
+
+def test_trend_and_distance_follow_their_indicator(spark):
+    """Change and five-row mean of the ADX, and of the gap between close and SAR, from made-up bars."""
+    rows = [("A", i, 10.0, 12.0 + i % 5, 8.0 - i % 3, 10.0 + i % 7, 1) for i in range(45)]
+    out = by_date(pf.price_features(bars(spark, rows)))
+    index, gap = out["adx"].tolist(), (out["close"] - out["sar"]).tolist()
+    assert math.isnan(out["adx_change"][0]) and len(set(index)) > 10
+    assert out["adx_change"].tolist()[1:] == pytest.approx([b - a for a, b in zip(index, index[1:])])
+    assert out["sar_diff"].tolist() == pytest.approx(gap)
+    for name, values in (("rolling_adx_5", index), ("rolling_sar_5", gap)):
+        assert out[name].iloc[:4].isna().all()
+        assert out[name].tolist()[4:] == pytest.approx([sum(values[i - 4:i + 1]) / 5 for i in range(4, 45)])
+    trend, distance = by_date(pf.adx_trend_table(bars(spark, rows))), by_date(pf.sar_distance_table(bars(spark, rows)))
+    pd.testing.assert_frame_equal(trend, out[list(trend.columns)].assign(trade_date=trend["trade_date"], symbol=trend["symbol"]))
+    pd.testing.assert_frame_equal(distance, out[list(distance.columns)].assign(trade_date=distance["trade_date"], symbol=distance["symbol"]))
 
 
 def test_parabolic_sar_follows_a_reversal():

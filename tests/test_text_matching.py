@@ -41,6 +41,15 @@ def test_tagging_matches_plain_rules(spark):
     assert got == want
 
 
+def test_spaced_phrases_match_whole_words_only(spark):
+    # made-up phrases and texts, with spaces and signs at the phrases' ends
+    phrases = ["ab", "a b", " a", "-a", "a-", "a  b", "(a)", "é", "😀a", "7"]
+    texts = ["ab", "AB!", "xab", "a b", "a  b", "x a", "x  a", "- a", "b-a", "b--a", "a-b", "a--", "x(a)", " (a) ", "aé", "É", "😀a", "😁a", "17", "7-7", ""]
+    pairs = spark.createDataFrame([(t, p) for t in texts for p in phrases], "text string, phrase string")
+    found = pairs.where(F.contains(text.spaced(F.col("text")), text.spaced(F.col("phrase")))).collect()
+    assert {tuple(r) for r in found} == {(t, p) for t in texts for p in phrases if replica.mentions(t, p)}
+
+
 def test_topics_and_cue_words_match_plain_rules(spark):
     titles = _titles(seed=12)
     df = spark.createDataFrame([(t,) for t in titles], "title string")
