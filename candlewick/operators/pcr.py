@@ -220,6 +220,42 @@ def pcr_strike_daily_features(pcr: DataFrame) -> DataFrame:
     return pcr.withColumns(anomaly_columns(F.col("pcr_ratio"), w)).withColumns(anomaly_signals(w))
 
 
+def reconcile(stored: DataFrame, exchange: DataFrame) -> DataFrame:
+    """Stored strike ratios of each (company, day) against those of the exchange's own files.
+
+    Strikes are matched one by one.  A day is ``stale`` if it repeats the company's
+    previous stored day: as many strikes, each last stored on that day with
+    the same contracts.
+    """
+    day, strike = ["company", "trade_date"], ["company", "trade_date", "strike_pr"]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        contracts = F.struct(F.col("put_contracts").alias("puts"), F.col("call_contracts").alias("calls"))
+        return rows.where(F.col("strike_pr").isNotNull()).select(*strike, contracts.alias(name)).dropDuplicates(strike)
+
+    series = Window.partitionBy("company", "strike_pr").orderBy("trade_date")
+    ours = side(stored, "ours").withColumns({
+        "_before": F.lag("trade_date").over(series), "_same": F.col("ours").eqNullSafe(F.lag("ours").over(series))})
+    common = F.col("ours").isNotNull() & F.col("theirs").isNotNull()
+
+    def ratio(name: str) -> Column:
+        puts, calls = (F.sum(F.when(common, F.col(f"{name}.{c}"))) for c in ("puts", "calls"))
+        return F.try_divide(puts.cast("double"), calls)
+
+    days = ours.join(side(exchange, "theirs"), strike, "full").groupBy(*day).agg(
+        F.count("ours").alias("stored_strikes"), F.count("theirs").alias("exchange_strikes"),
+        F.count_if(common).alias("common_strikes"), F.count_if(common & (F.col("ours") == F.col("theirs"))).alias("equal_strikes"),
+        ratio("ours").alias("stored_pcr"), ratio("theirs").alias("exchange_pcr"),
+        F.min("_before").alias("_before"), F.bool_and("_same").alias("_same"))
+    earlier = Window.partitionBy("company").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    held = F.when(F.col("stored_strikes") > 0, F.struct("trade_date", "stored_strikes"))
+    last = F.last(held, ignorenulls=True).over(earlier)
+    repeats = F.col("_same") & (F.col("_last.trade_date") == F.col("_before")) & (F.col("_last.stored_strikes") == F.col("stored_strikes"))
+    return days.withColumn("_last", last).select(
+        *day, "stored_strikes", "exchange_strikes", "common_strikes", "equal_strikes", "stored_pcr", "exchange_pcr",
+        F.when(F.col("stored_strikes") > 0, F.coalesce(repeats, F.lit(False))).alias("stale"))
+
+
 def max_pain(legs: DataFrame, tie: float = 1e-9) -> DataFrame:
     """Strike at which the open options of each (symbol, day, expiry) would pay their holders least.
 

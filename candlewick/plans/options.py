@@ -12,6 +12,7 @@ from candlewick import config, schemas
 from candlewick.functions import signals
 from candlewick.operators import pcr as pcr_ops
 from candlewick.operators import pcr_update
+from candlewick.operators.volatility import with_implied_volatility
 from candlewick.sources import eod_archives, eod_files, option_chain
 from candlewick.session import checkpoint_dir, materialize
 from candlewick.sources.store import Refresh, read_latest, replace_groups, replace_partitions, write_version
@@ -72,6 +73,14 @@ def max_pain_strikes(spark: SparkSession, root: str) -> DataFrame:
     return pcr_ops.max_pain(tracked_stock_options(spark, root))
 
 
+def implied_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility that the closing price of each tracked stock option implies."""
+    eod, universe = _eod(spark, root)
+    legs = eod_files.tracked_rows(eod, universe, columns=[*eod_files.LEG_COLUMNS, "close_price", "underlying_price"])
+    return with_implied_volatility(legs.withColumn("expiry", F.try_to_date("expiry", "yyyy-MM-dd"))).select(
+        "file_name", "line_no", "symbol", "trade_date", "expiry", "strike", "option_type", "implied_volatility")
+
+
 def pcr_vs_average(spark: SparkSession, root: str) -> DataFrame:
     """Expiry-level ratio against its five-row mean, signed and absolute."""
     return pcr_ops.pcr_vs_average(pcr_by_expiry(spark, root)).select(
@@ -229,6 +238,11 @@ def append_pcr(spark: SparkSession, root: str) -> DataFrame:
     return stored.unionByName(pcr_update.append_keep_stored(stored, new))
 
 
+def reconcile_pcr(spark: SparkSession, root: str) -> DataFrame:
+    """Stored strike ratios of each company and day checked against the exchange's own files."""
+    return pcr_ops.reconcile(append_pcr(spark, root), pcr_by_strike_oi(spark, root))
+
+
 def pcr_history_tail(spark: SparkSession, root: str) -> DataFrame:
     """Last four stored rows per company: the rolling context of the next run."""
     return pcr_ops.history_tail(_pcr_history(spark, root))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -205,6 +206,58 @@ def run_price_refresh(spark: SparkSession, root: str, out_dir: str, as_of: dt.da
     return refresh.report
 
 
+class Restatement(NamedTuple):
+    """Bars and features of the corrected symbols, and what changed from their earliest correction on."""
+
+    bars: DataFrame
+    features: DataFrame
+    changes: DataFrame
+
+
+def restatement(history: DataFrame, incoming: DataFrame) -> Restatement:
+    """Stored bars with late corrections applied, for the symbols that received any.
+
+    Only these symbols' bars are read into the indicators, once as stored and once as corrected.
+    """
+    key = ["symbol", "trade_date"]
+    late = materialize(bar_ops.late_bars(history, incoming))
+    since = late.groupBy("symbol").agg(F.min("trade_date").alias("since"))
+    stored = history.select(*schemas.BAR_COLUMNS).join(since.select("symbol"), "symbol", "left_semi")
+    bars = bar_ops.upsert_bars(stored, late)
+    features = pf.price_features(bars)
+    before = pf.price_features(stored).select(*key, *[F.col(c).alias(f"old_{c}") for c in ("close", "rsi", "label")])
+    changes = (features.join(since, "symbol").where("trade_date >= since")
+               .join(bar_ops.revisions(stored, late), key, "left").join(before, key, "left")
+               .select(*key, "change", "close", "rsi", "label", "old_close", "old_rsi", "old_label"))
+    return Restatement(bars, features, changes)
+
+
+def restate_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Close, RSI and label of the bars from each symbol's earliest late correction on, before and after it."""
+    return restatement(_history(spark, root), _usable_quotes(spark, root)).changes
+
+
+def run_price_restatement(spark: SparkSession, root: str, out_dir: str, version: str) -> DataFrame:
+    """Apply late corrections to the tables the last refresh left in ``out_dir``; return what changed.
+
+    Bars and features are replaced only for corrected symbols.  Each table
+    switches to its new version once that is written whole, the bars last: a
+    run that stops earlier leaves them as they were, and the next one finds
+    the same corrections.  Without stored tables the bar history of ``root`` is stored first.
+    """
+    out = out_dir.rstrip("/")
+    history = read_latest(spark, f"{out}/bar_history")
+    if history is None:
+        replace_groups(price_features(spark, root), f"{out}/price_features", f"{version}-stored", "symbol")
+        replace_groups(normalize_history(spark, root), f"{out}/bar_history", f"{version}-stored", "symbol")
+        history = read_latest(spark, f"{out}/bar_history")
+    result = restatement(history, _usable_quotes(spark, root))
+    bars, changes = materialize(result.bars), materialize(result.changes)
+    replace_groups(result.features, f"{out}/price_features", version, "symbol")
+    replace_groups(bars, f"{out}/bar_history", version, "symbol")
+    return changes
+
+
 def run_bar_upsert(spark: SparkSession, root: str, out_dir: str, version: str) -> str:
     """Write stored bars with all usable landed bars merged in as version ``version`` of the bar history."""
     return write_version(upsert_bars(spark, root), f"{out_dir.rstrip('/')}/bar_history", version)
