@@ -8,8 +8,8 @@ are exactly the repeated windows.  No pass writes a row for every suffix:
    hash in them) and go through the first pass as one run.  Pieces met once end there.
 2. Runs of a repeated piece that differ around it are cut into blocks of up to
    64 windows, ordered by the bytes that all of them share.
-3. Only blocks that still differ are ordered window by window, on their bytes,
-   and equal blocks only once.
+3. Only blocks that still differ are ordered on their bytes, equal blocks only
+   once: by parts of eight windows, then, where parts differ too, window by window.
 """
 
 from __future__ import annotations
@@ -169,17 +169,50 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     alike = rows.join(cores.where("low = high").select("core"), "core", "left_semi").select("text_key", "first", "last")
     differing = rows.join(cores.where("low <> high").select("core"), "core", "left_semi")
     kinds = differing.groupBy("core", "whole").agg(F.count("*").alias("n"), F.max("left").alias("left"), F.max("right").alias("right"))
-    ahead = F.length("left")
-    single = staged(kinds.withColumn("at", F.explode(F.sequence(F.lit(0), ahead + F.length("right") - (BLOCK - 1)))).select(
-        "core", "whole", "n", "at", F.xxhash64("core", F.expr("substring(left, at + 1)"),
-                                               F.expr(f"substring(right, 1, at - length(left) + {BLOCK - 1})"), F.col("at") - ahead).alias("window")))
-    twice = single.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
     # windows of one block overlap, so the first and last repeated ones bound what they cover
-    covered = single.join(twice, "window").groupBy("core", "whole").agg(F.min("at").alias("low"), F.max("at").alias("high"))
+    covered = repeated_places(kinds).groupBy("core", "whole").agg(F.min("at").alias("low"), F.max("until").alias("high"))
     return alike.union(differing.join(covered, ["core", "whole"]).select(
         "text_key", (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high")).alias("last"))).distinct()
 
 
+def parts(kinds: DataFrame, width: int) -> DataFrame:
+    """Each row's windows in parts of up to ``width``, with the bytes around those that a whole part shares.
+
+    Windows are numbered by their first byte from the start of the shared bytes
+    (``shared``) down: a row of ``wide`` windows has numbers from 1 - wide to 0,
+    and ``left`` and ``right`` hold what those present need beyond the shared bytes.
+    """
+    bounds = {"first": "-length(left)", "last": "length(right) - wide + 1"}
+    ranges = {"low": f"greatest(part * {width}, 1 - wide)", "high": f"least(part * {width} + {width - 1}, 0)"}
+    rows = kinds.withColumns({c: F.expr(e).cast("int") for c, e in bounds.items()}).withColumn(
+        "part", F.expr(f"explode(sequence(cast(floor(first / {width}) as int), cast(floor(last / {width}) as int)))"))
+    rows = rows.withColumns({c: F.expr(e) for c, e in ranges.items()}).withColumns(
+        {"start": F.greatest("low", "first"), "end": F.least("high", "last")})
+    return rows.selectExpr(
+        "core", "whole", "n", "at + start - first as at", "at + end - first as until",
+        "xxhash64(shared, substring(left, high - first + 1), substring(right, 1, low + wide - 1), part) as shared",
+        "substring(left, start - first + 1, high - start) as left", "substring(right, low + wide, end - low) as right",
+        "high - low + 1 as wide")
+
+
+def repeated_places(kinds: DataFrame) -> DataFrame:
+    """Ranges ``at`` to ``until`` of repeated windows in differing blocks, in two passes.
+
+    Parts of eight windows whose shared bytes are met once end in the first
+    pass, and those equal wherever they are met are repeated as a whole; only
+    the others are ordered window by window.
+    """
+    left, found = kinds.selectExpr("core", "whole", "n", "left", "right", "core as shared", f"{BLOCK} as wide", "0 as at"), []
+    for width in (8, 1):
+        rows = staged(parts(left, width))
+        around = F.xxhash64("left", "right", F.length("left"))
+        met = rows.groupBy("shared").agg(F.sum("n").alias("times"), F.min(around).alias("least"), F.max(around).alias("most")).where("times > 1")
+        rows = rows.join(met.selectExpr("shared", "least = most as alike"), "shared")
+        found.append(rows.where("alike").select("core", "whole", "at", "until"))
+        left = rows.where("not alike").drop("alike", "until")
+    return found[0].union(found[1])
+
+
 def remove_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
     """``docs`` with ``kept``, the bytes of ``text`` outside all repeated strings, and ``removed``, the ranges cut out.
 
