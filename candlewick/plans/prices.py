@@ -242,8 +242,8 @@ def run_price_restatement(spark: SparkSession, root: str, out_dir: str, version:
 
     Bars and features are replaced only for corrected symbols.  Each table
     switches to its new version once that is written whole, the bars last: a
-    run that stops earlier leaves them as they were, and the next one finds
-    the same corrections.  Without stored tables the bar history of ``root`` is stored first.
+    run that stops between the two leaves restated features beside the old
+    bars, and the next one finds the same corrections.  Without stored tables the bar history of ``root`` is stored first.
     """
     out = out_dir.rstrip("/")
     history = read_latest(spark, f"{out}/bar_history")

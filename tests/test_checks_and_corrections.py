@@ -9,10 +9,12 @@ from collections import defaultdict
 from pathlib import Path
 from statistics import NormalDist
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.operators import pcr, volatility
+from candlewick.operators import pcr, peers, volatility
 from candlewick.operators import price_features as pf
 from candlewick.plans import options, prices
 from candlewick.sources.store import read_latest
@@ -122,6 +124,26 @@ def test_stale_days_repeat_the_previous_stored_day(spark):
     assert got[9].exchange_pcr is None and got[9].stored_strikes == 0
 
 
+def test_peers_equal_a_correlation_of_every_pair(spark):
+    # made-up returns with a common part, gaps, a suspended stock and one with few days
+    rng, start = np.random.default_rng(4), dt.date(2023, 1, 2)
+    market = rng.normal(0, 0.01, 400)
+    table = pd.DataFrame({f"S{i:02}": market * rng.uniform(-1, 2) + rng.normal(0, 0.01, 400) for i in range(30)})
+    table = table.mask(rng.random(table.shape) < 0.1)
+    table["S03"] = 0.0
+    table.loc[240:, "S04"] = np.nan
+    rows = [(s, start + dt.timedelta(days=int(d)), None if np.isnan(v) else float(v)) for s in table for d, v in table[s].items()]
+    returns = spark.createDataFrame(rows, "symbol string, trade_date date, daily_return double")
+    close = table.corr(min_periods=250)
+    common = table.notna().astype(int).T @ table.notna().astype(int)
+    for block in (512, 7):
+        got = {(r.symbol, r["rank"]): r for r in peers.closest_peers(returns, block=block).collect()}
+        want = {(s, k + 1): p for s in close for k, p in enumerate(close[s].drop(s).dropna().sort_values(ascending=False).index[:10])}
+        assert {k: r.peer for k, r in got.items()} == want and len(got) == 280
+        assert all(r.correlation == pytest.approx(close.loc[r.symbol, r.peer]) and r.sessions == common.loc[r.symbol, r.peer] for r in got.values())
+    assert peers.closest_peers(returns.limit(0)).count() == 0
+
+
 def worth(side, spot, strike, years, v):
     normal, w = NormalDist().cdf, v * math.sqrt(years)
     ahead = math.log(spot / strike) / w + w / 2
