@@ -2,10 +2,11 @@
 
 The signs of a vector's rotated coordinates are its code, stored with the factor
 that makes inner products estimated from a code unbiased.  Slices of the code
-key hash tables; within a bucket the estimate and its confidence bound decide which
-pairs are computed exactly.  The number of tables follows from the number of
-vectors, so that buckets stay small and a pair at the threshold is met with
-probability 0.99.
+key hash tables.  Only codes, factors and coordinates rounded to four bits go
+through the tables; the estimates and their confidence bounds decide which
+vectors have a pair left open, and those alone are fetched whole and computed exactly.
+The number of tables follows from the number of vectors, so that buckets stay small
+and a pair at the threshold is met with probability 0.99.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from candlewick.llm.staging import staged
 
 RECALL = 0.99
 BUCKET, TILE = 32, 512
+ROTATIONS = 4  # as many of a code's rotations serve the estimates, if it has them
 DEVIATIONS = 4.0  # width of the confidence bound: one estimate in 30,000 misses it
 
 
@@ -33,62 +36,96 @@ def rotation(size: int, number: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
-def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+def matrix(rows: pa.ListArray) -> np.ndarray:
     """Vectors of one length as unit rows in double precision."""
-    rows = vectors.combine_chunks()
     flat = rows.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(rows), -1)
     flat = flat / np.abs(flat).max(axis=1, keepdims=True)  # squares of very large or small values stay finite
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
+def by_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each batch, those of one vector length at a time."""
+    for batch in batches:
+        for size in pa.compute.unique(batch.column("size")):
+            yield batch.filter(pa.compute.equal(batch.column("size"), size))
+
+
 def coded(vectors: DataFrame, tables: int, bits: int) -> DataFrame:
-    """``vectors`` with ``code`` (packed signs), ``factor`` and the key of the vector in each table."""
-    schema = vectors.selectExpr("*", "binary(null) as code", "double(0) as factor", "array(0L) as keys").schema
+    """The code of each vector and the key it has in each table.
+
+    ``code`` holds the packed signs, ``factor`` the inner product of the vector
+    and its code, and ``levels`` the coordinates after the first rotation in
+    steps of ``2 / 15`` of the largest one, ``scale``.  They are rounded up or down at
+    random, so that their errors cancel out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turns: dict[int, list[np.ndarray]] = {}
         weight = 1 << np.arange(bits, dtype=np.int64)
-        for group in runs(batches, "size"):
+        for group in by_size(batches):
             size = group.column("size")[0].as_py()
             if size not in turns:
                 turns = {size: [rotation(size, k) for k in range(-(-tables * bits // size))]}
             unit = matrix(group.column("embedding"))
-            turned = [unit @ r for r in turns[size]]
-            signs = np.concatenate(turned, axis=1) > 0
+            turned = np.concatenate([unit @ r for r in turns[size]], axis=1)
+            signs = turned > 0
             keys = signs[:, :tables * bits].reshape(-1, tables, bits) @ weight
             keys += (np.arange(tables) << (bits + 1)) + (size << 40)
+            used = size * min(len(turns[size]), ROTATIONS)
+            factor = np.abs(turned[:, :used]).sum(axis=1) * math.sqrt(size) / used
+            scale = np.abs(turned[:, :size]).max(axis=1)
+            level = np.zeros((len(unit), size + size % 2), np.uint8)
+            level[:, :size] = np.minimum((turned[:, :size] / scale[:, None] + 1) * 7.5 + np.random.default_rng(size).random((len(unit), size)), 15)
             yield pa.RecordBatch.from_arrays(
-                [*(c.combine_chunks() for c in group.columns), pa.array([x.tobytes() for x in np.packbits(signs, axis=1)], pa.binary()),
-                 pa.array(np.abs(turned[0]).sum(axis=1) / math.sqrt(size)), pa.array(list(keys), pa.list_(pa.int64()))], names=schema.names)
+                [group.column("vec_key"), group.column("copies"), group.column("size"),
+                 pa.array([x.tobytes() for x in np.packbits(signs, axis=1)], pa.binary()), pa.array(factor),
+                 pa.array([x.tobytes() for x in level[:, ::2] << 4 | level[:, 1::2]], pa.binary()), pa.array(scale),
+                 pa.array(list(keys), pa.list_(pa.int64()))],
+                names=["vec_key", "copies", "size", "code", "factor", "levels", "scale", "keys"])
+
+    return vectors.select("vec_key", "copies", "size", "embedding").mapInArrow(
+        run, "vec_key long, copies long, size int, code binary, factor double, levels binary, scale double, keys array<long>")
 
-    return vectors.sortWithinPartitions("size").mapInArrow(run, schema)
 
+def packed(column: pa.ChunkedArray) -> np.ndarray:
+    """Byte strings of one length as the rows of a matrix."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
-def bucket_links(tile: pa.Table, turn: np.ndarray, tables: int, bits: int, threshold: float):
-    """Linked pairs of a tile that meet in no earlier table, as row numbers."""
-    unit, side = matrix(tile.column("embedding")), tile.column("side").to_numpy()
-    signs = np.unpackbits(np.frombuffer(b"".join(tile.column("code").to_pylist()), np.uint8).reshape(len(unit), -1), axis=1)
-    size, factor = unit.shape[1], tile.column("factor").to_numpy()
-    estimate = (unit @ turn) @ (signs[:, :size].T * 2.0 - 1.0) / math.sqrt(size) / factor
-    bound = DEVIATIONS * np.sqrt(np.maximum(1 - factor**2, 0) / factor**2 / max(size - 1, 1))
-    open_pairs = np.triu(estimate + bound >= threshold, 1) | np.tril(estimate + bound >= threshold, -1).T
+
+def first_met(tile: pa.Table, pairs: np.ndarray, tables: int, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of the marked pairs that a tile is to compare, and that meet in no earlier table."""
+    side = tile.column("side").to_numpy()
+    pairs = np.triu(pairs, 1)
     if side[0] >= 0:
-        open_pairs &= side[:, None] != side[None, :]
-    left, right = np.nonzero(open_pairs)
-    slot = signs[:, :tables * bits].reshape(-1, tables, bits) @ (1 << np.arange(bits, dtype=np.int64))
-    earlier = slot[:, :tile.column("table")[0].as_py()]
-    found = []
+        pairs &= side[:, None] != side[None, :]
+    left, right = np.nonzero(pairs)
+    signs = np.unpackbits(packed(tile.column("code")), axis=1)[:, :tables * bits]
+    earlier = (signs.reshape(-1, tables, bits) @ (1 << np.arange(bits, dtype=np.int64)))[:, :tile.column("table")[0].as_py()]
     for start in range(0, len(left), 1 << 15):
         i, j = left[start:start + (1 << 15)], right[start:start + (1 << 15)]
-        near = np.einsum("ij,ij->i", unit[i], unit[j]) >= threshold
-        i, j = i[near], j[near]
         new = ~(earlier[i] == earlier[j]).any(axis=1)
-        found.append((i[new], j[new]))
-    return [np.concatenate(x) if found else np.zeros(0, np.int64) for x in (zip(*found) if found else ((), ()))]
+        yield i[new], j[new]
 
 
-def compared(tiled: DataFrame, tables: int, bits: int, threshold: float) -> DataFrame:
-    """For each vector of a tile with links: how many rows they lead to, and the smallest key it is connected with."""
+def estimated(tile: pa.Table, turn: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs may reach ``threshold`` by the estimates from either one's code.
+
+    ``turn`` takes coordinates after the first rotation to those after each one that is used.
+    An estimate misses by the part of a vector that is at right angles to the
+    other, which is small for a pair at the threshold, and by the rounding.
+    """
+    size, used = turn.shape
+    level, scale, factor = packed(tile.column("levels")), tile.column("scale").to_numpy(), tile.column("factor").to_numpy()
+    level = np.stack([level >> 4, level & 15], axis=2).reshape(len(level), -1)[:, :size]
+    signs = np.unpackbits(packed(tile.column("code")), axis=1)[:, :used] * np.float32(2) - 1
+    estimate = ((level / 7.5 - 1) * scale[:, None]).astype(np.float32) @ turn @ signs.T * (math.sqrt(size) / used) / factor
+    spread = (1 - threshold**2) * np.maximum(1 - factor**2, 0) * size / max(size - 1, 1) / used + (scale[:, None] / 15) ** 2
+    may = estimate + DEVIATIONS * np.sqrt(spread) / factor >= threshold
+    return may & may.T
+
+
+def left_open(tiled: DataFrame, tables: int, bits: int, threshold: float) -> DataFrame:
+    """The members of each tile that have a pair there which the estimates leave open."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turns: dict[int, np.ndarray] = {}
@@ -97,11 +134,26 @@ def compared(tiled: DataFrame, tables: int, bits: int, threshold: float) -> Data
                 continue
             size = tile.column("size")[0].as_py()
             if size not in turns:
-                turns = {size: rotation(size, 0)}
-            i, j = bucket_links(tile, turns[size], tables, bits, threshold)
-            if not len(i):
+                count = min(-(-tables * bits // size), ROTATIONS)
+                turns = {size: np.concatenate([rotation(size, 0).T @ rotation(size, k) for k in range(count)], axis=1).astype(np.float32)}
+            wanted = np.zeros(tile.num_rows, bool)
+            for i, j in first_met(tile, estimated(tile, turns[size], threshold), tables, bits):
+                wanted[i] = wanted[j] = True
+            yield from tile.select(["tile", "side", "table", "vec_key"]).filter(pa.array(wanted)).to_batches()
+
+    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "tile long, side int, table int, vec_key long")
+
+
+def compared(tiled: DataFrame, tables: int, bits: int, threshold: float) -> DataFrame:
+    """For each vector of a tile with links: how many rows they lead to, and the smallest key it is connected with."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in runs(batches, "tile"):
+            unit, keys, copies = matrix(tile.column("embedding").combine_chunks()), tile.column("vec_key").to_numpy(), tile.column("copies").to_numpy()
+            met = list(first_met(tile, unit @ unit.T >= threshold, tables, bits))
+            if not met:
                 continue
-            keys, copies = tile.column("vec_key").to_numpy(), tile.column("copies").to_numpy()
+            i, j = (np.concatenate(x) for x in zip(*met))
             n = np.bincount(i, copies[j], len(keys)) + np.bincount(j, copies[i], len(keys))
             low, before = keys.copy(), None
             while before is None or (low != before).any():
@@ -135,10 +187,12 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     bits = max(4, round(math.log2(max(n, 1) / BUCKET)))
     agree = (1 - math.acos(threshold) / math.pi) ** bits
     tables = math.ceil(math.log(1 - RECALL) / math.log(1 - agree))
-    codes = staged(coded(distinct.drop("vec_id"), tables, bits))
+    codes = staged(coded(distinct, tables, bits))
     buckets = codes.select("vec_key", F.posexplode("keys").alias("table", "key"))
     tiled = tiles(buckets, "key", "vec_key", TILE).join(codes.drop("keys"), "vec_key")
-    found = staged(compared(tiled, tables, bits, threshold))
+    unsure = staged(left_open(tiled, tables, bits, threshold))
+    whole = codes.select("vec_key", "copies", "code").join(distinct.select("vec_key", "embedding"), "vec_key")
+    found = staged(compared(unsure.join(whole, "vec_key"), tables, bits, threshold))
     parts = components(found.selectExpr("vec_key as a", "low as b"))
     counts = found.groupBy("vec_key").agg(F.sum("n").alias("n"))
     member = distinct.select("vec_key", "vec_id", "copies").join(counts, "vec_key", "left").join(
