@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.arrays import STEP, Words, mix, runs, slices, split_words, tiles, window_hashes
+from candlewick.llm.arrays import STEP, Words, mix, runs, slices, split_words, window_hashes
 from candlewick.llm.components import components
 from candlewick.llm.staging import staged
 
@@ -87,8 +87,8 @@ def table_keys(texts: DataFrame) -> DataFrame:
     return texts.select("text_key", F.explode(pairs).alias("key"))
 
 
-def linked(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links between similar sets, as many as are needed to connect all that are linked.
+def tile_components(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the first one that links between similar sets connect it with.
 
     Each set is intersected with all later ones in one pass over their
     numbered shingles; sets that are connected already are left out.
@@ -96,7 +96,7 @@ def linked(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tupl
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)])
     values, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-    marked, label, found = np.zeros(len(values), np.int32), np.arange(len(sets)), []
+    marked, label = np.zeros(len(values), np.int32), np.arange(len(sets))
     for i in range(len(sets) - 1):
         rest = slice(i + 1, None)
         wanted = (label[rest] != label[i]) & ((sides[rest] != sides[i]) | (sides[i] < 0))
@@ -108,24 +108,52 @@ def linked(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tupl
         common = np.add.reduceat(marked[numbers[starts[i + 1]:]], starts[i + 1:-1] - starts[i + 1])
         marked[own] = 0
         for j in np.flatnonzero(wanted & (100 * common >= percent * (sizes[rest] + sizes[i] - common))) + i + 1:
-            if label[j] != label[i]:
-                found.append((i, int(j)))
-                label[label == label[j]] = label[i]
-    return found
+            low, high = sorted((label[i], label[j]))
+            label[label == high] = low
+    return label
 
 
 def verified(tiled: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between text keys that meet in a tile, confirmed on their full shingle sets."""
+    """Links within each tile, confirmed on full shingle sets: ``b`` is connected with ``a``, the first text of its component there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in runs(batches, "tile"):
             keys = tile.column("text_key").to_numpy()
             sets = [s for batch in tile.select(["text"]).to_batches() for part in slices(batch, "text")
                     for s in shingle_sets(split_words(part.column("text"), WORD_BYTES), size)]
-            pairs = np.array(linked(sets, tile.column("side").to_numpy(), percent), np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(keys[pairs[:, 0]]), pa.array(keys[pairs[:, 1]])], names=["a", "b"])
+            first = tile_components(sets, tile.column("side").to_numpy(), percent)
+            tied = first != np.arange(len(first))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[first[tied]]), pa.array(keys[tied])], names=["a", "b"])
 
-    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "a long, b long")
+    return tiled.repartition("tile").sortWithinPartitions("tile", F.col("text_key") != F.col("hub")).mapInArrow(run, "a long, b long")
+
+
+def blocks_with_hub(met: DataFrame) -> DataFrame:
+    """Each group cut into blocks of about ``TILE`` texts, with the group's hub in all of them."""
+    sizes = met.groupBy("hub").agg(F.ceil(F.count("*") / TILE).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("text_key", F.lit(1)), F.col("blocks")).cast("int").alias("block")
+    others = met.where("text_key <> hub").join(sizes, "hub").select("hub", "text_key", "blocks", block)
+    hubs = sizes.select("hub", F.col("hub").alias("text_key"), "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    return others.union(hubs).withColumn("tile", F.xxhash64("hub", "block")).withColumn("side", F.lit(-1))
+
+
+def left_over(dealt: DataFrame, links: DataFrame) -> DataFrame:
+    """Tiles in which texts that their block did not connect with the hub meet all others of a group of several blocks.
+
+    Two texts that are both connected with the hub need no comparison.  So a
+    group of near copies is written once, and again only for the texts left over.
+    """
+    joined = links.select(F.col("a").alias("hub"), F.col("b").alias("text_key"), F.lit(False).alias("rest")).distinct()
+    texts = dealt.where("blocks > 1 and text_key <> hub").select("hub", "text_key").join(joined, ["hub", "text_key"], "left").fillna(True, ["rest"])
+    sizes = texts.groupBy("hub").agg(F.ceil(F.count_if("rest") / TILE).cast("int").alias("rest_blocks"),
+                                     F.ceil(F.count_if(~F.col("rest")) / TILE).cast("int").alias("other_blocks")).where("rest_blocks > 0")
+    place = F.xxhash64("text_key", F.lit(2))
+    block = F.when(F.col("rest"), F.pmod(place, F.col("rest_blocks"))).otherwise(F.col("rest_blocks") + F.pmod(place, F.col("other_blocks"))).cast("int")
+    partners = F.sequence(F.lit(0), F.when(F.col("rest"), F.col("rest_blocks") + F.col("other_blocks")).otherwise(F.col("rest_blocks")) - 1)
+    met = texts.join(sizes, "hub").withColumn("block", block).withColumn("partner", F.explode(partners))
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    return met.select("hub", "text_key", F.xxhash64("hub", low, high, F.lit("rest")).alias("tile"),
+                      F.when(low == high, -1).otherwise((F.col("block") == high).cast("int")).alias("side"))
 
 
 def grouped(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -136,12 +164,20 @@ def grouped(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFram
                                                      F.expr("text_key = first_key and doc_id <=> first_id")))))
     hubs = keys.groupBy("key").agg(F.min("text_key").alias("hub"), F.max("text_key").alias("last")).where("hub <> last").drop("last")
     met = keys.join(hubs, "key").select("hub", "text_key").distinct()
-    # all texts that share a table key are in the group of its hub
-    dealt = staged(tiles(met, "hub", "text_key", TILE).join(texts.withColumnRenamed("doc_id", "first_id"), "text_key"))
     whole = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    # the texts to compare grow with the corpus, so they are merged by key at every size and never broadcast
-    links = verified(whole.join(dealt.hint("merge"), ["text_key"]).where("doc_id <=> first_id").select("tile", "side", "text_key", "text"),
-                     shingle_words, percent)
+    first = texts.withColumnRenamed("doc_id", "first_id")
+
+    def compared(tiled: DataFrame) -> DataFrame:
+        # the texts to compare grow with the corpus, so they are merged by key at every size and never broadcast
+        return staged(verified(whole.join(tiled.join(first, "text_key").hint("merge"), ["text_key"]).where("doc_id <=> first_id")
+                               .select("tile", "side", "hub", "text_key", "text"), shingle_words, percent))
+
+    # all texts that share a table key are in the group of its hub
+    dealt = staged(blocks_with_hub(met))
+    links = compared(dealt)
+    rest = staged(left_over(dealt, links))
+    if not rest.isEmpty():
+        links = links.union(compared(rest))
     parts = staged(components(links))
     member = texts.join(parts, texts.text_key == parts.node, "left").select(
         "text_key", "doc_id", F.coalesce("component", "text_key").alias("component"))
