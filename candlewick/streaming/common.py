@@ -36,14 +36,16 @@ def append_once(rows: DataFrame, base: str, epoch: int) -> None:
 
 
 def run_unit_stream(spark: SparkSession, landing: str, schema, store_dir: str, checkpoint: str, unit: str, table: str,
-                    apply_unit: Callable[[DataFrame, Any], None], files_per_batch: int = 100, all_landed: bool = True) -> None:
+                    apply_unit: Callable[[DataFrame, Any], None], files_per_batch: int = 100, all_landed: bool = True,
+                    together: bool = False) -> None:
     """Apply landed rows unit by unit (a date, a run or a batch), each once all of it has landed.
 
     Units land one after another, each in any number of files.  Rows wait in a
     table of arrivals until a row of a later unit has landed; the last unit is applied
     at the end when the caller says that ``all_landed``, else by a later call.
     ``apply_unit`` writes the unit into ``table``, whose version names it, so
-    a restarted stream neither repeats nor skips one.
+    a restarted stream neither repeats nor skips one.  With ``together``, ``apply_unit``
+    itself keeps the units of its rows in order: it gets all that are complete at once, with the last one's name.
     """
     arrivals = f"{store_dir.rstrip('/')}/arrivals"
     kind = next(f.dataType for f in schema.fields if f.name == unit)
@@ -55,12 +57,22 @@ def run_unit_stream(spark: SparkSession, landing: str, schema, store_dir: str, c
         if done is not None:
             waiting = waiting.where(F.col(unit) > F.lit(done).try_cast(kind))
         units = [r[0] for r in waiting.select(unit).distinct().where(F.col(unit).isNotNull()).orderBy(unit).collect()]
-        for value in units if with_last else units[:-1]:
+        complete = units if with_last else units[:-1]
+        if together and complete:
+            apply_unit(waiting.where(F.col(unit) <= F.lit(complete[-1])), complete[-1])
+            return
+        for value in complete:
             apply_unit(waiting.where(F.col(unit) == F.lit(value)), value)
 
+    latest = None
+
     def apply_batch(batch: DataFrame, epoch: int) -> None:
-        append_once(batch, arrivals, epoch)
-        apply_complete(with_last=False)
+        nonlocal latest
+        append_once(batch.sortWithinPartitions(unit), arrivals, epoch)  # sorted, so that readers skip units applied already
+        last = batch.agg(F.max(unit)).first()[0]
+        if last is not None and (latest is None or last > latest):  # only a later unit completes others
+            apply_complete(with_last=False)
+            latest = last
 
     run_file_stream(spark, landing, schema, checkpoint, apply_batch, files_per_batch)
     if all_landed:

@@ -13,6 +13,7 @@ from candlewick.operators.price_features import price_features
 from candlewick.plans import news, options
 from candlewick.sources.quotes import ingest_quotes
 from candlewick.sources.tables import read_table
+from candlewick.streaming import news as news_stream
 from candlewick.streaming.news import refresh_news_stream
 from candlewick.streaming.options import eod_pcr_summary_stream, refresh_pcr_stream
 from candlewick.streaming.prices import refresh_prices_stream
@@ -103,3 +104,18 @@ def test_exchange_file_stream_counts_repeated_files_once(spark, data_dir, scratc
     _land(eod, f"{scratch}/landing", "file_name", files[10:] + files[:3], 10)
     final = eod_pcr_summary_stream(spark, universe, glob, f"{scratch}/store", f"{scratch}/ckpt", files_per_batch=40)
     assert _rows(final) == _rows(options.daily_pcr_summary(spark, root).select(*final.columns))
+
+
+def test_runs_complete_together_are_applied_by_one_refresh(spark, data_dir, scratch, monkeypatch):
+    root = str(data_dir / "sf0.01")
+    payloads, stored = read_table(spark, root, "news_payloads"), read_table(spark, root, "sentiment_history")
+    runs = [r[0] for r in payloads.select("run_id").distinct().orderBy("run_id").collect()]
+    _land(payloads, f"{scratch}/landing", "run_id", runs, 0)
+    refreshes = []
+    prepare = news_stream.prepare_news_refresh
+    monkeypatch.setattr(news_stream, "prepare_news_refresh", lambda *args: refreshes.append(args[3]) or prepare(*args))
+    got = refresh_news_stream(spark, stored, f"{scratch}/landing/*/*.parquet", f"{scratch}/store", f"{scratch}/ckpt")
+    assert refreshes == [str(runs[-2]), str(runs[-1])]  # the last one waits for the end of the landing
+    assert _rows(got) == _rows(news.update_news(spark, root))
+    progress = spark.read.parquet(f"{scratch}/store/runs").select("run_id", "rows_added", "rows_after")
+    assert _rows(progress) == _rows(news.news_rows_added(spark, root))
