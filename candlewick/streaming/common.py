@@ -35,6 +35,11 @@ def append_once(rows: DataFrame, base: str, epoch: int) -> None:
         store.append_rows(rows, base, epoch)
 
 
+def replace_units(rows: DataFrame, folder: str, unit: str) -> None:
+    """Note in ``folder`` which units ``rows`` hold and how many rows each has; a unit noted before is replaced."""
+    store.replace_partitions(rows.groupBy(unit).agg(F.count(F.lit(1)).alias("rows_landed")), folder, unit)
+
+
 def run_unit_stream(spark: SparkSession, landing: str, schema, store_dir: str, checkpoint: str, unit: str, table: str,
                     apply_unit: Callable[[DataFrame, Any], None], files_per_batch: int = 100, all_landed: bool = True,
                     together: bool = False) -> None:

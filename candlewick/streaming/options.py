@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +13,24 @@ from candlewick.operators import pcr_update
 from candlewick.plans.options import prepare_pcr_refresh
 from candlewick.session import materialize
 from candlewick.sources import eod_files, store
-from candlewick.streaming.common import append_once, run_file_stream, run_unit_stream
+from candlewick.streaming.common import append_once, replace_units, run_file_stream, run_unit_stream
 
 
 def refresh_pcr_stream(spark: SparkSession, stored: DataFrame, universe: DataFrame, landing: str, store_dir: str,
                        checkpoint: str, files_per_batch: int = 100, all_landed: bool = True) -> DataFrame:
-    """Apply the chain responses of every date that has landed whole, in date order, and return the stored ratios."""
+    """Apply the chain responses of every date that has landed whole, in date order, and return the stored ratios.
+
+    Dates that are complete at the same time are applied by one plan, in which each
+    date's features see the rows of the dates before it.  ``dates`` has a row for each
+    date taken up, the progress of the stream date by date.
+    """
+    def apply_dates(rows: DataFrame, last: dt.date) -> None:
+        refresh = prepare_pcr_refresh(stored, rows, universe, store_dir, last.isoformat())
+        replace_units(rows, f"{store_dir}/dates", "snapshot_date")
+        refresh.write()
+
     run_unit_stream(spark, landing, schemas.CHAIN_SNAPSHOTS, store_dir, checkpoint, "snapshot_date", f"{store_dir}/pcr_history",
-                    lambda rows, day: prepare_pcr_refresh(stored, rows, universe, store_dir, day.isoformat()).write(), files_per_batch, all_landed)
+                    apply_dates, files_per_batch, all_landed, together=True)
     table = store.read_latest(spark, f"{store_dir}/pcr_history")
     return pcr_update.with_unset_features(stored) if table is None else table
 

@@ -14,6 +14,7 @@ from candlewick.plans import news, options
 from candlewick.sources.quotes import ingest_quotes
 from candlewick.sources.tables import read_table
 from candlewick.streaming import news as news_stream
+from candlewick.streaming import options as options_stream
 from candlewick.streaming.news import refresh_news_stream
 from candlewick.streaming.options import eod_pcr_summary_stream, refresh_pcr_stream
 from candlewick.streaming.prices import refresh_prices_stream
@@ -119,3 +120,18 @@ def test_runs_complete_together_are_applied_by_one_refresh(spark, data_dir, scra
     assert _rows(got) == _rows(news.update_news(spark, root))
     progress = spark.read.parquet(f"{scratch}/store/runs").select("run_id", "rows_added", "rows_after")
     assert _rows(progress) == _rows(news.news_rows_added(spark, root))
+
+
+def test_dates_complete_together_are_applied_by_one_refresh(spark, data_dir, scratch, monkeypatch):
+    root = str(data_dir / "sf0.001")
+    snaps, stored, universe = (read_table(spark, root, t) for t in ("chain_snapshots", "pcr_history", "universe"))
+    days = [r[0] for r in snaps.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    _land(snaps, f"{scratch}/landing", "snapshot_date", days, 0)
+    refreshes = []
+    prepare = options_stream.prepare_pcr_refresh
+    monkeypatch.setattr(options_stream, "prepare_pcr_refresh", lambda *args: refreshes.append(args[4]) or prepare(*args))
+    got = refresh_pcr_stream(spark, stored, universe, f"{scratch}/landing/*/*.parquet", f"{scratch}/store", f"{scratch}/ckpt")
+    assert refreshes == [days[-2].isoformat(), days[-1].isoformat()]  # the last one waits for the end of the landing
+    assert _rows(got) == _rows(options.update_pcr(spark, root))
+    progress = spark.read.parquet(f"{scratch}/store/dates")
+    assert _rows(progress) == _rows(snaps.groupBy("snapshot_date").agg(F.count("*").alias("rows_landed")))
