@@ -41,16 +41,14 @@ def replace_units(rows: DataFrame, folder: str, unit: str) -> None:
 
 
 def run_unit_stream(spark: SparkSession, landing: str, schema, store_dir: str, checkpoint: str, unit: str, table: str,
-                    apply_unit: Callable[[DataFrame, Any], None], files_per_batch: int = 100, all_landed: bool = True,
-                    together: bool = False) -> None:
-    """Apply landed rows unit by unit (a date, a run or a batch), each once all of it has landed.
+                    apply_units: Callable[[DataFrame, Any], None], files_per_batch: int = 100, all_landed: bool = True) -> None:
+    """Apply landed rows in units (a date, a run or a batch), each once all of it has landed.
 
     Units land one after another, each in any number of files.  Rows wait in a
     table of arrivals until a row of a later unit has landed; the last unit is applied
     at the end when the caller says that ``all_landed``, else by a later call.
-    ``apply_unit`` writes the unit into ``table``, whose version names it, so
-    a restarted stream neither repeats nor skips one.  With ``together``, ``apply_unit``
-    itself keeps the units of its rows in order: it gets all that are complete at once, with the last one's name.
+    ``apply_units`` gets the rows of all units that are complete at once, with the last one's name, and applies
+    them in order.  It writes them into ``table``, whose version has that name, so a restarted stream neither repeats nor skips one.
     """
     arrivals = f"{store_dir.rstrip('/')}/arrivals"
     kind = next(f.dataType for f in schema.fields if f.name == unit)
@@ -63,11 +61,8 @@ def run_unit_stream(spark: SparkSession, landing: str, schema, store_dir: str, c
             waiting = waiting.where(F.col(unit) > F.lit(done).try_cast(kind))
         units = [r[0] for r in waiting.select(unit).distinct().where(F.col(unit).isNotNull()).orderBy(unit).collect()]
         complete = units if with_last else units[:-1]
-        if together and complete:
-            apply_unit(waiting.where(F.col(unit) <= F.lit(complete[-1])), complete[-1])
-            return
-        for value in complete:
-            apply_unit(waiting.where(F.col(unit) == F.lit(value)), value)
+        if complete:
+            apply_units(waiting.where(F.col(unit) <= F.lit(complete[-1])), complete[-1])
 
     latest = None
 

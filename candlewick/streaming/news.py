@@ -27,6 +27,6 @@ def refresh_news_stream(spark: SparkSession, stored: DataFrame, landing: str, st
         refresh.write()
 
     run_unit_stream(spark, landing, schemas.NEWS_PAYLOADS, store_dir, checkpoint, "run_id", f"{store_dir}/sentiment_history",
-                    apply_runs, files_per_batch, all_landed, together=True)
+                    apply_runs, files_per_batch, all_landed)
     table = store.read_latest(spark, f"{store_dir}/sentiment_history")
     return news_ops.stored_titles_once(stored) if table is None else table

@@ -30,7 +30,7 @@ def refresh_pcr_stream(spark: SparkSession, stored: DataFrame, universe: DataFra
         refresh.write()
 
     run_unit_stream(spark, landing, schemas.CHAIN_SNAPSHOTS, store_dir, checkpoint, "snapshot_date", f"{store_dir}/pcr_history",
-                    apply_dates, files_per_batch, all_landed, together=True)
+                    apply_dates, files_per_batch, all_landed)
     table = store.read_latest(spark, f"{store_dir}/pcr_history")
     return pcr_update.with_unset_features(stored) if table is None else table
 

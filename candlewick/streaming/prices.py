@@ -1,4 +1,4 @@
-"""Price refresh over landed quote batches, one batch at a time."""
+"""Price refresh over landed quote batches, in the order of the batches."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick import config, schemas
+from candlewick.operators.bars import new_bars_by_batch
 from candlewick.operators.price_features import price_features
 from candlewick.plans.prices import prepare_price_refresh
 from candlewick.sources import store
-from candlewick.streaming.common import run_unit_stream
+from candlewick.streaming.common import replace_units, run_unit_stream
 
 
 def refresh_prices_stream(spark: SparkSession, history: DataFrame, universe: DataFrame, landing: str, store_dir: str,
@@ -18,12 +19,16 @@ def refresh_prices_stream(spark: SparkSession, history: DataFrame, universe: Dat
     """Apply every quote batch that has landed whole and return all bars with their features.
 
     A batch adds the usable bars newer than the last date of their symbol after
-    all earlier batches; bars stored already are never revised.
+    all earlier batches; bars stored already are never revised.  Batches that are
+    complete at the same time are applied by one plan, so that the indicators of a symbol are computed once
+    for all of them.  ``batches`` has a row for each batch taken up, the progress of the stream batch by batch.
     """
-    def apply_batch(rows: DataFrame, batch: int) -> None:
-        prepare_price_refresh(history, rows, universe, store_dir, as_of, str(batch)).write()
+    def apply_batches(rows: DataFrame, last: int) -> None:
+        refresh = prepare_price_refresh(history, rows, universe, store_dir, as_of, str(last), new_bars_by_batch)
+        replace_units(rows, f"{store_dir}/batches", "batch_id")
+        refresh.write()
 
     run_unit_stream(spark, landing, schemas.QUOTES, store_dir, checkpoint, "batch_id", f"{store_dir}/bar_history",
-                    apply_batch, files_per_batch, all_landed)
+                    apply_batches, files_per_batch, all_landed)
     table = store.read_latest(spark, f"{store_dir}/price_features")
     return price_features(history) if table is None else table

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators import pcr_update
-from candlewick.operators.bars import new_bars, upsert_bars
+from candlewick.operators.bars import new_bars, new_bars_by_batch, upsert_bars
 from candlewick.operators.price_features import price_features
 from candlewick.plans import news, options
 from candlewick.sources.quotes import ingest_quotes
 from candlewick.sources.tables import read_table
 from candlewick.streaming import news as news_stream
 from candlewick.streaming import options as options_stream
+from candlewick.streaming import prices as prices_stream
 from candlewick.streaming.news import refresh_news_stream
 from candlewick.streaming.options import eod_pcr_summary_stream, refresh_pcr_stream
 from candlewick.streaming.prices import refresh_prices_stream
@@ -135,3 +137,25 @@ def test_dates_complete_together_are_applied_by_one_refresh(spark, data_dir, scr
     assert _rows(got) == _rows(options.update_pcr(spark, root))
     progress = spark.read.parquet(f"{scratch}/store/dates")
     assert _rows(progress) == _rows(snaps.groupBy("snapshot_date").agg(F.count("*").alias("rows_landed")))
+
+
+def test_bars_of_several_batches_are_chosen_as_if_applied_in_turn(spark):
+    day = lambda n: dt.date(2024, 6, n)
+    history = spark.createDataFrame([("A", day(3)), ("B", day(5))], "symbol string, trade_date date")
+    landed = [("A", 4, 1), ("A", 6, 1), ("A", 5, 2), ("A", 6, 2), ("A", 7, 2), ("A", 7, 3), ("A", 29, 3), ("B", 5, 1), ("B", 4, 2), ("B", 6, 3), ("C", 6, 1)]
+    incoming = spark.createDataFrame([(s, day(d), b) for s, d, b in landed], "symbol string, trade_date date, batch_id bigint")
+    got = new_bars_by_batch(history, incoming, day(28))
+    assert {(r.symbol, r.trade_date.day, r.batch_id) for r in got.collect()} == {("A", 4, 1), ("A", 6, 1), ("A", 7, 2), ("B", 6, 3)}
+
+
+def test_quote_batches_complete_together_are_applied_by_one_refresh(spark, data_dir, scratch, monkeypatch):
+    root = str(data_dir / "sf0.001")
+    quotes, history, universe = (read_table(spark, root, t) for t in ("quotes", "bar_history", "universe"))
+    batches = [r[0] for r in quotes.select("batch_id").distinct().orderBy("batch_id").collect()]
+    _land(quotes, f"{scratch}/landing", "batch_id", batches, 0)
+    refreshes = []
+    prepare = prices_stream.prepare_price_refresh
+    monkeypatch.setattr(prices_stream, "prepare_price_refresh", lambda *args: refreshes.append(args[5]) or prepare(*args))
+    refresh_prices_stream(spark, history, universe, f"{scratch}/landing/*/*.parquet", f"{scratch}/store", f"{scratch}/ckpt")
+    assert refreshes == [str(batches[-2]), str(batches[-1])]  # the last one waits for the end of the landing
+    assert {r.batch_id for r in spark.read.parquet(f"{scratch}/store/batches").collect()} == set(batches)
