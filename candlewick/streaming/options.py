@@ -11,9 +11,8 @@ from candlewick import schemas
 from candlewick.operators import pcr as pcr_ops
 from candlewick.operators import pcr_update
 from candlewick.plans.options import prepare_pcr_refresh
-from candlewick.session import materialize
 from candlewick.sources import eod_files, store
-from candlewick.streaming.common import append_once, replace_units, run_file_stream, run_unit_stream
+from candlewick.streaming.common import replace_units, run_file_stream, run_unit_stream
 
 
 def refresh_pcr_stream(spark: SparkSession, stored: DataFrame, universe: DataFrame, landing: str, store_dir: str,
@@ -46,16 +45,20 @@ def eod_pcr_summary_stream(spark: SparkSession, universe: DataFrame, landing: st
     rows_dir = f"{store_dir.rstrip('/')}/rows"
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
-        fresh = materialize(eod_files.tracked_stock_options(batch, universe))
-        earlier = store.read_latest(spark, rows_dir)
-        if earlier is not None:
+        last = store.newest(spark, rows_dir)
+        if last.label is not None and int(last.label) >= epoch:  # added before the stream stopped
+            return
+        path = store.stage_rows(eod_files.tracked_stock_options(batch, universe).sortWithinPartitions("trade_date"), rows_dir, epoch)
+        if last.parts:
+            fresh, earlier = spark.read.parquet(path), store.read_latest(spark, rows_dir)
             # a repeated file repeats its trade date: only earlier rows of the dates landing now are
             # looked up, a filter the Parquet reader applies to row-group statistics
             days = [r[0] for r in fresh.select("trade_date").distinct().collect()]
             seen = earlier.filter(F.col("trade_date").isin(days)).select("file_name", "line_no").join(
                 fresh.select("file_name", "line_no"), ["file_name", "line_no"], "left_semi")
-            fresh = fresh.join(seen, ["file_name", "line_no"], "left_anti")
-        append_once(fresh.sortWithinPartitions("trade_date"), rows_dir, epoch)
+            if not seen.isEmpty():  # else the staged rows are added as they are
+                path = store.stage_rows(fresh.join(seen, ["file_name", "line_no"], "left_anti").sortWithinPartitions("trade_date"), rows_dir, epoch)
+        store.append_staged(spark, path, rows_dir, epoch, last)
 
     run_file_stream(spark, landing, schemas.EOD_OPTIONS, checkpoint, apply_batch, files_per_batch)
     rows = store.read_latest(spark, rows_dir)

@@ -12,6 +12,7 @@ from candlewick.operators import pcr_update
 from candlewick.operators.bars import new_bars, new_bars_by_batch, upsert_bars
 from candlewick.operators.price_features import price_features
 from candlewick.plans import news, options
+from candlewick.session import checkpoint_dir
 from candlewick.sources.quotes import ingest_quotes
 from candlewick.sources.tables import read_table
 from candlewick.streaming import news as news_stream
@@ -159,3 +160,15 @@ def test_quote_batches_complete_together_are_applied_by_one_refresh(spark, data_
     refresh_prices_stream(spark, history, universe, f"{scratch}/landing/*/*.parquet", f"{scratch}/store", f"{scratch}/ckpt")
     assert refreshes == [str(batches[-2]), str(batches[-1])]  # the last one waits for the end of the landing
     assert {r.batch_id for r in spark.read.parquet(f"{scratch}/store/batches").collect()} == set(batches)
+
+
+def test_exchange_rows_are_written_once(spark, data_dir, scratch):
+    root = str(data_dir / "sf0.001")
+    eod, universe = read_table(spark, root, "eod_options"), read_table(spark, root, "universe")
+    files = [r[0] for r in eod.select("file_name").distinct().orderBy("file_name").limit(2).collect()]
+    _land(eod, f"{scratch}/landing", "file_name", files, 0)
+    kept = checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(kept))
+    eod_pcr_summary_stream(spark, universe, f"{scratch}/landing/*/*.parquet", f"{scratch}/store", f"{scratch}/ckpt")
+    assert set(os.listdir(kept)) == before  # no copy beside the stored rows
+    assert len(os.listdir(f"{scratch}/store/rows/data")) == 2
