@@ -54,3 +54,18 @@ def test_near_copies_are_written_once_and_again_only_if_left_over(spark, monkeyp
     others = [r.text_key for r in rest.where("text_key <> 77").collect()]
     assert sorted(others) == [k for k in range(1, 200) if k != 77] and {r.tile for r in rest.where("text_key <> 77").collect()} <= meets
     assert near_text.left_over(dealt, links.union(spark.createDataFrame([(0, 77)], "a long, b long"))).isEmpty()
+
+
+def test_corpus_is_not_read_again_for_texts_left_over(spark, monkeypatch, scratch):
+    monkeypatch.setattr(near_text, "TILE", 5)
+    pick = random.Random(3)
+    words = [f"w{pick.randrange(5000)}" for _ in range(150)]
+    texts = []
+    for k in range(40):  # each differs a little from the one before, so some are not linked with the hub
+        texts.append((k, " ".join(words)))
+        words[4 * k % 150:4 * k % 150 + 4] = [f"n{k}", f"m{k}", f"l{k}", f"k{k}"]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{scratch}/corpus")
+    read, verified = [], near_text.verified
+    monkeypatch.setattr(near_text, "verified", lambda tiled, *options: read.append(tiled.inputFiles()) or verified(tiled, *options))
+    near_text.near_duplicates(spark.read.parquet(f"{scratch}/corpus"))
+    assert len(read) == 2 and not any(f"{scratch}/corpus" in file for file in read[1])
