@@ -1,4 +1,4 @@
-"""Groups of near copies that are compared in several blocks, on made-up texts."""
+"""Large groups of near copies and many repeated pieces, on made-up texts."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from candlewick.llm import near_text
+from candlewick.llm import near_text, repeats
 
 
 def component_sets(texts: dict[int, str]) -> set[frozenset]:
@@ -69,3 +69,12 @@ def test_corpus_is_not_read_again_for_texts_left_over(spark, monkeypatch, scratc
     monkeypatch.setattr(near_text, "verified", lambda tiled, *options: read.append(tiled.inputFiles()) or verified(tiled, *options))
     near_text.near_duplicates(spark.read.parquet(f"{scratch}/corpus"))
     assert len(read) == 2 and not any(f"{scratch}/corpus" in file for file in read[1])
+
+
+def test_many_repeated_pieces_let_few_single_ones_through(spark):
+    pieces = spark.range(2_000_000).selectExpr("xxhash64(id div 2) as core", "xxhash64(id, 1) as whole")
+    pick = random.Random(7)
+    texts = spark.createDataFrame([(" ".join(f"w{pick.randrange(10**9)}" for _ in range(2000)),) for _ in range(40)], "text string")
+    runs = repeats.elected_runs(texts, 400).count()
+    assert runs > 5000
+    assert repeats.blocks(texts, 400, repeats.repeated(pieces)).select("core").count() < 0.1 * runs
