@@ -45,6 +45,15 @@ def test_language_stage_keeps_texts_with_letters(spark, corpus):
     assert ids(corpus_pipeline.known_language(spark, unlabelled, folder)) == texts.keys() - {130, 131, 132}
 
 
+def test_language_stage_hands_each_text_over_once(spark, corpus, capsys):
+    folder, _ = corpus
+    kept = corpus_pipeline.known_language(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    capsys.readouterr()
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "struct(" not in plan
+
+
 def test_benchmark_stage_drops_only_documents_that_hold_an_item(spark, corpus):
     folder, texts = corpus
     docs = spark.read.parquet(f"{folder}/documents.parquet")
